@@ -423,7 +423,8 @@ def repeated_ids(doses: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------- jobs
 
 
-def _cube(spark: SparkSession, folder: str, keys: tuple[str, ...] = CUBE_KEYS):
+def checked_cube(spark: SparkSession, folder: str, keys: tuple[str, ...] = CUBE_KEYS):
+    """The dose cube of the feed under ``folder``, and the dictionary it was checked with."""
     dictionary = load_dictionary(spark, folder)
     return dose_cube(load_doses(spark, folder), dictionary, keys), dictionary
 
@@ -441,76 +442,76 @@ def unknown_vaccine_names(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def doses_by_manufacturer(spark: SparkSession, folder: str) -> DataFrame:
-    return by_manufacturer(_cube(spark, folder)[0])
+    return by_manufacturer(checked_cube(spark, folder)[0])
 
 
 def doses_by_date_and_region(spark: SparkSession, folder: str) -> DataFrame:
-    return date_region_cells(_cube(spark, folder)[0])
+    return date_region_cells(checked_cube(spark, folder)[0])
 
 
 def doses_sum_by_date_and_region(spark: SparkSession, folder: str) -> DataFrame:
-    return date_region_cells(_cube(spark, folder)[0], "dose_sum", "doses")
+    return date_region_cells(checked_cube(spark, folder)[0], "dose_sum", "doses")
 
 
 def doses_by_region(spark: SparkSession, folder: str) -> DataFrame:
-    return by_region(_cube(spark, folder)[0])
+    return by_region(checked_cube(spark, folder)[0])
 
 
 def doses_national_series(spark: SparkSession, folder: str) -> DataFrame:
-    cube, dictionary = _cube(spark, folder)
+    cube, dictionary = checked_cube(spark, folder)
     return national_series(cube, dictionary)
 
 
 def doses_national_series_administered(spark: SparkSession, folder: str) -> DataFrame:
-    cube, dictionary = _cube(spark, folder)
+    cube, dictionary = checked_cube(spark, folder)
     return national_series(cube, dictionary, total="administered")
 
 
 def doses_daily_measures(spark: SparkSession, folder: str) -> DataFrame:
-    cube, dictionary = _cube(spark, folder)
+    cube, dictionary = checked_cube(spark, folder)
     return daily_measures(cube, dictionary).orderBy("date")
 
 
 def doses_running_by_region(spark: SparkSession, folder: str) -> DataFrame:
-    return running_rows_by_region(_cube(spark, folder)[0])
+    return running_rows_by_region(checked_cube(spark, folder)[0])
 
 
 def doses_by_date_vaccine_dose(spark: SparkSession, folder: str) -> DataFrame:
-    return date_vaccine_dose_cells(_cube(spark, folder)[0])
+    return date_vaccine_dose_cells(checked_cube(spark, folder)[0])
 
 
 def doses_by_region_and_dose(spark: SparkSession, folder: str) -> DataFrame:
-    return region_dose_cells(_cube(spark, folder)[0])
+    return region_dose_cells(checked_cube(spark, folder)[0])
 
 
 def doses_by_regime(spark: SparkSession, folder: str) -> DataFrame:
-    return by_regime(_cube(spark, folder)[0])
+    return by_regime(checked_cube(spark, folder)[0])
 
 
 def vaccine_labels_by_region(spark: SparkSession, folder: str) -> DataFrame:
-    return labels_by_region(_cube(spark, folder)[0])
+    return labels_by_region(checked_cube(spark, folder)[0])
 
 
 def doses_single_dose_completion(spark: SparkSession, folder: str) -> DataFrame:
-    cube, dictionary = _cube(spark, folder)
+    cube, dictionary = checked_cube(spark, folder)
     return single_dose_completion(cube, dictionary)
 
 
 def doses_daily_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
-    return daily_quantiles(_cube(spark, folder)[0])
+    return daily_quantiles(checked_cube(spark, folder)[0])
 
 
 def doses_by_region_normalized(spark: SparkSession, folder: str) -> DataFrame:
-    return by_normalized_region(_cube(spark, folder)[0])
+    return by_normalized_region(checked_cube(spark, folder)[0])
 
 
 def first_date_check(spark: SparkSession, folder: str) -> DataFrame:
-    return first_date_report(_cube(spark, folder)[0])
+    return first_date_report(checked_cube(spark, folder)[0])
 
 
 def doses_by_district_and_dose(spark: SparkSession, folder: str) -> DataFrame:
     """Doses and rows per district code and dose number; null codes or numbers left out."""
-    cube = _cube(spark, folder, ("orp_bydliste_kod", "poradi_davky"))[0]
+    cube = checked_cube(spark, folder, ("orp_bydliste_kod", "poradi_davky"))[0]
     return (
         cube.where(F.col("orp_bydliste_kod").isNotNull() & F.col("poradi_davky").isNotNull())
         .groupBy("orp_bydliste_kod", "poradi_davky")
@@ -521,7 +522,7 @@ def doses_by_district_and_dose(spark: SparkSession, folder: str) -> DataFrame:
 
 def doses_running_by_district(spark: SparkSession, folder: str) -> DataFrame:
     """Daily doses per district code with the district's running total."""
-    cube = _cube(spark, folder, ("orp_bydliste_kod", "datum"))[0]
+    cube = checked_cube(spark, folder, ("orp_bydliste_kod", "datum"))[0]
     daily = (
         cube.where(F.col("orp_bydliste_kod").isNotNull())
         .groupBy("orp_bydliste_kod", F.col("datum").alias("date"))
@@ -538,3 +539,35 @@ def doses_without_vaccine(spark: SparkSession, folder: str) -> DataFrame:
 
 def dose_repeated_ids(spark: SparkSession, folder: str) -> DataFrame:
     return repeated_ids(load_doses(spark, folder))
+
+
+def validation_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Every check of the three feed tables as ``(feed, check, ok)``, failing none.
+
+    The dose feed's name and first-date checks share one pass over the table.
+    """
+    from ..feeds import REGISTRATIONS, RESERVATIONS
+    from ..operators.checks import columns_match
+
+    tables = {
+        spec.name: read_table(spark, folder, spec.name) for spec in (DOSES, REGISTRATIONS, RESERVATIONS)
+    }
+    rows = [
+        (name, "columns", columns_match(df.columns, spec))
+        for (name, df), spec in zip(tables.items(), (DOSES, REGISTRATIONS, RESERVATIONS))
+    ]
+    dictionary = load_dictionary(spark, folder)
+    doses = tables["doses"]
+    name = F.col("vakcina")
+    known = dictionary.is_known(name)
+    found = doses.agg(
+        F.sum(F.when(name.isNotNull() & ~known, 1).otherwise(0)).alias("unknown"),
+        F.min(F.when(known & F.col("poradi_davky").isNotNull(), F.col("datum"))).alias("first"),
+    ).collect()[0]
+    rows.append(("doses", "vaccine_names", (found["unknown"] or 0) == 0))
+    rows.append(("doses", "first_date", found["first"] == FIRST_DOSE_DATE))
+    return spark.createDataFrame(rows, "feed string, check string, ok boolean")
+
+
+def feed_validation_report(spark: SparkSession, folder: str) -> DataFrame:
+    return validation_report(spark, folder)
