@@ -11,8 +11,9 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_FALLBACK: dict[int, str] = {}
 
@@ -45,3 +46,16 @@ def job_dir(spark: SparkSession, job: str, source: str) -> str:
     """A stable folder for one job over one input folder: reruns land in the same place."""
     tag = hashlib.sha1(os.path.abspath(source).encode("utf-8")).hexdigest()[:12]
     return f"{checkpoint_root(spark)}/feedtally/{job}/{tag}"
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Writes ``df`` once as a parquet table under the shared folder and reads it back.
+
+    This cuts the lineage after an expensive reduction: later actions, and recovery from a
+    lost executor, read the written table instead of recomputing the scan. Each call gets a
+    fresh folder, so concurrent jobs never share one.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/feedtally/stage/{name}-{uuid.uuid4().hex}"
+    df.write.mode("error").parquet(path)
+    return spark.read.parquet(path)

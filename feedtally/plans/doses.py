@@ -2,7 +2,7 @@
 
 The dose feed is reduced once into a *dose cube*: one row per raw vaccine name and the
 report keys (date, dose number, region by default), carrying the dose sum and the row
-count. The cube is checkpointed to the shared folder, the vaccine-name check runs on it,
+count. The cube is written once as a table in the shared folder, the vaccine-name check runs on it,
 and every report is a small ``groupBy``/window over it. Its size depends on the calendar,
 the dictionary and the regions, not on the number of feed rows, so the one big shuffle is
 a map-side-combined aggregation.
@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..config import materialize
 from ..feeds import DOSES, FIRST_DOSE_DATE
 from ..functions.columns import fill_missing, format_date
 from ..operators.aggregates import (
@@ -73,14 +74,14 @@ def dose_cube(
     Columns: ``vakcina`` (raw), ``*keys``, ``dose_sum``, ``n_rows``, ``vaccine`` (label) and
     ``single`` (single-dose raw name). Null keys are group values of their own.
     """
-    raw = (
+    raw = materialize(
         doses.where(F.col("vakcina").isNotNull())
         .groupBy("vakcina", *keys)
         .agg(
             F.sum(fill_missing("pocet_davek")).alias("dose_sum"),
             F.count(F.lit(1)).alias("n_rows"),
-        )
-        .checkpoint()
+        ),
+        "dose_cube",
     )
     require_known(raw, "vakcina", dictionary.is_known, weight="n_rows")
     return raw.withColumns(

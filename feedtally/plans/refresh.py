@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..config import job_dir
+from ..config import job_dir, materialize
 from ..feeds import FIRST_DOSE_DATE
 from ..operators.aggregates import category_values, cell_maps, matrix_lines
 from ..operators.checks import require_first_date
@@ -87,10 +87,10 @@ def refresh_records(feed: DataFrame, name: str, measure: str, out: str) -> list[
     """Writes the by-date, by-region and date-by-region reports of a record feed.
 
     The feed is read once: reduced to row counts per (date, region), null keys kept as
-    groups, checkpointed, and the three reports are sums over that.
+    groups, written once as a table, and the three reports are sums over that.
     """
-    shared = (
-        feed.groupBy("datum", "kraj_nazev").agg(F.count(F.lit(1)).alias("rows")).checkpoint()
+    shared = materialize(
+        feed.groupBy("datum", "kraj_nazev").agg(F.count(F.lit(1)).alias("rows")), f"{name}_counts"
     )
     by_date = (
         shared.where(F.col("datum").isNotNull())

@@ -10,7 +10,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..config import job_dir
+from ..config import job_dir, materialize
 from ..feeds import FIRST_DOSE_DATE
 from ..operators.checks import require_first_date
 from . import doses as dose_reports
@@ -109,7 +109,7 @@ def merge_new_ids(spark: SparkSession, feed: DataFrame, path: str) -> int:
     if _exists(spark, path):
         stored_ids = spark.read.parquet(path).select("id")
         unique = unique.join(stored_ids, "id", "left_anti").select(*feed.columns)
-    added = unique.checkpoint()
+    added = materialize(unique, "new_ids")
     n = added.count()
     if n:
         added.write.mode("append").parquet(path)
