@@ -312,3 +312,8 @@ SELECT 'doses', 'first_date',
        COALESCE((SELECT MIN(datum) FROM known WHERE is_known AND poradi_davky IS NOT NULL)
                 = DATE '2020-12-27', false)
 """
+
+NONEMPTY_DOSE_ROW_CELLS = CLEAN_DOSES + """
+SELECT datum, kraj_nazev AS region, COUNT(*) AS n_rows
+FROM clean WHERE kraj_nazev IS NOT NULL GROUP BY 1, 2 ORDER BY 1, 2
+"""

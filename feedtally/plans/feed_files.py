@@ -49,9 +49,11 @@ def load_from_lines(lines: DataFrame, feed: str) -> FeedLoad:
     )
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+def read_or_none(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """The parquet table at ``path``, or None when there is none yet."""
+    reader = spark.read.schema(schema) if schema else spark.read
     try:
-        return spark.read.parquet(path)
+        return reader.parquet(path)
     except AnalysisException:
         return None
 
@@ -74,7 +76,7 @@ def ingest_files(spark: SparkSession, lines: DataFrame, state: str) -> DataFrame
     Returns the ingest log: one row per file with its status and line counts.
     """
     log_path = f"{state}/ingest_log"
-    done = _read_or_none(spark, log_path)
+    done = read_or_none(spark, log_path, LOG_SCHEMA)
     pending = lines if done is None else lines.join(done.select("file_id"), "file_id", "left_anti")
     headers = fl.header_check(pending).select("file_id", "feed", "ok")
     counts = []
@@ -127,7 +129,7 @@ def ingest_files(spark: SparkSession, lines: DataFrame, state: str) -> DataFrame
 
 
 def read_log(spark: SparkSession, state: str) -> DataFrame:
-    log = spark.read.parquet(f"{state}/ingest_log")
+    log = spark.read.schema(LOG_SCHEMA).parquet(f"{state}/ingest_log")
     return log.select(
         F.col("file_id").cast("long").alias("file_id"), "feed", "status", "n_loaded", "n_bad"
     ).orderBy("file_id")

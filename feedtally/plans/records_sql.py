@@ -184,3 +184,5 @@ UNION ALL SELECT 'doses', 'aggregation.csv',
 UNION ALL SELECT 'registrations', report, n_rows FROM ({report_row_counts("registrations")})
 UNION ALL SELECT 'reservations', report, n_rows FROM ({report_row_counts("reservations")})
 """
+
+NONEMPTY_REGISTRATION_CELLS = nonempty_cells("registrations", "total_registrations")
