@@ -112,6 +112,20 @@ def cells_long(
     ).select(*row_keys, col_key, cell.alias(value))
 
 
+def matrix_body(
+    maps: DataFrame, row_key: str, row_key_type, value_type, values: list, header_key: str, fill=None
+) -> tuple[DataFrame, str]:
+    """The wide matrix as CSV: ``(row key, text)`` per row key, and the header line."""
+    header = ",".join([csv_text(header_key)] + [csv_text(str(v)) for v in values])
+    fields = [csv_field(F.col(row_key), row_key_type)]
+    for v in values:
+        cell = F.col("cells")[F.lit(v)]
+        if fill is not None:
+            cell = F.coalesce(cell, F.lit(fill))
+        fields.append(csv_field(cell, value_type))
+    return maps.select(row_key, F.concat_ws(",", *fields).alias("text")), header
+
+
 def matrix_lines(
     maps: DataFrame,
     row_key: str,
@@ -125,15 +139,8 @@ def matrix_lines(
 
     Rows are in ascending row-key order and columns in the order of ``values``.
     """
-    header = ",".join([csv_text(header_key)] + [csv_text(str(v)) for v in values])
-    fields = [csv_field(F.col(row_key), row_key_type)]
-    for v in values:
-        cell = F.col("cells")[F.lit(v)]
-        if fill is not None:
-            cell = F.coalesce(cell, F.lit(fill))
-        fields.append(csv_field(cell, value_type))
-    body = maps.select(F.col(row_key).alias("_k"), F.concat_ws(",", *fields).alias("text"))
-    return numbered_lines(body, [F.col("_k").asc()], header)
+    body, header = matrix_body(maps, row_key, row_key_type, value_type, values, header_key, fill)
+    return numbered_lines(body, [F.col(row_key).asc()], header)
 
 
 def numbered_lines(body: DataFrame, order: list[Column], header: str | None) -> DataFrame:

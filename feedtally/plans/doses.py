@@ -102,16 +102,18 @@ def shared_aggregate(cube: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------- reports
 
 
-def by_manufacturer(cube: DataFrame) -> DataFrame:
-    """Per date and label: that day's doses and the label's running total."""
+def by_manufacturer(cube: DataFrame, sort: bool = True) -> DataFrame:
+    """Per date and label: that day's doses and the label's running total.
+
+    ``sort=False`` leaves the order to a writer that sorts anyway.
+    """
     daily = cube.groupBy(F.col("datum").alias("date"), "vaccine").agg(
         F.sum("dose_sum").alias("pocet_davek")
     )
-    return (
-        running_total(daily, "date", {"total_vaccinations": "pocet_davek"}, ["vaccine"])
-        .select("date", "vaccine", "pocet_davek", "total_vaccinations")
-        .orderBy("date", "vaccine")
+    out = running_total(daily, "date", {"total_vaccinations": "pocet_davek"}, ["vaccine"]).select(
+        "date", "vaccine", "pocet_davek", "total_vaccinations"
     )
+    return out.orderBy("date", "vaccine") if sort else out
 
 
 def rows_by_date_and_region(cube: DataFrame, measure: str = "n_rows", out: str = "rows"):
@@ -131,15 +133,15 @@ def date_region_cells(cube: DataFrame, measure: str = "n_rows", out: str = "rows
     return cells_long(maps, ["datum"], "region", out, regions, fill=0).orderBy("datum", "region")
 
 
-def by_region(cube: DataFrame) -> DataFrame:
+def by_region(cube: DataFrame, sort: bool = True) -> DataFrame:
     """Per region: total doses, and total_vaccinations equal to it."""
-    return (
+    out = (
         cube.where(F.col("kraj_nazev").isNotNull())
         .groupBy(F.col("kraj_nazev").alias("region"))
         .agg(F.sum("dose_sum").alias("pocet_davek"))
         .withColumn("total_vaccinations", F.col("pocet_davek"))
-        .orderBy("region")
     )
+    return out.orderBy("region") if sort else out
 
 
 def per_label_doses(cube: DataFrame, dictionary: VaccineDictionary) -> DataFrame:
@@ -198,7 +200,11 @@ MEASURE_COLUMNS_WITH_LABELS = ("vaccine",) + MEASURES
 
 
 def national_series(
-    cube: DataFrame, dictionary: VaccineDictionary, total: str = "recorded", check: bool = True
+    cube: DataFrame,
+    dictionary: VaccineDictionary,
+    total: str = "recorded",
+    check: bool = True,
+    sort: bool = True,
 ) -> DataFrame:
     """The national cumulative series: one row per date, date as ``yyyy-MM-dd`` text.
 
@@ -210,11 +216,12 @@ def national_series(
         )
     daily = daily_measures(cube, dictionary, total)
     cumulative = running_total(daily, "date", {m: m for m in MEASURES})
-    return cumulative.select(
+    out = cumulative.select(
         format_date("date").alias("date"),
         "vaccine",
         *[F.col(m).cast("long").alias(m) for m in MEASURES],
-    ).orderBy("date")
+    )
+    return out.orderBy("date") if sort else out
 
 
 def running_rows_by_region(cube: DataFrame) -> DataFrame:

@@ -14,9 +14,9 @@ from pyspark.sql import types as T
 
 from ..config import job_dir, materialize
 from ..feeds import FIRST_DOSE_DATE
-from ..operators.aggregates import category_values, cell_maps, matrix_lines
+from ..operators.aggregates import category_values, cell_maps, matrix_body, matrix_lines
 from ..operators.checks import require_first_date
-from ..sources.csv_files import report_lines, write_lines
+from ..sources.csv_files import report_lines, write_lines, write_report, write_sorted
 from . import doses as dose_reports
 from .registrations import load_registrations
 from .reservations import load_reservations
@@ -24,12 +24,6 @@ from .reservations import load_reservations
 RESULT_SCHEMA = "report string, n_rows bigint"
 
 
-def write_report(df: DataFrame, order: list[str], path: str, descending=()) -> int:
-    """Writes a report as a headed CSV file in ``order``; returns its data-row count."""
-    write_lines(report_lines(df, order, tuple(descending)), path)
-    return df.count()
-
-
 def write_matrix(
     reduced: DataFrame,
     row_key: str,
@@ -45,8 +39,8 @@ def write_matrix(
     maps = cell_maps(reduced, [row_key], col_key, value)
     row_type = reduced.schema[row_key].dataType
     value_type = reduced.schema[value].dataType
-    write_lines(matrix_lines(maps, row_key, row_type, value_type, values, header_key, fill), path)
-    return maps.count()
+    body, header = matrix_body(maps, row_key, row_type, value_type, values, header_key, fill)
+    return write_sorted(body, [row_key], header, path)
 
 
 def refresh_doses(spark: SparkSession, folder: str, out: str) -> list[tuple[str, int]]:
@@ -55,12 +49,12 @@ def refresh_doses(spark: SparkSession, folder: str, out: str) -> list[tuple[str,
     dictionary = dose_reports.load_dictionary(spark, folder)
     cube = dose_reports.dose_cube(doses, dictionary)
     require_first_date(cube.where(F.col("poradi_davky").isNotNull()), "datum", FIRST_DOSE_DATE)
-    series = dose_reports.national_series(cube, dictionary, check=False)
+    series = dose_reports.national_series(cube, dictionary, check=False, sort=False)
     written = [
         (
             "by_manufacturer.csv",
             write_report(
-                dose_reports.by_manufacturer(cube), ["date", "vaccine"], f"{out}/by_manufacturer.csv"
+                dose_reports.by_manufacturer(cube, sort=False), ["date", "vaccine"], f"{out}/by_manufacturer.csv"
             ),
         ),
         (
@@ -76,7 +70,7 @@ def refresh_doses(spark: SparkSession, folder: str, out: str) -> list[tuple[str,
         ),
         (
             "by_region.csv",
-            write_report(dose_reports.by_region(cube), ["region"], f"{out}/by_region.csv"),
+            write_report(dose_reports.by_region(cube, sort=False), ["region"], f"{out}/by_region.csv"),
         ),
         ("aggregation.csv", write_report(series, ["date"], f"{out}/aggregation.csv")),
     ]

@@ -38,7 +38,7 @@ def report_lines(df: DataFrame, order: list[str], descending: tuple[str, ...] =
 
 
 def write_lines(lines: DataFrame, path: str) -> None:
-    """Writes the lines in ``line_no`` order as one LF-terminated UTF-8 text file.
+    """Writes numbered lines in ``line_no`` order as one LF-terminated UTF-8 text file.
 
     ``path`` is a folder holding one part file; an earlier folder there is replaced.
     """
@@ -51,6 +51,41 @@ def write_lines(lines: DataFrame, path: str) -> None:
     )
 
 
+def write_sorted(body: DataFrame, keys: list[str], header: str, path: str) -> int:
+    """Writes ``header`` then ``body.text`` ordered by ``keys`` as one file; returns data lines.
+
+    One exchange moves the (reduced) report into a single partition, which is sorted there;
+    no global numbering is needed. The count is read back from the written file.
+    """
+    spark = body.sparkSession
+    ordered = body.select(F.lit(1).alias("_part"), *keys, "text")
+    head = spark.createDataFrame([(0, header)], "_part int, text string").select(
+        "_part", *[F.lit(None).cast(body.schema[k].dataType).alias(k) for k in keys], "text"
+    )
+    (
+        head.unionByName(ordered)
+        .repartition(1)
+        .sortWithinPartitions("_part", *keys)
+        .select("text")
+        .write.mode("overwrite")
+        .text(path)
+    )
+    return spark.read.text(path).count() - 1
+
+
+def write_report(df: DataFrame, order: list[str], path: str) -> int:
+    """Writes a report as a headed CSV file in ascending ``order``; returns its data rows."""
+    header = ",".join(csv_text(c) for c in df.columns)
+    alias = {c: f"_o{i}" for i, c in enumerate(df.columns)}
+    body = df.select(
+        *[F.col(c).alias(alias[c]) for c in order],
+        F.concat_ws(",", *[csv_field(F.col(f.name), f.dataType) for f in df.schema.fields]).alias(
+            "text"
+        ),
+    )
+    return write_sorted(body, [alias[c] for c in order], header, path)
+
+
 def read_report_lines(spark: SparkSession, path: str) -> list[str]:
     """The lines of a written report, in file order (for checking a written file)."""
     files = sorted(
