@@ -55,7 +55,8 @@ def write_sorted(body: DataFrame, keys: list[str], header: str, path: str) -> in
     """Writes ``header`` then ``body.text`` ordered by ``keys`` as one file; returns data lines.
 
     One exchange moves the (reduced) report into a single partition, which is sorted there;
-    no global numbering is needed. The count is read back from the written file.
+    no global numbering is needed. The count is of CSV records read back from the written file
+    (a quoted field may span lines).
     """
     spark = body.sparkSession
     ordered = body.select(F.lit(1).alias("_part"), *keys, "text")
@@ -70,7 +71,13 @@ def write_sorted(body: DataFrame, keys: list[str], header: str, path: str) -> in
         .write.mode("overwrite")
         .text(path)
     )
-    return spark.read.text(path).count() - 1
+    return (
+        spark.read.option("header", True)
+        .option("multiLine", True)
+        .option("escape", '"')
+        .csv(path)
+        .count()
+    )
 
 
 def write_report(df: DataFrame, order: list[str], path: str) -> int:
