@@ -186,3 +186,22 @@ UNION ALL SELECT 'reservations', report, n_rows FROM ({report_row_counts("reserv
 """
 
 NONEMPTY_REGISTRATION_CELLS = nonempty_cells("registrations", "total_registrations")
+
+UTILIZATION_BY_DATE_AND_REGION = """
+SELECT datum, kraj_nazev AS region,
+       SUM(maximalni_kapacita - volna_kapacita)::BIGINT AS booked,
+       SUM(maximalni_kapacita)::BIGINT AS capacity, COUNT(*) AS n_rows,
+       CASE WHEN SUM(maximalni_kapacita) <> 0
+            THEN SUM(maximalni_kapacita - volna_kapacita)::DOUBLE / SUM(maximalni_kapacita)
+       END AS utilization
+FROM reservations
+WHERE kraj_nazev IS NOT NULL AND volna_kapacita IS NOT NULL AND maximalni_kapacita IS NOT NULL
+GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
+REGISTRATIONS_PER_PRIORITY_GROUP = """
+SELECT prioritni_skupina AS priority_group, COUNT(*) AS registrations,
+       COUNT(*) FILTER (WHERE rezervace = '1') AS reserved,
+       COUNT(*) FILTER (WHERE zablokovano = '1') AS blocked
+FROM registrations GROUP BY 1 ORDER BY 1 NULLS FIRST
+"""

@@ -157,3 +157,20 @@ def registrations_by_site(spark: SparkSession, folder: str) -> DataFrame:
 
 def registrations_sites_per_day_approx(spark: SparkSession, folder: str) -> DataFrame:
     return sites_per_day_approx(load_registrations(spark, folder))
+
+
+def by_priority_group(feed: DataFrame) -> DataFrame:
+    """Per priority group: registrations, those with a reservation, and blocked ones."""
+    return (
+        feed.groupBy(F.col("prioritni_skupina").alias("priority_group"))
+        .agg(
+            F.count(F.lit(1)).alias("registrations"),
+            F.sum(F.when(F.col("rezervace") == "1", 1).otherwise(0)).cast("long").alias("reserved"),
+            F.sum(F.when(F.col("zablokovano") == "1", 1).otherwise(0)).cast("long").alias("blocked"),
+        )
+        .orderBy(F.col("priority_group").asc_nulls_first())
+    )
+
+
+def registrations_by_priority_group(spark: SparkSession, folder: str) -> DataFrame:
+    return by_priority_group(load_registrations(spark, folder))

@@ -65,3 +65,31 @@ def reservations_by_date_and_calendar(spark: SparkSession, folder: str) -> DataF
 
 def reservations_capacity_by_date_and_region(spark: SparkSession, folder: str) -> DataFrame:
     return capacity_by_date_and_region(load_reservations(spark, folder))
+
+
+def utilization_by_date_and_region(feed: DataFrame) -> DataFrame:
+    """Booked share of capacity per day and region, over rows with both capacities.
+
+    Booked places are maximum minus free capacity as stored, so inconsistent rows (negative
+    free or free above the maximum) move the share as they would in the feed itself.
+    """
+    free, top = F.col("volna_kapacita"), F.col("maximalni_kapacita")
+    both = free.isNotNull() & top.isNotNull()
+    return (
+        feed.where(F.col("kraj_nazev").isNotNull() & both)
+        .groupBy("datum", F.col("kraj_nazev").alias("region"))
+        .agg(
+            F.sum(top - free).alias("booked"),
+            F.sum(top).alias("capacity"),
+            F.count(F.lit(1)).alias("n_rows"),
+        )
+        .withColumn(
+            "utilization",
+            F.when(F.col("capacity") != 0, F.col("booked") / F.col("capacity")),
+        )
+        .orderBy("datum", "region")
+    )
+
+
+def reservations_utilization_by_date_and_region(spark: SparkSession, folder: str) -> DataFrame:
+    return utilization_by_date_and_region(load_reservations(spark, folder))

@@ -61,6 +61,9 @@ CASES = [
     (reservations.reservations_by_date_and_region, rsql.RESERVATION_CELLS_BY_DATE_AND_REGION),
     (reservations.reservations_by_date_and_calendar, rsql.RESERVATION_CELLS_BY_DATE_AND_CALENDAR),
     (reservations.reservations_capacity_by_date_and_region, rsql.CAPACITY_BY_DATE_AND_REGION),
+    (reservations.reservations_utilization_by_date_and_region,
+     rsql.UTILIZATION_BY_DATE_AND_REGION),
+    (registrations.registrations_by_priority_group, rsql.REGISTRATIONS_PER_PRIORITY_GROUP),
     (streams.doses_by_region_stream, dsql.DOSES_PER_REGION),
     (streams.doses_by_date_and_region_stream, dsql.NONEMPTY_DOSE_ROW_CELLS),
     (streams.doses_by_manufacturer_stream, dsql.DAILY_DOSES_PER_LABEL_WITH_RUNNING_TOTAL),
@@ -82,6 +85,7 @@ ORDERED = {
     registrations.registrations_by_site,
     registrations.registrations_blocked_by_reason,
     registrations.registrations_reservation_lag,
+    registrations.registrations_by_priority_group,
     refresh.csv_report_write,
     refresh.csv_matrix_write,
 }
