@@ -79,13 +79,14 @@ def ingest_files(spark: SparkSession, lines: DataFrame, state: str) -> DataFrame
     done = read_or_none(spark, log_path, LOG_SCHEMA)
     pending = lines if done is None else lines.join(done.select("file_id"), "file_id", "left_anti")
     headers = fl.header_check(pending).select("file_id", "feed", "ok")
-    counts = []
+    counts, cached = [], []
     for feed, spec in FEEDS.items():
         data = (
             pending.where((F.col("feed") == feed) & (F.col("line_no") > 1))
             .join(headers.where(F.col("ok")).select("file_id"), "file_id", "left_semi")
         )
         parsed = fl.parse_data_lines(data, spec).persist()
+        cached.append(parsed)
         _write_partitions(
             parsed.where(F.col("reason").isNull()).select(
                 "file_id", F.col("line_no").cast("int").alias("line_no"), *spec.columns
@@ -125,6 +126,8 @@ def ingest_files(spark: SparkSession, lines: DataFrame, state: str) -> DataFrame
         )
     )
     _write_partitions(log, log_path)
+    for parsed in cached:
+        parsed.unpersist()
     return read_log(spark, state)
 
 
