@@ -406,26 +406,27 @@ def rows_without_vaccine(doses: DataFrame) -> DataFrame:
 def repeated_ids(doses: DataFrame) -> DataFrame:
     """Ids on two or more rows: their count, whether all copies are equal, and extra doses.
 
-    One aggregation by id, comparing the smallest and largest whole row of each id (null
-    fields compare equal), so a hot id is combined map-side like any other.
+    First the ids alone are counted (a partial aggregate of one short column), then only the
+    rows of repeated ids are compared, by the smallest and largest whole row of each id (null
+    fields compare equal). The full rows of the feed are never sorted or shuffled.
     """
+    repeated = (
+        doses.groupBy("id").agg(F.count(F.lit(1)).alias("n_rows")).where(F.col("n_rows") > 1)
+    )
+    rows = doses.join(repeated.select("id"), "id", "left_semi")
     row = F.struct(*[F.col(c) for c in doses.columns])
-    grouped = doses.groupBy("id").agg(
+    grouped = rows.groupBy("id").agg(
         F.count(F.lit(1)).alias("n_rows"), F.min(row).alias("_lo"), F.max(row).alias("_hi")
     )
     identical = F.col("_lo").eqNullSafe(F.col("_hi"))
-    return (
-        grouped.where(F.col("n_rows") > 1)
-        .select(
-            "id",
-            "n_rows",
-            identical.alias("identical"),
-            F.when(
-                identical, fill_missing(F.col("_lo.pocet_davek")) * (F.col("n_rows") - 1)
-            ).alias("extra_doses"),
-        )
-        .orderBy("id")
-    )
+    return grouped.select(
+        "id",
+        "n_rows",
+        identical.alias("identical"),
+        F.when(identical, fill_missing(F.col("_lo.pocet_davek")) * (F.col("n_rows") - 1)).alias(
+            "extra_doses"
+        ),
+    ).orderBy("id")
 
 
 # ---------------------------------------------------------------------------- jobs

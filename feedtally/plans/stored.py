@@ -10,7 +10,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..config import job_dir, materialize
+from ..config import job_dir
 from ..feeds import FIRST_DOSE_DATE
 from ..operators.checks import require_first_date
 from . import doses as dose_reports
@@ -99,21 +99,18 @@ def merge_aggregate(spark: SparkSession, new: DataFrame, path: str) -> list:
 # ---------------------------------------------------------------------------- id-keyed feed
 
 
-def merge_new_ids(spark: SparkSession, feed: DataFrame, path: str) -> int:
+def merge_new_ids(spark: SparkSession, feed: DataFrame, path: str) -> None:
     """Adds to the id-keyed table one row for each id it does not hold yet.
 
-    Rows sharing an id are copies, so any one of them is kept. Rerunning with the same or an
-    overlapping feed adds nothing. Returns the number of ids added.
+    Rows sharing an id are copies, so any one of them is kept. The new rows are found by an
+    anti join with the stored ids and appended in one job, whose files appear only when it
+    commits; rerunning with the same or an overlapping feed adds nothing.
     """
     unique = feed.dropDuplicates(["id"])
     if _exists(spark, path):
         stored_ids = spark.read.parquet(path).select("id")
         unique = unique.join(stored_ids, "id", "left_anti").select(*feed.columns)
-    added = materialize(unique, "new_ids")
-    n = added.count()
-    if n:
-        added.write.mode("append").parquet(path)
-    return n
+    unique.write.mode("append").parquet(path)
 
 
 # ---------------------------------------------------------------------------- jobs

@@ -52,8 +52,11 @@ def test_id_table_keeps_one_row_per_id_across_overlapping_feeds(spark, tmp_path)
     feed = doses.load_doses(spark, folder)
     path = str(tmp_path / "ids")
     first = feed.where(F.col("datum") < F.lit(D(2020, 12, 29)))
-    assert stored.merge_new_ids(spark, first, path) == first.select("id").distinct().count()
+    stored.merge_new_ids(spark, first, path)
+    assert spark.read.parquet(path).count() == first.select("id").distinct().count()
     stored.merge_new_ids(spark, feed, path)
-    assert stored.merge_new_ids(spark, feed, path) == 0
+    once = sorted(tuple(r) for r in spark.read.parquet(path).collect())
+    stored.merge_new_ids(spark, feed, path)
+    assert sorted(tuple(r) for r in spark.read.parquet(path).collect()) == once
     table = spark.read.parquet(path)
     assert table.count() == table.select("id").distinct().count() == len(set(r[0] for r in rows))
