@@ -1,0 +1,49 @@
+"""Row-preserving transformations composed with ``DataFrame.transform``."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from ..functions.columns import fill_missing
+
+
+def drop_null_rows(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Rows where none of ``columns`` is null."""
+    return df.dropna(subset=list(columns))
+
+
+def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Renames the listed columns in place, keeping their positions."""
+    return df.withColumnsRenamed(mapping)
+
+
+def derived_sum(df: DataFrame, out: str, left: str, right: str) -> DataFrame:
+    """Appends ``out = left + right``, missing values counting as 0."""
+    return df.withColumn(out, fill_missing(left) + fill_missing(right))
+
+
+def cast_floats(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Casts every float or double column (or the named ones) to 64-bit integers.
+
+    NaN and infinite values become null instead of failing the cast.
+    """
+
+    def as_long(f: T.StructField):
+        c = F.col(f.name)
+        if isinstance(f.dataType, (T.FloatType, T.DoubleType)):
+            c = F.when(~F.isnan(c) & ~c.isin(float("inf"), float("-inf")), c)
+        return c.cast("long").alias(f.name)
+
+    def wanted(f: T.StructField) -> bool:
+        if columns is not None:
+            return f.name in columns
+        return isinstance(f.dataType, (T.FloatType, T.DoubleType))
+
+    return df.select(*[as_long(f) if wanted(f) else F.col(f.name) for f in df.schema.fields])
+
+
+def sorted_report(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Ascending order by ``keys`` in code-point order for text, nulls first."""
+    return df.orderBy(*[F.col(k).asc_nulls_first() for k in keys])

@@ -1,0 +1,27 @@
+"""Generic row transformations."""
+
+from __future__ import annotations
+
+from feedtally.operators.transforms import (
+    cast_floats,
+    derived_sum,
+    drop_null_rows,
+    rename_columns,
+    sorted_report,
+)
+
+
+def test_transforms_compose(spark):
+    df = spark.createDataFrame(
+        [("b", 1.0, 2), ("a", None, 3), (None, float("nan"), 4), ("Č", 2.9, None)],
+        "k string, x double, y long",
+    )
+    out = (
+        df.transform(lambda d: drop_null_rows(d, ["k"]))
+        .transform(cast_floats)
+        .transform(lambda d: derived_sum(d, "total", "x", "y"))
+        .transform(lambda d: rename_columns(d, {"k": "key"}))
+        .transform(lambda d: sorted_report(d, ["key"]))
+    )
+    assert out.columns == ["key", "x", "y", "total"]
+    assert [tuple(r) for r in out.collect()] == [("a", None, 3, 3), ("b", 1, 2, 3), ("Č", 2, None, 2)]
