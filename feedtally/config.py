@@ -44,7 +44,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def job_dir(spark: SparkSession, job: str, source: str) -> str:
     """A stable folder for one job over one input folder: reruns land in the same place."""
-    tag = hashlib.sha1(os.path.abspath(source).encode("utf-8")).hexdigest()[:12]
+    where = source if "://" in source else os.path.abspath(source)
+    tag = hashlib.sha1(where.rstrip("/").encode("utf-8")).hexdigest()[:12]
     return f"{checkpoint_root(spark)}/feedtally/{job}/{tag}"
 
 

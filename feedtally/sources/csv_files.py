@@ -93,18 +93,6 @@ def write_report(df: DataFrame, order: list[str], path: str) -> int:
     return write_sorted(body, [alias[c] for c in order], header, path)
 
 
-def read_report_lines(spark: SparkSession, path: str) -> list[str]:
-    """The lines of a written report, in file order (for checking a written file)."""
-    files = sorted(
-        r.path for r in spark.read.format("binaryFile").load(path).select("path").collect()
-    )
-    out: list[str] = []
-    for f in files:
-        content = spark.read.format("binaryFile").load(f).select("content").collect()[0][0]
-        out.extend(bytes(content).decode("utf-8").split("\n")[:-1])
-    return out
-
-
 def header_of(spark: SparkSession, path: str) -> list[str]:
     """Column names of a headed CSV file, read without a schema (one file's first line)."""
     first = spark.read.text(path).limit(1).collect()
