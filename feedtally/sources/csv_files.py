@@ -55,29 +55,26 @@ def write_sorted(body: DataFrame, keys: list[str], header: str, path: str) -> in
     """Writes ``header`` then ``body.text`` ordered by ``keys`` as one file; returns data lines.
 
     One exchange moves the (reduced) report into a single partition, which is sorted there;
-    no global numbering is needed. The count is of CSV records read back from the written file
-    (a quoted field may span lines).
+    no global numbering is needed. The reduced body is cached for the write and the count,
+    so the report is computed once.
     """
     spark = body.sparkSession
-    ordered = body.select(F.lit(1).alias("_part"), *keys, "text")
-    head = spark.createDataFrame([(0, header)], "_part int, text string").select(
-        "_part", *[F.lit(None).cast(body.schema[k].dataType).alias(k) for k in keys], "text"
-    )
-    (
-        head.unionByName(ordered)
-        .repartition(1)
-        .sortWithinPartitions("_part", *keys)
-        .select("text")
-        .write.mode("overwrite")
-        .text(path)
-    )
-    return (
-        spark.read.option("header", True)
-        .option("multiLine", True)
-        .option("escape", '"')
-        .csv(path)
-        .count()
-    )
+    ordered = body.select(F.lit(1).alias("_part"), *keys, "text").persist()
+    try:
+        head = spark.createDataFrame([(0, header)], "_part int, text string").select(
+            "_part", *[F.lit(None).cast(body.schema[k].dataType).alias(k) for k in keys], "text"
+        )
+        (
+            head.unionByName(ordered)
+            .repartition(1)
+            .sortWithinPartitions("_part", *keys)
+            .select("text")
+            .write.mode("overwrite")
+            .text(path)
+        )
+        return ordered.count()
+    finally:
+        ordered.unpersist()
 
 
 def write_report(df: DataFrame, order: list[str], path: str) -> int:
