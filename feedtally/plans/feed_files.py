@@ -78,6 +78,8 @@ def ingest_files(spark: SparkSession, lines: DataFrame, state: str) -> DataFrame
     log_path = f"{state}/ingest_log"
     done = read_or_none(spark, log_path, LOG_SCHEMA)
     pending = lines if done is None else lines.join(done.select("file_id"), "file_id", "left_anti")
+    if not pending.take(1):
+        return read_log(spark, state)
     headers = fl.header_check(pending).select("file_id", "feed", "ok")
     counts, cached = [], []
     for feed, spec in FEEDS.items():
@@ -132,7 +134,10 @@ def ingest_files(spark: SparkSession, lines: DataFrame, state: str) -> DataFrame
 
 
 def read_log(spark: SparkSession, state: str) -> DataFrame:
-    log = spark.read.schema(LOG_SCHEMA).parquet(f"{state}/ingest_log")
+    """The ingest log (empty before the first file is ingested)."""
+    log = read_or_none(spark, f"{state}/ingest_log", LOG_SCHEMA)
+    if log is None:
+        log = spark.createDataFrame([], LOG_SCHEMA)
     return log.select(
         F.col("file_id").cast("long").alias("file_id"), "feed", "status", "n_loaded", "n_bad"
     ).orderBy("file_id")
