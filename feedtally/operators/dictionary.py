@@ -64,8 +64,12 @@ class VaccineDictionary:
         return self._map(self.labels)[c]
 
     def recode(self, c: Column) -> Column:
-        """The label where the value is a raw name, else the value unchanged (not chained)."""
-        return F.coalesce(self.label(c), c)
+        """The label where the value is a raw name, else the value unchanged (not chained).
+
+        The membership test (a hash-set lookup once the list is long) rejects most cells
+        before any map lookup.
+        """
+        return F.when(self.is_known(c), self.label(c)).otherwise(c)
 
     def single_raw(self, c: Column) -> Column:
         """Single-dose flag of a raw name; false (never null) for anything else."""

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the dose reports, over tables ``doses`` and
+"""Expected-result SQL (DuckDB dialect) for the dose reports, over tables ``doses`` and
 ``vaccine_names``. Tests compare the Spark jobs with these statements.
 
 Every statement starts from the clean rows: rows with a vaccine, joined to their label.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the registration and reservation reports.
+"""Expected-result SQL (DuckDB dialect) for the registration and reservation reports.
 
 Tests compare the Spark jobs with these statements over tables ``registrations`` and
 ``reservations``.

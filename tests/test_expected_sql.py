@@ -1,4 +1,4 @@
-"""Every report against its DuckDB reference statement on the sf0.01 tables."""
+"""Every report against its DuckDB expected-result statement on the sf0.01 tables."""
 
 from __future__ import annotations
 
@@ -92,7 +92,7 @@ ORDERED = {
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf001, duck001, job, sql):
+def test_matches_expected_sql(spark, sf001, duck001, job, sql):
     df = job(spark, sf001)
     got = rows_of(df)
     cols, expected = sql_rows(duck001, sql)
