@@ -580,3 +580,31 @@ def validation_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_validation_report(spark: SparkSession, folder: str) -> DataFrame:
     return validation_report(spark, folder)
+
+
+def doses_by_vaccine_code(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and doses per vaccine code and label, so codes and raw names can be compared."""
+    cube = checked_cube(spark, folder, ("vakcina_kod",))[0]
+    return (
+        cube.groupBy("vakcina_kod", "vaccine")
+        .agg(F.sum("n_rows").alias("n_rows"), F.sum("dose_sum").alias("pocet_davek"))
+        .orderBy(F.col("vakcina_kod").asc_nulls_first(), "vaccine")
+    )
+
+
+def doses_by_region_code(spark: SparkSession, folder: str) -> DataFrame:
+    """Doses per region code, with the distinct region texts stored under it."""
+    cube = checked_cube(spark, folder, ("kraj_nuts_kod", "kraj_nazev"))[0]
+    per_text = cube.groupBy("kraj_nuts_kod", "kraj_nazev").agg(
+        F.sum("dose_sum").alias("pocet_davek")
+    )
+    return (
+        per_text.where(F.col("kraj_nuts_kod").isNotNull())
+        .groupBy("kraj_nuts_kod")
+        .agg(
+            F.sum("pocet_davek").alias("pocet_davek"),
+            F.count("kraj_nazev").alias("n_names"),
+            F.array_join(F.sort_array(F.collect_list("kraj_nazev")), " | ").alias("names"),
+        )
+        .orderBy("kraj_nuts_kod")
+    )

@@ -317,3 +317,17 @@ NONEMPTY_DOSE_ROW_CELLS = CLEAN_DOSES + """
 SELECT datum, kraj_nazev AS region, COUNT(*) AS n_rows
 FROM clean WHERE kraj_nazev IS NOT NULL GROUP BY 1, 2 ORDER BY 1, 2
 """
+
+DOSES_PER_VACCINE_CODE = CLEAN_DOSES + """
+SELECT vakcina_kod, label AS vaccine, COUNT(*) AS n_rows,
+       SUM(COALESCE(pocet_davek, 0))::BIGINT AS pocet_davek
+FROM clean GROUP BY 1, 2 ORDER BY 1 NULLS FIRST, 2
+"""
+
+DOSES_PER_REGION_CODE = CLEAN_DOSES + """,
+per_text AS (SELECT kraj_nuts_kod, kraj_nazev, SUM(COALESCE(pocet_davek, 0)) AS p
+             FROM clean WHERE kraj_nuts_kod IS NOT NULL GROUP BY 1, 2)
+SELECT kraj_nuts_kod, SUM(p)::BIGINT AS pocet_davek, COUNT(kraj_nazev) AS n_names,
+       COALESCE(string_agg(kraj_nazev, ' | ' ORDER BY kraj_nazev), '') AS names
+FROM per_text GROUP BY 1 ORDER BY 1
+"""

@@ -205,3 +205,10 @@ SELECT prioritni_skupina AS priority_group, COUNT(*) AS registrations,
        COUNT(*) FILTER (WHERE zablokovano = '1') AS blocked
 FROM registrations GROUP BY 1 ORDER BY 1 NULLS FIRST
 """
+
+REGISTRATIONS_PER_WEEK_AND_REGION = """
+SELECT date_trunc('week', datum)::DATE AS week, kraj_nazev AS region,
+       COUNT(*) AS total_registrations
+FROM registrations WHERE datum IS NOT NULL AND kraj_nazev IS NOT NULL
+GROUP BY 1, 2 ORDER BY 1, 2
+"""

@@ -174,3 +174,18 @@ def by_priority_group(feed: DataFrame) -> DataFrame:
 
 def registrations_by_priority_group(spark: SparkSession, folder: str) -> DataFrame:
     return by_priority_group(load_registrations(spark, folder))
+
+
+def by_week_and_region(feed: DataFrame) -> DataFrame:
+    """Registrations per ISO week (its Monday) and exact region text."""
+    week = F.date_trunc("week", F.col("datum")).cast("date")
+    return (
+        feed.where(F.col("datum").isNotNull() & F.col("kraj_nazev").isNotNull())
+        .groupBy(week.alias("week"), F.col("kraj_nazev").alias("region"))
+        .agg(F.count(F.lit(1)).alias("total_registrations"))
+        .orderBy("week", "region")
+    )
+
+
+def registrations_by_week_and_region(spark: SparkSession, folder: str) -> DataFrame:
+    return by_week_and_region(load_registrations(spark, folder))

@@ -64,6 +64,9 @@ CASES = [
     (reservations.reservations_utilization_by_date_and_region,
      rsql.UTILIZATION_BY_DATE_AND_REGION),
     (registrations.registrations_by_priority_group, rsql.REGISTRATIONS_PER_PRIORITY_GROUP),
+    (doses.doses_by_vaccine_code, dsql.DOSES_PER_VACCINE_CODE),
+    (doses.doses_by_region_code, dsql.DOSES_PER_REGION_CODE),
+    (registrations.registrations_by_week_and_region, rsql.REGISTRATIONS_PER_WEEK_AND_REGION),
     (streams.doses_by_region_stream, dsql.DOSES_PER_REGION),
     (streams.doses_by_date_and_region_stream, dsql.NONEMPTY_DOSE_ROW_CELLS),
     (streams.doses_by_manufacturer_stream, dsql.DAILY_DOSES_PER_LABEL_WITH_RUNNING_TOTAL),
@@ -86,6 +89,9 @@ ORDERED = {
     registrations.registrations_blocked_by_reason,
     registrations.registrations_reservation_lag,
     registrations.registrations_by_priority_group,
+    doses.doses_by_vaccine_code,
+    doses.doses_by_region_code,
+    registrations.registrations_by_week_and_region,
     refresh.csv_report_write,
     refresh.csv_matrix_write,
 }
