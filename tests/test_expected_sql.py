@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from feedtally.plans import doses, feed_files, refresh, registrations, reservations, stored
@@ -9,6 +11,7 @@ from feedtally.plans import doses_sql as dsql
 from feedtally.plans import records_sql as rsql
 from feedtally.streaming import jobs as streams
 
+from .conftest import duck_over
 from .helpers import rows_of, same_rows, sql_rows
 
 CASES = [
@@ -117,3 +120,19 @@ def test_raw_feed_jobs_run(spark, sf001):
         feed_files.feed_unknown_vaccine_names,
     ):
         assert job(spark, sf001).count() >= 0
+
+
+BATCH_CASES = [c for c in CASES if c[0].__module__ != streams.__name__]
+
+
+@pytest.mark.parametrize("job,sql", BATCH_CASES, ids=[c[0].__name__ for c in BATCH_CASES])
+def test_matches_expected_sql_on_dirty_tables(spark, data_root, job, sql):
+    """The same statements over the small copy with extra nulls, repeated rows and keys."""
+    folder = os.path.join(data_root, "odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no dirty copy of the tables")
+    con = duck_over(folder)
+    df = job(spark, folder)
+    cols, expected = sql_rows(con, sql)
+    assert df.columns == cols
+    assert same_rows(rows_of(df), expected)
