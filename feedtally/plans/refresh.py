@@ -8,6 +8,9 @@ leaves the same set of files as an uninterrupted run.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,6 +27,17 @@ from .reservations import load_reservations
 RESULT_SCHEMA = "report string, n_rows bigint"
 
 
+def run_concurrently(tasks: list[tuple[str, Callable[[], int]]]) -> list[tuple[str, int]]:
+    """Runs independent Spark actions as concurrent jobs; results keep the task order.
+
+    Each report is a small job over reduced data, so running them side by side keeps the
+    cluster's cores busy instead of leaving most idle while one report is written.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(tasks))) as pool:
+        futures = [(name, pool.submit(task)) for name, task in tasks]
+        return [(name, future.result()) for name, future in futures]
+
+
 def write_matrix(
     reduced: DataFrame,
     row_key: str,
@@ -50,31 +64,27 @@ def refresh_doses(spark: SparkSession, folder: str, out: str) -> list[tuple[str,
     cube = dose_reports.dose_cube(doses, dictionary)
     require_first_date(cube.where(F.col("poradi_davky").isNotNull()), "datum", FIRST_DOSE_DATE)
     series = dose_reports.national_series(cube, dictionary, check=False, sort=False)
-    written = [
-        (
-            "by_manufacturer.csv",
-            write_report(
-                dose_reports.by_manufacturer(cube, sort=False), ["date", "vaccine"], f"{out}/by_manufacturer.csv"
+    manufacturer = dose_reports.by_manufacturer(cube, sort=False)
+    regions = dose_reports.by_region(cube, sort=False)
+    cells = dose_reports.rows_by_date_and_region(cube)
+    return run_concurrently(
+        [
+            (
+                "by_manufacturer.csv",
+                lambda: write_report(
+                    manufacturer, ["date", "vaccine"], f"{out}/by_manufacturer.csv"
+                ),
             ),
-        ),
-        (
-            "by_date_and_region.csv",
-            write_matrix(
-                dose_reports.rows_by_date_and_region(cube),
-                "datum",
-                "region",
-                "rows",
-                f"{out}/by_date_and_region.csv",
-                fill=0,
+            (
+                "by_date_and_region.csv",
+                lambda: write_matrix(
+                    cells, "datum", "region", "rows", f"{out}/by_date_and_region.csv", fill=0
+                ),
             ),
-        ),
-        (
-            "by_region.csv",
-            write_report(dose_reports.by_region(cube, sort=False), ["region"], f"{out}/by_region.csv"),
-        ),
-        ("aggregation.csv", write_report(series, ["date"], f"{out}/aggregation.csv")),
-    ]
-    return written
+            ("by_region.csv", lambda: write_report(regions, ["region"], f"{out}/by_region.csv")),
+            ("aggregation.csv", lambda: write_report(series, ["date"], f"{out}/aggregation.csv")),
+        ]
+    )
 
 
 def refresh_records(feed: DataFrame, name: str, measure: str, out: str) -> list[tuple[str, int]]:
@@ -99,17 +109,24 @@ def refresh_records(feed: DataFrame, name: str, measure: str, out: str) -> list[
     cells = shared.where(F.col("datum").isNotNull() & F.col("kraj_nazev").isNotNull()).select(
         "datum", F.col("kraj_nazev").alias("region"), "rows"
     )
-    return [
-        (f"{name}_by_date.csv", write_report(by_date, ["date"], f"{out}/{name}_by_date.csv")),
-        (
-            f"{name}_by_region.csv",
-            write_report(by_region, ["region"], f"{out}/{name}_by_region.csv"),
-        ),
-        (
-            f"{name}_by_date_and_region.csv",
-            write_matrix(cells, "datum", "region", "rows", f"{out}/{name}_by_date_and_region.csv"),
-        ),
-    ]
+    return run_concurrently(
+        [
+            (
+                f"{name}_by_date.csv",
+                lambda: write_report(by_date, ["date"], f"{out}/{name}_by_date.csv"),
+            ),
+            (
+                f"{name}_by_region.csv",
+                lambda: write_report(by_region, ["region"], f"{out}/{name}_by_region.csv"),
+            ),
+            (
+                f"{name}_by_date_and_region.csv",
+                lambda: write_matrix(
+                    cells, "datum", "region", "rows", f"{out}/{name}_by_date_and_region.csv"
+                ),
+            ),
+        ]
+    )
 
 
 def refresh_registrations(spark: SparkSession, folder: str, out: str) -> list[tuple[str, int]]:
@@ -125,20 +142,24 @@ def refresh_reservations(spark: SparkSession, folder: str, out: str) -> list[tup
 
 
 def refresh_all(spark: SparkSession, folder: str, out: str) -> tuple[list, dict[str, Exception]]:
-    """Refreshes the three feeds independently; a failing feed does not stop the others.
+    """Refreshes the three feeds independently and side by side; a failing feed does not
+    stop the others and keeps its earlier files.
 
     Returns the written reports as ``(feed, report, n_rows)`` and the failures by feed.
     """
-    written, failed = [], {}
-    for feed, job in (
+    jobs = (
         ("doses", refresh_doses),
         ("registrations", refresh_registrations),
         ("reservations", refresh_reservations),
-    ):
-        try:
-            written.extend((feed, report, n) for report, n in job(spark, folder, out))
-        except (ValueError, ArithmeticError) as e:
-            failed[feed] = e
+    )
+    written, failed = [], {}
+    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+        futures = [(feed, pool.submit(job, spark, folder, out)) for feed, job in jobs]
+        for feed, future in futures:
+            try:
+                written.extend((feed, report, n) for report, n in future.result())
+            except (ValueError, ArithmeticError) as e:
+                failed[feed] = e
     return written, failed
 
 
