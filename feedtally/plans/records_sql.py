@@ -212,3 +212,15 @@ SELECT date_trunc('week', datum)::DATE AS week, kraj_nazev AS region,
 FROM registrations WHERE datum IS NOT NULL AND kraj_nazev IS NOT NULL
 GROUP BY 1, 2 ORDER BY 1, 2
 """
+
+CAPACITY_SERIES_WITH_WEEKLY_MEANS = """
+WITH daily AS (
+    SELECT datum, SUM(COALESCE(volna_kapacita, 0)) AS f, SUM(COALESCE(maximalni_kapacita, 0)) AS m
+    FROM reservations WHERE datum IS NOT NULL GROUP BY 1
+)
+SELECT datum, f::BIGINT AS free_capacity, m::BIGINT AS max_capacity,
+       AVG(f) OVER w AS free_mean_7d, AVG(m) OVER w AS max_mean_7d
+FROM daily
+WINDOW w AS (ORDER BY datum RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)
+ORDER BY datum
+"""

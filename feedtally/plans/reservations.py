@@ -93,3 +93,39 @@ def utilization_by_date_and_region(feed: DataFrame) -> DataFrame:
 
 def reservations_utilization_by_date_and_region(spark: SparkSession, folder: str) -> DataFrame:
     return utilization_by_date_and_region(load_reservations(spark, folder))
+
+
+def capacity_series(feed: DataFrame, days: int = 7) -> DataFrame:
+    """National free and maximum capacity per day, with means over the trailing ``days``.
+
+    A day's mean is taken over the days with rows among it and the ``days - 1`` days before.
+    Each daily total is sent to the days whose window holds it (an explode of day offsets)
+    and averaged there, so the series is computed by grouped aggregation, not by one window
+    over the whole calendar.
+    """
+    daily = (
+        feed.where(F.col("datum").isNotNull())
+        .groupBy("datum")
+        .agg(
+            F.sum(fill_missing("volna_kapacita")).alias("free_capacity"),
+            F.sum(fill_missing("maximalni_kapacita")).alias("max_capacity"),
+        )
+    )
+    spread = daily.select(
+        F.explode(
+            F.transform(
+                F.sequence(F.lit(0), F.lit(days - 1)), lambda k: F.date_add(F.col("datum"), k)
+            )
+        ).alias("day"),
+        "free_capacity",
+        "max_capacity",
+    )
+    means = spread.groupBy(F.col("day").alias("datum")).agg(
+        F.avg("free_capacity").alias(f"free_mean_{days}d"),
+        F.avg("max_capacity").alias(f"max_mean_{days}d"),
+    )
+    return daily.join(means, "datum", "left").orderBy("datum")
+
+
+def reservations_capacity_series(spark: SparkSession, folder: str) -> DataFrame:
+    return capacity_series(load_reservations(spark, folder))

@@ -70,6 +70,7 @@ CASES = [
     (doses.doses_by_vaccine_code, dsql.DOSES_PER_VACCINE_CODE),
     (doses.doses_by_region_code, dsql.DOSES_PER_REGION_CODE),
     (registrations.registrations_by_week_and_region, rsql.REGISTRATIONS_PER_WEEK_AND_REGION),
+    (reservations.reservations_capacity_series, rsql.CAPACITY_SERIES_WITH_WEEKLY_MEANS),
     (streams.doses_by_region_stream, dsql.DOSES_PER_REGION),
     (streams.doses_by_date_and_region_stream, dsql.NONEMPTY_DOSE_ROW_CELLS),
     (streams.doses_by_manufacturer_stream, dsql.DAILY_DOSES_PER_LABEL_WITH_RUNNING_TOTAL),
@@ -95,6 +96,7 @@ ORDERED = {
     doses.doses_by_vaccine_code,
     doses.doses_by_region_code,
     registrations.registrations_by_week_and_region,
+    reservations.reservations_capacity_series,
     refresh.csv_report_write,
     refresh.csv_matrix_write,
 }
