@@ -5,11 +5,22 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "feedtally"):
-    """Adaptive execution on, UI off, UTC session time zone."""
+def build_session(master: str | None = None, shuffle_partitions: int = 8, app: str = "feedtally"):
+    """Adaptive execution on, UI off, UTC session time zone.
+
+    Without ``master`` the master comes from ``spark-submit`` or the defaults, falling back
+    to ``local[*]``.
+    """
+    builder = SparkSession.builder
+    if master:
+        builder = builder.master(master)
+    elif not SparkSession.getActiveSession():
+        from pyspark import SparkConf
+
+        if not SparkConf().contains("spark.master"):
+            builder = builder.master("local[*]")
     return (
-        SparkSession.builder.master(master)
-        .appName(app)
+        builder.appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
