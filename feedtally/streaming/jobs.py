@@ -45,7 +45,11 @@ def read_feed_stream(spark: SparkSession, path: str, spec, file_name: str | None
 
 
 def run_available(stream: DataFrame, mode: str, state: str, on_batch: BatchFn) -> None:
-    """Processes everything available now, then stops; resumes from ``state`` next time."""
+    """Processes everything available now, then stops; resumes from ``state`` next time.
+
+    Handlers that act on a micro-batch more than once persist it for their duration, so
+    its input is read once.
+    """
     query = (
         stream.writeStream.outputMode(mode)
         .option("checkpointLocation", f"{state}/checkpoint")
@@ -103,7 +107,11 @@ def dose_report_stream(
     out = f"{state}/result"
 
     def on_batch(cube: DataFrame, batch_id: int) -> None:
-        replace_table(report(labelled(cube, dictionary, check)), out)
+        cube.persist()
+        try:
+            replace_table(report(labelled(cube, dictionary, check)), out)
+        finally:
+            cube.unpersist()
 
     run_available(dose_cube_stream(source), "complete", state, on_batch)
     return out
@@ -118,9 +126,13 @@ def clean_dose_stream(source: DataFrame, dictionary: VaccineDictionary, state: s
     out = f"{state}/clean"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        require_known(batch.select("vakcina"), "vakcina", dictionary.is_known)
-        cleaned = recode_all_strings(batch.where(F.col("vakcina").isNotNull()), dictionary)
-        cleaned.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+        batch.persist()
+        try:
+            require_known(batch.select("vakcina"), "vakcina", dictionary.is_known)
+            cleaned = recode_all_strings(batch.where(F.col("vakcina").isNotNull()), dictionary)
+            cleaned.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+        finally:
+            batch.unpersist()
 
     run_available(source, "append", state, on_batch)
     return out
@@ -166,7 +178,7 @@ def ingest_line_stream(spark: SparkSession, source: DataFrame, state: str) -> Da
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{staged}/batch={batch_id}")
         lines = spark.read.parquet(staged).select("file_id", "feed", "line_no", "text")
-        fresh = batch.select("file_id").distinct()
+        fresh = spark.read.parquet(f"{staged}/batch={batch_id}").select("file_id").distinct()
         settled = lines.join(fresh, "file_id", "left_anti")
         ingest_files(spark, settled, state)
 
