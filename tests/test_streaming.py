@@ -67,3 +67,25 @@ def test_unknown_name_stops_the_clean_stream_and_its_batch_writes_nothing(spark,
         )
     assert "vaxa" in str(e.value)
     assert spark.read.parquet(out).count() == 5
+
+
+def test_line_stream_with_files_split_across_batches_equals_one_ingest(spark, sf001, tmp_path):
+    from feedtally.plans import feed_files
+
+    lines = feed_files.load_lines(spark, sf001)
+    source = str(tmp_path / "lines")
+    lines.where("line_no % 2 = 1").coalesce(1).write.parquet(f"{source}/part1")
+    lines.where("line_no % 2 = 0").coalesce(1).write.parquet(f"{source}/part2")
+    stream = (
+        spark.readStream.schema(jobs.LINES_SCHEMA)
+        .option("maxFilesPerTrigger", 1)
+        .parquet(f"{source}/*")
+    )
+    got = [tuple(r) for r in jobs.ingest_line_stream(spark, stream, str(tmp_path / "s")).collect()]
+    once = str(tmp_path / "once")
+    expected = [tuple(r) for r in feed_files.ingest_files(spark, lines, once).collect()]
+    assert sorted(got) == sorted((f, feed, s == "loaded", n, b) for f, feed, s, n, b in expected)
+    for feed in ("doses", "registrations", "reservations"):
+        a = sorted(tuple(r) for r in feed_files.read_feed_table(spark, str(tmp_path / "s"), feed).collect())
+        b = sorted(tuple(r) for r in feed_files.read_feed_table(spark, once, feed).collect())
+        assert a == b
