@@ -156,16 +156,28 @@ def feed_header_check(spark: SparkSession, folder: str) -> DataFrame:
     return fl.header_check(load_lines(spark, folder)).orderBy("file_id")
 
 
+def keep_rejects(load: FeedLoad, path: str) -> None:
+    """Stores the rejected files (expected and found headers) and rejected lines (reason)."""
+    load.rejected_files.write.mode("overwrite").parquet(f"{path}/rejected_files")
+    load.rejected_lines.write.mode("overwrite").parquet(f"{path}/rejected_lines")
+
+
+def _csv_load(spark: SparkSession, folder: str, feed: str) -> DataFrame:
+    load = load_from_lines(load_lines(spark, folder), feed)
+    keep_rejects(load, job_dir(spark, f"{feed}_csv_load", folder))
+    return load.accepted
+
+
 def dose_feed_csv_load(spark: SparkSession, folder: str) -> DataFrame:
-    return load_from_lines(load_lines(spark, folder), "doses").accepted
+    return _csv_load(spark, folder, "doses")
 
 
 def registration_feed_csv_load(spark: SparkSession, folder: str) -> DataFrame:
-    return load_from_lines(load_lines(spark, folder), "registrations").accepted
+    return _csv_load(spark, folder, "registrations")
 
 
 def reservation_feed_csv_load(spark: SparkSession, folder: str) -> DataFrame:
-    return load_from_lines(load_lines(spark, folder), "reservations").accepted
+    return _csv_load(spark, folder, "reservations")
 
 
 def feed_rejected_lines(spark: SparkSession, folder: str) -> DataFrame:

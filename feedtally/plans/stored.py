@@ -110,7 +110,9 @@ def merge_new_ids(spark: SparkSession, feed: DataFrame, path: str) -> None:
     if _exists(spark, path):
         stored_ids = spark.read.parquet(path).select("id")
         unique = unique.join(stored_ids, "id", "left_anti").select(*feed.columns)
-    unique.write.mode("append").parquet(path)
+    # Both steps above already hash-partition by id; sorting inside each partition gives
+    # files whose row groups cover narrow id ranges, so lookups by id skip the rest.
+    unique.sortWithinPartitions("id").write.mode("append").parquet(path)
 
 
 # ---------------------------------------------------------------------------- jobs

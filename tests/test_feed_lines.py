@@ -123,3 +123,15 @@ def test_odd_lines_are_parsed_as_specified(spark, lines):
     assert reasons == {4: "date", 5: "integer", 6: "field_count", 7: "field_count",
                        8: "date", 9: "integer"}
     assert {r.file_id: r.ok for r in fl.header_check(odd).collect()} == {901: True, 902: False}
+
+
+def test_loaders_keep_rejected_files_and_lines(spark, lines, tmp_path):
+    load = feed_files.load_from_lines(lines, "reservations")
+    feed_files.keep_rejects(load, str(tmp_path))
+    files = spark.read.parquet(str(tmp_path / "rejected_files")).collect()
+    assert 902 in {r.file_id for r in files}
+    bad = next(r for r in files if r.file_id == 902)
+    assert "KRAJ_NUTS_KOD" in bad.found and "kraj_nuts_kod" in bad.expected
+    kept = {(r.file_id, r.line_no): r.reason
+            for r in spark.read.parquet(str(tmp_path / "rejected_lines")).collect()}
+    assert kept[(901, 4)] == "date" and kept[(901, 6)] == "field_count"
