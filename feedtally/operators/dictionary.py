@@ -1,9 +1,14 @@
 """The vaccine dictionary: raw feed names to reporting labels, and the single-dose flag.
 
 The dictionary is a small dimension table (a few dozen names). After checking its size it
-is compiled into map literals, so that lookups run inside whole-stage codegen with no join
-and no shuffle. A dictionary above ``max_entries`` is not compiled: lookups then use an
-ordinary (shuffle or adaptive broadcast) join chosen by Spark.
+is compiled into map and ``IN`` literals, so that lookups run inside whole-stage codegen
+with no join and no shuffle. A dictionary above ``max_entries`` is not compiled: the same
+lookups then run as ordinary joins, planned by Spark (shuffled, or broadcast when adaptive
+execution sees a small side).
+
+Both forms offer the same DataFrame-level operations: ``attach`` (known flag, label and
+single-dose flag of a raw-name column), ``with_label_single`` (single-dose flag of a label
+column) and ``recode_columns`` (whole-cell replacement of raw names by labels).
 """
 
 from __future__ import annotations
@@ -17,6 +22,14 @@ from pyspark.sql import types as T
 
 DEFAULT_MAX_ENTRIES = 10_000
 
+# Column added by ``attach``: true when the raw name is in the dictionary.
+KNOWN = "_known"
+
+
+def known_flag(_: Column) -> Column:
+    """The flag added by ``attach``, in the form the name checks take."""
+    return F.col(KNOWN)
+
 
 class DictionaryTooLarge(ValueError):
     """The dictionary table holds more entries than may be compiled into literals."""
@@ -35,7 +48,7 @@ class VaccineDictionary:
         rows = table.select("raw_name", "label", "single_dose").limit(max_entries + 1).collect()
         if len(rows) > max_entries:
             raise DictionaryTooLarge(
-                f"dictionary has more than {max_entries} entries; use join_labels instead"
+                f"dictionary has more than {max_entries} entries; use JoinedDictionary instead"
             )
         labels = {r.raw_name: r.label for r in rows if r.raw_name is not None}
         single = {r.raw_name: bool(r.single_dose) for r in rows if r.raw_name is not None}
@@ -79,6 +92,79 @@ class VaccineDictionary:
         """Single-dose flag of a label; false (never null) for anything else."""
         return membership_flag_of(c, self.single_labels)
 
+    def attach(self, df: DataFrame, column: str = "vakcina") -> DataFrame:
+        """Adds ``_known``, ``vaccine`` (label) and ``single`` for the raw names in ``column``."""
+        c = F.col(column)
+        return df.withColumns(
+            {KNOWN: self.is_known(c), "vaccine": self.label(c), "single": self.single_raw(c)}
+        )
+
+    def with_label_single(self, df: DataFrame, label_column: str, out: str) -> DataFrame:
+        """Adds ``out``: the single-dose flag of the labels in ``label_column``."""
+        return df.withColumn(out, self.single_label(F.col(label_column)))
+
+    def recode_columns(self, df: DataFrame, columns: list[str]) -> DataFrame:
+        """Replaces raw names by labels, whole cell, in the given columns."""
+        return df.withColumns({c: self.recode(F.col(c)) for c in columns})
+
+
+class JoinedDictionary:
+    """The dictionary operations as joins, for dictionaries too large for literals."""
+
+    def __init__(self, table: DataFrame):
+        single = F.coalesce(F.col("single_dose"), F.lit(False))
+        # One row per raw name, so that a lookup never multiplies the looked-up rows.
+        self.names = (
+            table.where(F.col("raw_name").isNotNull())
+            .groupBy(F.col("raw_name").alias("_raw"))
+            .agg(
+                F.max("label").alias("_label"),
+                F.max(single.cast("int")).cast("boolean").alias("_single"),
+            )
+        )
+        self.label_flags = table.groupBy(F.col("label").alias("_flag_label")).agg(
+            F.max(single.cast("int")).cast("boolean").alias("_flag_single")
+        )
+
+    def attach(self, df: DataFrame, column: str = "vakcina") -> DataFrame:
+        joined = df.join(self.names, F.col(column) == F.col("_raw"), "left")
+        return joined.withColumns(
+            {
+                KNOWN: F.col("_raw").isNotNull(),
+                "vaccine": F.col("_label"),
+                "single": F.coalesce(F.col("_single"), F.lit(False)),
+            }
+        ).drop("_raw", "_label", "_single")
+
+    def with_label_single(self, df: DataFrame, label_column: str, out: str) -> DataFrame:
+        joined = df.join(self.label_flags, F.col(label_column) == F.col("_flag_label"), "left")
+        return joined.withColumn(out, F.coalesce(F.col("_flag_single"), F.lit(False))).drop(
+            "_flag_label", "_flag_single"
+        )
+
+    def recode_columns(self, df: DataFrame, columns: list[str]) -> DataFrame:
+        out = df
+        for i, c in enumerate(columns):
+            raw, label = f"_raw{i}", f"_label{i}"
+            names = self.names.select(F.col("_raw").alias(raw), F.col("_label").alias(label))
+            out = (
+                out.join(names, F.col(c) == F.col(raw), "left")
+                .withColumn(c, F.when(F.col(raw).isNotNull(), F.col(label)).otherwise(F.col(c)))
+                .drop(raw, label)
+            )
+        return out.select(*df.columns)
+
+
+Dictionary = VaccineDictionary | JoinedDictionary
+
+
+def dictionary_from_table(table: DataFrame, max_entries: int = DEFAULT_MAX_ENTRIES) -> Dictionary:
+    """Literal lookups for a dictionary of at most ``max_entries`` rows, joins beyond that."""
+    try:
+        return VaccineDictionary.from_table(table, max_entries)
+    except DictionaryTooLarge:
+        return JoinedDictionary(table)
+
 
 def membership_flag_of(c: Column, values: list[str]) -> Column:
     if not values:
@@ -86,19 +172,7 @@ def membership_flag_of(c: Column, values: list[str]) -> Column:
     return F.coalesce(c.isin(values), F.lit(False))
 
 
-def recode_all_strings(df: DataFrame, dictionary: VaccineDictionary) -> DataFrame:
-    """Whole-cell replacement in every string column, in one projection."""
-    return df.select(
-        *[
-            dictionary.recode(F.col(f.name)).alias(f.name)
-            if isinstance(f.dataType, T.StringType)
-            else F.col(f.name)
-            for f in df.schema.fields
-        ]
-    )
-
-
-def join_labels(df: DataFrame, table: DataFrame, column: str, out: str = "label") -> DataFrame:
-    """Label lookup through a join, for dictionaries too large to compile into literals."""
-    names = table.select(F.col("raw_name").alias("_raw"), F.col("label").alias(out))
-    return df.join(names, df[column] == names["_raw"], "left").drop("_raw")
+def recode_all_strings(df: DataFrame, dictionary: Dictionary) -> DataFrame:
+    """Whole-cell replacement of raw names by labels in every string column."""
+    columns = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    return dictionary.recode_columns(df, columns)

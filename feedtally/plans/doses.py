@@ -45,7 +45,13 @@ from ..operators.checks import (
     require_known,
     unknown_values,
 )
-from ..operators.dictionary import VaccineDictionary, recode_all_strings
+from ..operators.dictionary import (
+    KNOWN,
+    Dictionary,
+    dictionary_from_table,
+    known_flag,
+    recode_all_strings,
+)
 from ..sources.tables import read_table
 
 CUBE_KEYS = ("datum", "poradi_davky", "kraj_nazev")
@@ -59,15 +65,16 @@ def load_doses(spark: SparkSession, folder: str) -> DataFrame:
     return require_columns(read_table(spark, folder, "doses"), DOSES)
 
 
-def load_dictionary(spark: SparkSession, folder: str) -> VaccineDictionary:
-    return VaccineDictionary.from_table(read_table(spark, folder, "vaccine_names"))
+def load_dictionary(spark: SparkSession, folder: str) -> Dictionary:
+    """The vaccine dictionary: literal lookups when small, joins when large."""
+    return dictionary_from_table(read_table(spark, folder, "vaccine_names"))
 
 
 # ---------------------------------------------------------------------------- cube
 
 
 def dose_cube(
-    doses: DataFrame, dictionary: VaccineDictionary, keys: tuple[str, ...] = CUBE_KEYS
+    doses: DataFrame, dictionary: Dictionary, keys: tuple[str, ...] = CUBE_KEYS
 ) -> DataFrame:
     """Clean dose rows reduced by raw name and ``keys``, checked, with labels attached.
 
@@ -83,13 +90,9 @@ def dose_cube(
         ),
         "dose_cube",
     )
-    require_known(raw, "vakcina", dictionary.is_known, weight="n_rows")
-    return raw.withColumns(
-        {
-            "vaccine": dictionary.label(F.col("vakcina")),
-            "single": dictionary.single_raw(F.col("vakcina")),
-        }
-    )
+    labelled = dictionary.attach(raw)
+    require_known(labelled, "vakcina", known_flag, weight="n_rows")
+    return labelled.drop(KNOWN)
 
 
 def shared_aggregate(cube: DataFrame) -> DataFrame:
@@ -144,7 +147,7 @@ def by_region(cube: DataFrame, sort: bool = True) -> DataFrame:
     return out.orderBy("region") if sort else out
 
 
-def per_label_doses(cube: DataFrame, dictionary: VaccineDictionary) -> DataFrame:
+def per_label_doses(cube: DataFrame, dictionary: Dictionary) -> DataFrame:
     """Per date and label (rows with a dose number): dose 1-4 sums and the single flag."""
     n = F.col("poradi_davky")
     return (
@@ -156,11 +159,10 @@ def per_label_doses(cube: DataFrame, dictionary: VaccineDictionary) -> DataFrame
                 for k in (1, 2, 3, 4)
             ]
         )
-        .withColumn("single", dictionary.single_label(F.col("vaccine")))
-    )
+    ).transform(lambda per_label: dictionary.with_label_single(per_label, "vaccine", "single"))
 
 
-def daily_measures(cube: DataFrame, dictionary: VaccineDictionary, total: str = "recorded"):
+def daily_measures(cube: DataFrame, dictionary: Dictionary, total: str = "recorded"):
     """Per date: labels used, first, second and booster doses and their total (not cumulative).
 
     Second doses of single-dose labels are replaced by their first doses. ``total`` is
@@ -201,7 +203,7 @@ MEASURE_COLUMNS_WITH_LABELS = ("vaccine",) + MEASURES
 
 def national_series(
     cube: DataFrame,
-    dictionary: VaccineDictionary,
+    dictionary: Dictionary,
     total: str = "recorded",
     check: bool = True,
     sort: bool = True,
@@ -285,7 +287,7 @@ def labels_by_region(cube: DataFrame) -> DataFrame:
     )
 
 
-def single_dose_completion(cube: DataFrame, dictionary: VaccineDictionary) -> DataFrame:
+def single_dose_completion(cube: DataFrame, dictionary: Dictionary) -> DataFrame:
     """Per date and label: dose 1 and 2 sums, completed and administered vaccinations."""
     labels = per_label_doses(cube, dictionary)
     single = F.col("single")
@@ -371,20 +373,21 @@ def first_date_report(cube: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------- row-level
 
 
-def clean_doses(doses: DataFrame, dictionary: VaccineDictionary) -> DataFrame:
+def clean_doses(doses: DataFrame, dictionary: Dictionary) -> DataFrame:
     """Rows with a vaccine, checked, with every string cell that is a raw name recoded."""
-    require_known(doses.select("vakcina"), "vakcina", dictionary.is_known)
+    require_known(dictionary.attach(doses.select("vakcina")), "vakcina", known_flag)
     return recode_all_strings(doses.where(F.col("vakcina").isNotNull()), dictionary)
 
 
-def recode_vaccine_column(doses: DataFrame, dictionary: VaccineDictionary) -> DataFrame:
+def recode_vaccine_column(doses: DataFrame, dictionary: Dictionary) -> DataFrame:
     """Every row, with only ``vakcina`` replaced by its label where it is a raw name."""
-    return doses.withColumn("vakcina", dictionary.recode(F.col("vakcina")))
+    return dictionary.recode_columns(doses, ["vakcina"])
 
 
-def unknown_names(doses: DataFrame, dictionary: VaccineDictionary) -> DataFrame:
+def unknown_names(doses: DataFrame, dictionary: Dictionary) -> DataFrame:
     """Distinct non-null vaccine names the dictionary lacks, with their row counts."""
-    return unknown_values(doses, "vakcina", dictionary.is_known).orderBy("vakcina")
+    named = dictionary.attach(doses.select("vakcina"))
+    return unknown_values(named, "vakcina", known_flag).orderBy("vakcina")
 
 
 def rows_without_vaccine(doses: DataFrame) -> DataFrame:
@@ -566,9 +569,9 @@ def validation_report(spark: SparkSession, folder: str) -> DataFrame:
         for (name, df), spec in zip(tables.items(), (DOSES, REGISTRATIONS, RESERVATIONS))
     ]
     dictionary = load_dictionary(spark, folder)
-    doses = tables["doses"]
+    doses = dictionary.attach(tables["doses"].select("vakcina", "poradi_davky", "datum"))
     name = F.col("vakcina")
-    known = dictionary.is_known(name)
+    known = F.col(KNOWN)
     found = doses.agg(
         F.sum(F.when(name.isNotNull() & ~known, 1).otherwise(0)).alias("unknown"),
         F.min(F.when(known & F.col("poradi_davky").isNotNull(), F.col("datum"))).alias("first"),

@@ -186,7 +186,7 @@ def feed_rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_unknown_vaccine_names(spark: SparkSession, folder: str) -> DataFrame:
     dictionary = load_dictionary(spark, folder)
-    return fl.unknown_names_in_files(load_lines(spark, folder), dictionary.is_known)
+    return fl.unknown_names_in_files(load_lines(spark, folder), dictionary)
 
 
 def feed_files_ingest(spark: SparkSession, folder: str) -> DataFrame:

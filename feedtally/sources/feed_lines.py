@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..feeds import FEEDS, FeedSpec
+from ..operators.dictionary import KNOWN
 
 # One field: either a quoted field (doubled inner quotes) ending at a comma or the line's
 # end, or any run of non-comma characters.
@@ -167,7 +168,7 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     return out
 
 
-def unknown_names_in_files(lines: DataFrame, is_known) -> DataFrame:
+def unknown_names_in_files(lines: DataFrame, dictionary) -> DataFrame:
     """Unknown vaccine names in 10-field data lines of matching dose files, before loading.
 
     Per name: the lines holding it and the number of files holding it.
@@ -180,7 +181,8 @@ def unknown_names_in_files(lines: DataFrame, is_known) -> DataFrame:
         "file_id", name.alias("vakcina")
     )
     return (
-        named.where(F.col("vakcina").isNotNull() & ~is_known(F.col("vakcina")))
+        dictionary.attach(named)
+        .where(F.col("vakcina").isNotNull() & ~F.col(KNOWN))
         .groupBy("vakcina")
         .agg(F.count(F.lit(1)).alias("n_lines"), F.countDistinct("file_id").alias("n_files"))
         .orderBy("vakcina")

@@ -23,7 +23,7 @@ from ..config import job_dir
 from ..feeds import DOSES, FEEDS, REGISTRATIONS, RESERVATIONS
 from ..functions.columns import fill_missing
 from ..operators.checks import require_known
-from ..operators.dictionary import VaccineDictionary, recode_all_strings
+from ..operators.dictionary import KNOWN, Dictionary, known_flag, recode_all_strings
 from ..plans import doses as dose_reports
 from ..plans.doses import load_dictionary
 from ..plans.feed_files import read_or_none, ingest_files, read_log
@@ -83,22 +83,21 @@ def dose_cube_stream(doses: DataFrame) -> DataFrame:
     )
 
 
-def labelled(cube: DataFrame, dictionary: VaccineDictionary, check: bool = True) -> DataFrame:
-    """Checks the cube's raw names (failing the stream on an unknown one) and adds labels."""
+def labelled(cube: DataFrame, dictionary: Dictionary, check: bool = True) -> DataFrame:
+    """Checks the cube's raw names (failing the stream on an unknown one) and adds labels.
+
+    The result keeps the ``_known`` flag for reports about unknown names.
+    """
+    attached = dictionary.attach(cube)
     if check:
-        require_known(cube, "vakcina", dictionary.is_known, weight="n_rows")
-    return cube.withColumns(
-        {
-            "vaccine": dictionary.label(F.col("vakcina")),
-            "single": dictionary.single_raw(F.col("vakcina")),
-        }
-    )
+        require_known(attached, "vakcina", known_flag, weight="n_rows")
+    return attached
 
 
 def dose_report_stream(
     spark: SparkSession,
     source: DataFrame,
-    dictionary: VaccineDictionary,
+    dictionary: Dictionary,
     state: str,
     report: Callable[[DataFrame], DataFrame],
     check: bool = True,
@@ -117,7 +116,7 @@ def dose_report_stream(
     return out
 
 
-def clean_dose_stream(source: DataFrame, dictionary: VaccineDictionary, state: str) -> str:
+def clean_dose_stream(source: DataFrame, dictionary: Dictionary, state: str) -> str:
     """Appends cleaned rows to a table; a batch with an unknown name writes nothing and fails.
 
     Each micro-batch goes to its own folder, replaced if the batch is replayed after a
@@ -128,7 +127,7 @@ def clean_dose_stream(source: DataFrame, dictionary: VaccineDictionary, state: s
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            require_known(batch.select("vakcina"), "vakcina", dictionary.is_known)
+            require_known(dictionary.attach(batch.select("vakcina")), "vakcina", known_flag)
             cleaned = recode_all_strings(batch.where(F.col("vakcina").isNotNull()), dictionary)
             cleaned.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
         finally:
@@ -256,7 +255,7 @@ def unknown_vaccine_names_stream(spark: SparkSession, folder: str) -> DataFrame:
 
     def unknown(cube: DataFrame) -> DataFrame:
         return (
-            cube.where(~dictionary.is_known(F.col("vakcina")))
+            cube.where(~F.col(KNOWN))
             .groupBy("vakcina")
             .agg(F.sum("n_rows").alias("n_rows"))
         )
