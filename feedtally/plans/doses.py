@@ -595,6 +595,25 @@ def doses_by_vaccine_code(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def weekly_by_region(cube: DataFrame) -> DataFrame:
+    """Doses and rows per ISO week (its Monday) and exact region text.
+
+    Rows without a date or a region are left out. The weekly view smooths the daily
+    date-by-region matrix; it reads the shared cube, so it adds no scan of the feed.
+    """
+    week = F.date_trunc("week", F.col("datum")).cast("date")
+    return (
+        cube.where(F.col("datum").isNotNull() & F.col("kraj_nazev").isNotNull())
+        .groupBy(week.alias("week"), F.col("kraj_nazev").alias("region"))
+        .agg(F.sum("dose_sum").alias("pocet_davek"), F.sum("n_rows").alias("n_rows"))
+        .orderBy("week", "region")
+    )
+
+
+def doses_weekly_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    return weekly_by_region(checked_cube(spark, folder)[0])
+
+
 def doses_by_region_code(spark: SparkSession, folder: str) -> DataFrame:
     """Doses per region code, with the distinct region texts stored under it."""
     cube = checked_cube(spark, folder, ("kraj_nuts_kod", "kraj_nazev"))[0]

@@ -331,3 +331,10 @@ SELECT kraj_nuts_kod, SUM(p)::BIGINT AS pocet_davek, COUNT(kraj_nazev) AS n_name
        COALESCE(string_agg(kraj_nazev, ' | ' ORDER BY kraj_nazev), '') AS names
 FROM per_text GROUP BY 1 ORDER BY 1
 """
+
+DOSES_PER_WEEK_AND_REGION = CLEAN_DOSES + """
+SELECT date_trunc('week', datum)::DATE AS week, kraj_nazev AS region,
+       SUM(COALESCE(pocet_davek, 0))::BIGINT AS pocet_davek, COUNT(*) AS n_rows
+FROM clean WHERE datum IS NOT NULL AND kraj_nazev IS NOT NULL
+GROUP BY 1, 2 ORDER BY 1, 2
+"""

@@ -69,6 +69,7 @@ CASES = [
     (registrations.registrations_by_priority_group, rsql.REGISTRATIONS_PER_PRIORITY_GROUP),
     (doses.doses_by_vaccine_code, dsql.DOSES_PER_VACCINE_CODE),
     (doses.doses_by_region_code, dsql.DOSES_PER_REGION_CODE),
+    (doses.doses_weekly_by_region, dsql.DOSES_PER_WEEK_AND_REGION),
     (registrations.registrations_by_week_and_region, rsql.REGISTRATIONS_PER_WEEK_AND_REGION),
     (reservations.reservations_capacity_series, rsql.CAPACITY_SERIES_WITH_WEEKLY_MEANS),
     (streams.doses_by_region_stream, dsql.DOSES_PER_REGION),
@@ -95,6 +96,7 @@ ORDERED = {
     registrations.registrations_by_priority_group,
     doses.doses_by_vaccine_code,
     doses.doses_by_region_code,
+    doses.doses_weekly_by_region,
     registrations.registrations_by_week_and_region,
     reservations.reservations_capacity_series,
     refresh.csv_report_write,
