@@ -162,10 +162,45 @@ def keep_rejects(load: FeedLoad, path: str) -> None:
     load.rejected_lines.write.mode("overwrite").parquet(f"{path}/rejected_lines")
 
 
+def store_load(lines: DataFrame, feed: str, path: str) -> DataFrame:
+    """Loads a feed from raw lines in one pass; returns its accepted rows in line order.
+
+    One job scans and parses the feed's data lines once and writes every parsed line under
+    ``{path}/lines``, partitioned by ``status`` (accepted or rejected; the raw text is kept
+    for rejected lines only). The accepted rows and the rejected lines are then read from
+    there, so the raw lines are never scanned or parsed twice. Rejected files and rejected
+    lines are stored as by ``keep_rejects``.
+    """
+    spark = lines.sparkSession
+    spec = FEEDS[feed]
+    parsed = fl.parse_data_lines(fl.feed_data_lines(lines, feed), spec)
+    rejected = F.col("reason").isNotNull()
+    table = parsed.select(
+        "file_id",
+        F.col("line_no").cast("int").alias("line_no"),
+        *spec.columns,
+        "reason",
+        F.when(rejected, F.col("text")).alias("text"),
+        F.when(rejected, F.lit("rejected")).otherwise(F.lit("accepted")).alias("status"),
+    )
+    table.write.mode("overwrite").partitionBy("status").parquet(f"{path}/lines")
+    stored = spark.read.schema(table.schema).parquet(f"{path}/lines")
+    headers = fl.header_check(lines.where(F.col("feed") == feed))
+    headers.where(~F.col("ok")).select("file_id", "feed", "expected", "found").write.mode(
+        "overwrite"
+    ).parquet(f"{path}/rejected_files")
+    stored.where(F.col("status") == "rejected").select(
+        "file_id", "line_no", "reason", "text"
+    ).write.mode("overwrite").parquet(f"{path}/rejected_lines")
+    return (
+        stored.where(F.col("status") == "accepted")
+        .select("file_id", "line_no", *spec.columns)
+        .orderBy("file_id", "line_no")
+    )
+
+
 def _csv_load(spark: SparkSession, folder: str, feed: str) -> DataFrame:
-    load = load_from_lines(load_lines(spark, folder), feed)
-    keep_rejects(load, job_dir(spark, f"{feed}_csv_load", folder))
-    return load.accepted
+    return store_load(load_lines(spark, folder), feed, job_dir(spark, f"{feed}_csv_load", folder))
 
 
 def dose_feed_csv_load(spark: SparkSession, folder: str) -> DataFrame:

@@ -92,35 +92,48 @@ def parse_data_lines(lines: DataFrame, spec: FeedSpec) -> DataFrame:
 
     Returns ``file_id, line_no, text``, the typed feed columns, and ``reason``: null for an
     accepted line, else ``field_count``, ``date`` or ``integer`` (first failing test wins).
+
+    The work is staged in projections (split, decode, type, judge) so that each field is
+    decoded and typed once per line; the optimizer keeps such projections apart rather
+    than repeating their regular expressions in every expression that reads them.
     """
-    fields = split_fields(F.col("text"))
-    staged = lines.select("file_id", "line_no", "text", fields.alias("_f"))
+    keep = ("file_id", "line_no", "text")
     n = len(spec.columns)
-    values = {c: decode_field(F.col("_f")[i]) for i, c in enumerate(spec.columns)}
+    raw = "_v{}"
+    staged = lines.select(*keep, split_fields(F.col("text")).alias("_f"))
+    decoded = staged.select(
+        *keep,
+        (F.size("_f") == n).alias("_count_ok"),
+        *[decode_field(F.get("_f", i)).alias(raw.format(i)) for i in range(n)],
+    )
     typed: dict[str, Column] = {}
     bad_date: list[Column] = []
     bad_int: list[Column] = []
-    for f in spec.schema.fields:
-        v = values[f.name]
+    for i, f in enumerate(spec.schema.fields):
+        v = F.col(raw.format(i))
         if isinstance(f.dataType, T.DateType):
             typed[f.name] = parse_date(v)
-            bad_date.append(v.isNotNull() & typed[f.name].isNull())
+            bad_date.append(v.isNotNull() & F.col(f.name).isNull())
         elif isinstance(f.dataType, (T.IntegerType, T.LongType)):
             typed[f.name] = parse_integer(v, f.dataType)
-            bad_int.append(v.isNotNull() & typed[f.name].isNull())
+            bad_int.append(v.isNotNull() & F.col(f.name).isNull())
         else:
             typed[f.name] = v
-    count_ok = F.size("_f") == n
+    converted = decoded.select(
+        *keep,
+        "_count_ok",
+        *[raw.format(i) for i in range(n)],
+        *[typed[c].alias(c) for c in spec.columns],
+    )
+    count_ok = F.col("_count_ok")
     reason = (
         F.when(~count_ok, F.lit("field_count"))
         .when(_any(bad_date), F.lit("date"))
         .when(_any(bad_int), F.lit("integer"))
     )
-    return staged.select(
-        "file_id",
-        "line_no",
-        "text",
-        *[F.when(count_ok, typed[c]).alias(c) for c in spec.columns],
+    return converted.select(
+        *keep,
+        *[F.when(count_ok, F.col(c)).alias(c) for c in spec.columns],
         reason.alias("reason"),
     )
 

@@ -135,3 +135,18 @@ def test_loaders_keep_rejected_files_and_lines(spark, lines, tmp_path):
     kept = {(r.file_id, r.line_no): r.reason
             for r in spark.read.parquet(str(tmp_path / "rejected_lines")).collect()}
     assert kept[(901, 4)] == "date" and kept[(901, 6)] == "field_count"
+
+
+def test_one_pass_load_stores_the_same_rows_and_rejects(spark, lines, tmp_path):
+    for feed in FEEDS:
+        expected = feed_files.load_from_lines(lines, feed)
+        out = tmp_path / feed
+        accepted = feed_files.store_load(lines, feed, str(out))
+        assert accepted.columns == expected.accepted.columns
+        assert [tuple(r) for r in accepted.collect()] == [
+            tuple(r) for r in expected.accepted.collect()
+        ]
+        kept = sorted(tuple(r) for r in spark.read.parquet(str(out / "rejected_lines")).collect())
+        assert kept == sorted(tuple(r) for r in expected.rejected_lines.collect())
+        files = sorted(tuple(r) for r in spark.read.parquet(str(out / "rejected_files")).collect())
+        assert files == sorted(tuple(r) for r in expected.rejected_files.collect())
