@@ -43,7 +43,6 @@ from ..operators.checks import (
     require_columns,
     require_first_date,
     require_known,
-    unknown_values,
 )
 from ..operators.dictionary import (
     KNOWN,
@@ -373,9 +372,18 @@ def first_date_report(cube: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------- row-level
 
 
+def name_counts(doses: DataFrame) -> DataFrame:
+    """Rows per vaccine name (``vakcina, n_rows``), combined inside each task first.
+
+    Name checks look names up in this reduced table, so a dictionary lookup (a join for a
+    large dictionary) sees each name once instead of every feed row.
+    """
+    return doses.groupBy("vakcina").agg(F.count(F.lit(1)).alias("n_rows"))
+
+
 def clean_doses(doses: DataFrame, dictionary: Dictionary) -> DataFrame:
     """Rows with a vaccine, checked, with every string cell that is a raw name recoded."""
-    require_known(dictionary.attach(doses.select("vakcina")), "vakcina", known_flag)
+    require_known(dictionary.attach(name_counts(doses)), "vakcina", known_flag, weight="n_rows")
     return recode_all_strings(doses.where(F.col("vakcina").isNotNull()), dictionary)
 
 
@@ -386,8 +394,12 @@ def recode_vaccine_column(doses: DataFrame, dictionary: Dictionary) -> DataFrame
 
 def unknown_names(doses: DataFrame, dictionary: Dictionary) -> DataFrame:
     """Distinct non-null vaccine names the dictionary lacks, with their row counts."""
-    named = dictionary.attach(doses.select("vakcina"))
-    return unknown_values(named, "vakcina", known_flag).orderBy("vakcina")
+    named = dictionary.attach(name_counts(doses))
+    return (
+        named.where(F.col("vakcina").isNotNull() & ~F.col(KNOWN))
+        .select("vakcina", "n_rows")
+        .orderBy("vakcina")
+    )
 
 
 def rows_without_vaccine(doses: DataFrame) -> DataFrame:
@@ -569,12 +581,16 @@ def validation_report(spark: SparkSession, folder: str) -> DataFrame:
         for (name, df), spec in zip(tables.items(), (DOSES, REGISTRATIONS, RESERVATIONS))
     ]
     dictionary = load_dictionary(spark, folder)
-    doses = dictionary.attach(tables["doses"].select("vakcina", "poradi_davky", "datum"))
+    per_name = tables["doses"].groupBy("vakcina").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.min(F.when(F.col("poradi_davky").isNotNull(), F.col("datum"))).alias("first"),
+    )
+    named = dictionary.attach(per_name)
     name = F.col("vakcina")
     known = F.col(KNOWN)
-    found = doses.agg(
-        F.sum(F.when(name.isNotNull() & ~known, 1).otherwise(0)).alias("unknown"),
-        F.min(F.when(known & F.col("poradi_davky").isNotNull(), F.col("datum"))).alias("first"),
+    found = named.agg(
+        F.sum(F.when(name.isNotNull() & ~known, F.col("n_rows")).otherwise(0)).alias("unknown"),
+        F.min(F.when(known, F.col("first"))).alias("first"),
     ).collect()[0]
     rows.append(("doses", "vaccine_names", (found["unknown"] or 0) == 0))
     rows.append(("doses", "first_date", found["first"] == FIRST_DOSE_DATE))

@@ -193,10 +193,15 @@ def unknown_names_in_files(lines: DataFrame, dictionary) -> DataFrame:
     named = data.where(F.size("_f") == len(FEEDS["doses"].columns)).select(
         "file_id", name.alias("vakcina")
     )
+    # Lines are first reduced to one row per (name, file), so the dictionary lookup (a join
+    # for large dictionaries) only sees distinct pairs, never every line.
+    per_file = named.where(F.col("vakcina").isNotNull()).groupBy("vakcina", "file_id").agg(
+        F.count(F.lit(1)).alias("_n")
+    )
     return (
-        dictionary.attach(named)
-        .where(F.col("vakcina").isNotNull() & ~F.col(KNOWN))
+        dictionary.attach(per_file)
+        .where(~F.col(KNOWN))
         .groupBy("vakcina")
-        .agg(F.count(F.lit(1)).alias("n_lines"), F.countDistinct("file_id").alias("n_files"))
+        .agg(F.sum("_n").alias("n_lines"), F.count("file_id").alias("n_files"))
         .orderBy("vakcina")
     )

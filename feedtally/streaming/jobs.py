@@ -127,7 +127,8 @@ def clean_dose_stream(source: DataFrame, dictionary: Dictionary, state: str) ->
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            require_known(dictionary.attach(batch.select("vakcina")), "vakcina", known_flag)
+            names = dictionary.attach(dose_reports.name_counts(batch))
+            require_known(names, "vakcina", known_flag, weight="n_rows")
             cleaned = recode_all_strings(batch.where(F.col("vakcina").isNotNull()), dictionary)
             cleaned.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
         finally:
