@@ -165,20 +165,48 @@ def load_feed(lines: DataFrame, feed: str) -> DataFrame:
     )
 
 
+def line_reason(fields: Column, spec: FeedSpec) -> Column:
+    """Why a data line of ``spec``'s feed cannot be loaded, from its raw fields; null if it can.
+
+    The same tests, in the same order, as ``parse_data_lines``: field count, then dates,
+    then integers.
+    """
+    bad_date: list[Column] = []
+    bad_int: list[Column] = []
+    for i, f in enumerate(spec.schema.fields):
+        v = decode_field(F.get(fields, i))
+        if isinstance(f.dataType, T.DateType):
+            bad_date.append(v.isNotNull() & parse_date(v).isNull())
+        elif isinstance(f.dataType, (T.IntegerType, T.LongType)):
+            bad_int.append(v.isNotNull() & parse_integer(v, f.dataType).isNull())
+    return (
+        F.when(F.size(fields) != len(spec.columns), F.lit("field_count"))
+        .when(_any(bad_date), F.lit("date"))
+        .when(_any(bad_int), F.lit("integer"))
+    )
+
+
 def rejected_lines(lines: DataFrame) -> DataFrame:
-    """Data lines of matching files that cannot be loaded, with the reason and raw text."""
-    parts = []
-    for feed, spec in FEEDS.items():
-        parsed = parse_data_lines(feed_data_lines(lines, feed), spec)
-        parts.append(
-            parsed.where(F.col("reason").isNotNull()).select(
-                "file_id", "line_no", F.lit(feed).alias("feed"), "reason", "text"
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Data lines of matching files that cannot be loaded, with the reason and raw text.
+
+    One scan of the lines serves every feed: data lines are kept when their file's header
+    matches its feed, and each line is judged by its own feed's contract.
+    """
+    good = header_check(lines).where(F.col("ok")).select("file_id", "feed")
+    data = lines.where(F.col("line_no") > 1).join(good, ["file_id", "feed"], "left_semi")
+    fields = split_fields(F.col("text")).alias("_f")
+    staged = data.select("file_id", "line_no", "feed", "text", fields)
+    feed = F.col("feed")
+    reason = None
+    for name, spec in FEEDS.items():
+        judged = line_reason(F.col("_f"), spec)
+        if reason is None:
+            reason = F.when(feed == name, judged)
+        else:
+            reason = reason.when(feed == name, judged)
+    return staged.select("file_id", "line_no", "feed", reason.alias("reason"), "text").where(
+        F.col("reason").isNotNull()
+    )
 
 
 def unknown_names_in_files(lines: DataFrame, dictionary) -> DataFrame:
