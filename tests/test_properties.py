@@ -99,3 +99,13 @@ def test_reports_from_the_stored_aggregate_equal_the_direct_reports(spark, sf001
     ]
     for derived, direct in pairs:
         assert rows_of(derived) == rows_of(direct)
+
+
+def test_rejected_lines_of_all_feeds_take_one_scan_of_the_lines(spark, sf001):
+    from feedtally.plans import feed_files
+    from feedtally.sources import feed_lines
+
+    lines = feed_files.load_lines(spark, sf001)
+    plan = feed_lines.rejected_lines(lines)._jdf.queryExecution().executedPlan().toString()
+    # One scan for the data lines and one for the header lines they are checked against.
+    assert plan.count("FileScan parquet") == 2
