@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import near_texts, near_vectors, packing
+from . import near_texts, near_vectors, packing, personal_data, secret_scan, spans, toxicity
 
 
 def near_duplicate_texts(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,3 +24,23 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     pieces = packing.pack(read_table(spark, folder, "documents"))
     return pieces.withColumn("ids_crc32", F.crc32("ids")).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, by a model that never saw the held-out fifth."""
+    docs = read_table(spark, folder, "documents")
+    scored = toxicity.score(docs, toxicity.fit(docs, read_table(spark, folder, "labels")))
+    return scored.select("doc_id", (~toxicity.in_training(F.col("doc_id"))).alias("held_out"),
+                         F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where documents hold passwords, access keys and other secrets."""
+    found = secret_scan.find(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return found.select("doc_id", *(column.alias(name) for name, column in spans.digest(F.col("secrets"), secret_scan.BASE_KINDS).items()))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where documents hold email and IP addresses, card and phone numbers."""
+    found = personal_data.find(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return found.select("doc_id", *(column.alias(name) for name, column in spans.digest(F.col("personal_data"), personal_data.KINDS).items()))
