@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..config import materialize
 from ..sources.tables import read_table
-from . import near_texts, near_vectors, packing, personal_data, secret_scan, spans, toxicity
+from . import mixing, near_texts, near_vectors, packing, personal_data, quality_rules, secret_scan, spans, toxicity
 
 
 def near_duplicate_texts(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,3 +45,23 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Where documents hold email and IP addresses, card and phone numbers."""
     found = personal_data.find(read_table(spark, folder, "documents").select("doc_id", "text"))
     return found.select("doc_id", *(column.alias(name) for name, column in spans.digest(F.col("personal_data"), personal_data.KINDS).items()))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words a mix by source weights takes of each document; sources weigh 1, 2, 3 in turn."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"))
+    docs = materialize(docs, "document-sizes")
+    return mixing.mix(docs, turn_weights(docs)).select(
+        "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size") + F.col("part")).alias("taken"))
+
+
+def turn_weights(docs: DataFrame) -> DataFrame:
+    """Weights 1, 2, 3, repeating, for the sources by code point, null last."""
+    turn = F.row_number().over(Window.orderBy(F.col("source").isNull(), "source"))
+    return docs.select("source").distinct().withColumn("weight", (turn - 1) % 3 + 1)
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents the quality rules keep, with what they measure."""
+    return quality_rules.judge(read_table(spark, folder, "documents").select("doc_id", "text")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
