@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..config import materialize
 from ..sources.tables import read_table
-from . import mixing, near_texts, near_vectors, packing, personal_data, quality_rules, secret_scan, spans, toxicity
+from . import mixing, near_texts, near_vectors, packing, personal_data, quality_grades, quality_rules, secret_scan, spans, toxicity
 
 
 def near_duplicate_texts(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,3 +65,15 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents the quality rules keep, with what they measure."""
     return quality_rules.judge(read_table(spark, folder, "documents").select("doc_id", "text")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def expected_grades(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's expected grade and whether to select it.
+
+    Ratings give three grades: 0 for poor texts, 1 for good but toxic ones and 2 for the others.
+    """
+    labels = read_table(spark, folder, "labels")
+    ratings = labels.select("doc_id", F.expr("case when quality = 0 then 0 when quality = 1 then 2 - coalesce(toxic, 0) end").alias("grade"))
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    graded = quality_grades.grade(docs, quality_grades.fit(docs, ratings))
+    return graded.select("doc_id", "expected_grade", "tail", (F.col("tail") >= 0.5).alias("kept"))
