@@ -43,7 +43,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 85) -> DataF
     signed = materialize(_signed(docs, width), "signatures")
     nodes = signed.where("n_shingles > 0").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"))
-    buckets = materialize(_buckets(nodes), "buckets")
+    buckets = materialize(_led(materialize(_buckets(nodes), "keyed")), "buckets")
     sets = materialize(_sets(docs, buckets, nodes, width), "sets")
     links = materialize(_confirmed(_with_leaders(buckets), sets, percent), "confirmed")
     joined = materialize(connected_components(links), "components")
@@ -108,11 +108,16 @@ def _buckets(nodes: DataFrame) -> DataFrame:
     return keys.join(sizes, "key")
 
 
-def _with_leaders(buckets: DataFrame) -> DataFrame:
-    """Each bucket's nodes paired with the one that has most company in all tables, each pair once."""
+def _led(buckets: DataFrame) -> DataFrame:
+    """``key, node, leader``: each bucket's node that has most company in all tables, after its ``weight``."""
     weights = buckets.groupBy("node").agg(F.sum("company").alias("weight"))
     leaders = buckets.join(weights, "node").groupBy("key").agg(F.max(F.struct("weight", "node")).alias("leader"))
-    return buckets.join(leaders, "key").select(F.col("leader.node").alias("a"), F.col("node").alias("b")).where("a <> b").distinct()
+    return buckets.join(leaders, "key").select("key", "node", "leader")
+
+
+def _with_leaders(buckets: DataFrame) -> DataFrame:
+    """Nodes paired with the leaders of their buckets, each pair once."""
+    return buckets.select(F.col("leader.node").alias("a"), F.col("node").alias("b")).where("a <> b").distinct()
 
 
 def _sets(docs: DataFrame, buckets: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
@@ -152,14 +157,18 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def _across(buckets: DataFrame, joined: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links between nodes that share a bucket but are not yet in one component.
 
-    Nodes are dealt to families (the largest bucket's smallest node stands for one) and these to
-    chunks of about ``CHUNK`` nodes. Two chunks that meet in a bucket are compared as one block.
+    Nodes are dealt to families, by the leader with most company among those of their buckets and
+    that leader's own, and these to chunks of about ``CHUNK`` nodes. Two chunks that meet in a bucket
+    are compared as one block.
     """
     labelled = buckets.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    mixed = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min("node").alias("family"), F.count("*").alias("n"))
-    mixed = mixed.where("low <> high").drop("low", "high")
-    left = materialize(labelled.join(mixed, "key").select("key", "node", "component", "family", "n"), "left")
-    member = left.groupBy("node", "component").agg(F.max(F.struct("n", "family")).alias("of")).select("node", "component", F.col("of.family").alias("family"))
+    mixed = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    left = materialize(labelled.join(mixed.select("key"), "key").select("key", "node", "component", "leader"), "left")
+    member = left.groupBy("node", "component").agg(F.max("leader").alias("of")).select("node", "component", F.col("of.node").alias("family"))
+    for _ in range(2):
+        above = member.select(F.col("node").alias("family"), F.col("family").alias("above"))
+        member = member.join(above, "family", "left").select("node", "component", F.coalesce("above", "family").alias("family"))
+    member = materialize(member, "families")
     sizes = member.groupBy("family").agg(F.ceil(F.count("*") / CHUNK).alias("parts"))
     member = materialize(member.join(sizes, "family").select(
         "node", "component", F.xxhash64("family", F.pmod(F.xxhash64("node"), "parts")).alias("chunk")), "chunks")
