@@ -17,7 +17,7 @@ SAMPLE = 1_000
 RULES = {
     "symbols": "10 * n_symbols > n_words",
     "word_length": "word_chars < 2 * n_words or word_chars > 25 * n_words",
-    "repeated_lines": "10 * n_dup_lines > 3 * size(split(text, '\\n', -1))",
+    "repeated_lines": "n_dup_lines > 2 and 10 * n_dup_lines > 3 * size(split(text, '\\n', -1))",
     "capitals": "2 * char_length(regexp_replace(text, '[^\\\\p{Lu}]', '')) > char_length(text)",
     "cut_off_lines": "10 * regexp_count(text, '(\\\\.\\\\.\\\\.|…)[ \\t]*(\\n|$)') > 3 * size(split(text, '\\n', -1))",
     "list_marks": "10 * regexp_count(text, '(^|\\n)[ \\t]*[-•*] ') > 9 * size(split(text, '\\n', -1))",
