@@ -15,7 +15,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..config import job_dir
+from ..config import job_dir, materialize
 from ..feeds import FEEDS
 from ..sources import feed_lines as fl
 from ..sources.tables import read_table
@@ -71,24 +71,29 @@ LOG_SCHEMA = "file_id bigint, feed string, status string, n_loaded bigint, n_bad
 
 
 def ingest_files(spark: SparkSession, lines: DataFrame, state: str) -> DataFrame:
-    """Appends each not-yet-ingested file's accepted lines to its feed's table, once.
+    """Appends each file's accepted lines to its feed's table, once.
+
+    A file is new if the log lacks it or counts fewer lines than it has now; all its lines are
+    then written again in place of the earlier ones.
 
     Returns the ingest log: one row per file with its status and line counts.
     """
     log_path = f"{state}/ingest_log"
     done = read_or_none(spark, log_path, LOG_SCHEMA)
-    pending = lines if done is None else lines.join(done.select("file_id"), "file_id", "left_anti")
-    if not pending.take(1):
-        return read_log(spark, state)
+    pending = lines
+    if done is not None:
+        logged = done.select("file_id", (F.col("n_loaded") + F.col("n_bad") + 1).alias("_logged"))
+        sizes = lines.groupBy("file_id").agg(F.count(F.lit(1)).alias("_n"))
+        new = sizes.join(logged, "file_id", "left").where("_logged is null or _n > _logged")
+        new = materialize(new.select("file_id"), "new-files")
+        if not new.take(1):
+            return read_log(spark, state)
+        pending = fl.lines_of(lines, new)
     headers = fl.header_check(pending).select("file_id", "feed", "ok")
-    counts, cached = [], []
+    counts = []
     for feed, spec in FEEDS.items():
-        data = (
-            pending.where((F.col("feed") == feed) & (F.col("line_no") > 1))
-            .join(headers.where(F.col("ok")).select("file_id"), "file_id", "left_semi")
-        )
-        parsed = fl.parse_data_lines(data, spec).persist()
-        cached.append(parsed)
+        data = fl.feed_data_lines(pending, feed)
+        parsed = materialize(fl.parse_data_lines(data, spec), f"parsed-{feed}")
         _write_partitions(
             parsed.where(F.col("reason").isNull()).select(
                 "file_id", F.col("line_no").cast("int").alias("line_no"), *spec.columns
@@ -128,8 +133,6 @@ def ingest_files(spark: SparkSession, lines: DataFrame, state: str) -> DataFrame
         )
     )
     _write_partitions(log, log_path)
-    for parsed in cached:
-        parsed.unpersist()
     return read_log(spark, state)
 
 
@@ -163,7 +166,7 @@ def keep_rejects(load: FeedLoad, path: str) -> None:
 
 
 def store_load(lines: DataFrame, feed: str, path: str) -> DataFrame:
-    """Loads a feed from raw lines in one pass; returns its accepted rows in line order.
+    """Loads a feed from raw lines in one pass; returns its accepted rows.
 
     One job scans and parses the feed's data lines once and writes every parsed line under
     ``{path}/lines``, partitioned by ``status`` (accepted or rejected; the raw text is kept
@@ -195,7 +198,6 @@ def store_load(lines: DataFrame, feed: str, path: str) -> DataFrame:
     return (
         stored.where(F.col("status") == "accepted")
         .select("file_id", "line_no", *spec.columns)
-        .orderBy("file_id", "line_no")
     )
 
 

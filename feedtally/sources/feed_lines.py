@@ -2,8 +2,8 @@
 
 The ``feed_lines`` table holds raw export files one text line per row (``file_id, feed,
 line_no, text``); line 1 of a file is its header. Parsing is done with Spark's regular
-expressions on each line, so a file's lines are parsed in parallel wherever they sit and no
-file is ever gathered into one task:
+expressions on each line. Lines are matched with their file's header in ``PARTS`` parts, so
+no file is ever gathered into one task:
 
 * a header matches when, after one leading byte-order mark is removed, it splits on commas
   into exactly the feed's column names, in order and case;
@@ -26,8 +26,11 @@ from ..operators.dictionary import KNOWN
 
 # One field: either a quoted field (doubled inner quotes) ending at a comma or the line's
 # end, or any run of non-comma characters.
-_FIELD = r'"(?:[^"]|"")*"(?=,|$)|[^,]*'
-_QUOTED = r'^"(?:[^"]|"")*"$'
+_FIELD = r'"[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*'
+_QUOTED = r'^"[^"]*+(?:""[^"]*+)*+"\z'
+
+# A file's lines meet its header in this many parts, so that a large file fills many tasks.
+PARTS = 64
 
 
 def header_names(text: Column) -> Column:
@@ -77,13 +80,13 @@ _INT_RANGES = {
 def parse_integer(value: Column, data_type: T.DataType) -> Column:
     """Optionally signed decimal digits within range; null when it does not parse."""
     sql_type = _INT_RANGES[type(data_type)][0]
-    return F.when(value.rlike(r"^[+-]?[0-9]+$"), value.try_cast(sql_type))
+    return F.when(value.rlike(r"^[+-]?[0-9]+\z"), value.try_cast(sql_type))
 
 
 def parse_date(value: Column) -> Column:
     """An ISO ``yyyy-mm-dd`` calendar day; null when it does not parse."""
     return F.when(
-        value.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(value, "yyyy-MM-dd")
+        value.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(value, "yyyy-MM-dd")
     )
 
 
@@ -150,10 +153,17 @@ def good_files(lines: DataFrame) -> DataFrame:
     return header_check(lines).where(F.col("ok")).select("file_id")
 
 
+def lines_of(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """The lines of ``files`` (one row per file with its ``file_id``, and ``feed`` if given)."""
+    parts = files.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    dealt = lines.withColumn("_part", F.pmod("line_no", F.lit(PARTS)))
+    return dealt.join(parts, parts.columns, "left_semi").select(*lines.columns)
+
+
 def feed_data_lines(lines: DataFrame, feed: str) -> DataFrame:
     """Data lines (line 2 on) of the feed's files whose header matches."""
     mine = lines.where(F.col("feed") == feed)
-    return mine.where(F.col("line_no") > 1).join(good_files(mine), "file_id", "left_semi")
+    return lines_of(mine.where(F.col("line_no") > 1), good_files(mine))
 
 
 def load_feed(lines: DataFrame, feed: str) -> DataFrame:
@@ -193,7 +203,7 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     matches its feed, and each line is judged by its own feed's contract.
     """
     good = header_check(lines).where(F.col("ok")).select("file_id", "feed")
-    data = lines.where(F.col("line_no") > 1).join(good, ["file_id", "feed"], "left_semi")
+    data = lines_of(lines.where(F.col("line_no") > 1), good)
     fields = split_fields(F.col("text")).alias("_f")
     staged = data.select("file_id", "line_no", "feed", "text", fields)
     feed = F.col("feed")
@@ -217,7 +227,7 @@ def unknown_names_in_files(lines: DataFrame, dictionary) -> DataFrame:
     data = feed_data_lines(lines, "doses").select(
         "file_id", split_fields(F.col("text")).alias("_f")
     )
-    name = decode_field(F.col("_f")[2])
+    name = decode_field(F.get("_f", 2))
     named = data.where(F.size("_f") == len(FEEDS["doses"].columns)).select(
         "file_id", name.alias("vakcina")
     )

@@ -35,13 +35,20 @@ LINES_SCHEMA = "file_id bigint, feed string, line_no int, text string"
 def read_feed_stream(spark: SparkSession, path: str, spec, file_name: str | None = None):
     """The feed's parquet files in folder ``path`` as a stream of appended rows.
 
-    ``file_name`` limits the stream to files of that name, for a folder that holds several
-    tables side by side; a feed landing in a folder of its own needs no name.
+    ``file_name`` names the table in a folder that holds several side by side, be it one file
+    or a folder of part files; a feed landing in a folder of its own needs no name.
     """
-    reader = spark.readStream.schema(spec.schema)
-    if file_name:
-        reader = reader.option("pathGlobFilter", file_name)
-    return reader.parquet(path)
+    return table_stream(spark, f"{path}/{file_name}" if file_name else path, spec.schema)
+
+
+def table_stream(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A stream of the parquet table at ``path``, be it one file or a folder.
+
+    A file stream takes a single file only through a pattern, hence the brackets.
+    """
+    if path.endswith(".parquet"):
+        path = f"{path[:-1]}[{path[-1]}]"
+    return spark.readStream.schema(schema).parquet(path)
 
 
 def run_available(stream: DataFrame, mode: str, state: str, on_batch: BatchFn) -> None:
@@ -169,18 +176,14 @@ def _sum_by(counts: DataFrame, key: str, name: str, out: str) -> DataFrame:
 def ingest_line_stream(spark: SparkSession, source: DataFrame, state: str) -> DataFrame:
     """Loads raw feed files arriving as lines, each file once, with rejects quarantined.
 
-    Lines are staged per micro-batch. A staged file is ingested once a later batch brings no
-    more lines for it, and whatever is still pending is ingested when the run ends, so after
-    a run the state equals one batch ingest of all lines.
+    Lines are staged per micro-batch and ingested when the run ends. A file of which a later
+    run brings more lines is ingested again whole, so after any run the state equals one batch
+    ingest of all lines so far.
     """
     staged = f"{state}/staged"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{staged}/batch={batch_id}")
-        lines = spark.read.parquet(staged).select("file_id", "feed", "line_no", "text")
-        fresh = spark.read.parquet(f"{staged}/batch={batch_id}").select("file_id").distinct()
-        settled = lines.join(fresh, "file_id", "left_anti")
-        ingest_files(spark, settled, state)
 
     run_available(source, "append", state, on_batch)
     lines = read_or_none(spark, staged)
@@ -334,11 +337,7 @@ def reservations_by_date_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feed_lines_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    lines = (
-        spark.readStream.schema(LINES_SCHEMA)
-        .option("pathGlobFilter", "feed_lines.parquet")
-        .parquet(folder)
-    )
+    lines = table_stream(spark, f"{folder}/feed_lines.parquet", LINES_SCHEMA)
     return ingest_line_stream(
         spark, lines, job_dir(spark, "feed_lines_stream_ingest", folder)
     ).orderBy("file_id")

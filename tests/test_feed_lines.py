@@ -8,6 +8,8 @@ import re
 
 import pytest
 
+from pyspark.sql import types as T
+
 from feedtally.feeds import FEEDS
 from feedtally.plans import feed_files
 from feedtally.sources import feed_lines as fl
@@ -143,10 +145,25 @@ def test_one_pass_load_stores_the_same_rows_and_rejects(spark, lines, tmp_path):
         out = tmp_path / feed
         accepted = feed_files.store_load(lines, feed, str(out))
         assert accepted.columns == expected.accepted.columns
-        assert [tuple(r) for r in accepted.collect()] == [
-            tuple(r) for r in expected.accepted.collect()
-        ]
+        assert sorted((tuple(r) for r in accepted.collect()), key=repr) == sorted(
+            (tuple(r) for r in expected.accepted.collect()), key=repr
+        )
         kept = sorted(tuple(r) for r in spark.read.parquet(str(out / "rejected_lines")).collect())
         assert kept == sorted(tuple(r) for r in expected.rejected_lines.collect())
         files = sorted(tuple(r) for r in spark.read.parquet(str(out / "rejected_files")).collect())
         assert files == sorted(tuple(r) for r in expected.rejected_files.collect())
+
+
+def test_long_fields_and_line_ends_inside_values(spark):
+    from pyspark.sql import functions as F
+
+    from feedtally.sources import feed_lines as fl
+
+    long, quotes = "x," * 100_000, '""' * 50_000
+    lines = spark.createDataFrame([(f'"{long}",b',), (f'"{quotes}",b',)], "text string")
+    fields = lines.select(F.transform(fl.split_fields(F.col("text")), fl.decode_field)).collect()
+    assert [r[0] for r in fields] == [[long, "b"], ['"' * 50_000, "b"]]
+    values = spark.createDataFrame([("5",), ("5\r",), ("5\n",), (" 5",)], "v string")
+    assert [r[0] for r in values.select(fl.parse_integer(F.col("v"), T.LongType())).collect()] == [5, None, None, None]
+    days = spark.createDataFrame([("2021-01-02",), ("2021-01-02\n",), ("2021-01-02\r",)], "v string")
+    assert [r[0] is not None for r in days.select(fl.parse_date(F.col("v"))).collect()] == [True, False, False]

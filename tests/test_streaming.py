@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from feedtally.feeds import DOSES
-from feedtally.operators.dictionary import VaccineDictionary
+from feedtally.operators.dictionary import Dictionary
 from feedtally.plans import doses
 from feedtally.streaming import jobs
 
@@ -18,7 +18,7 @@ D = dt.date
 
 
 def dictionary(spark):
-    return VaccineDictionary.from_table(
+    return Dictionary(
         spark.createDataFrame(DICTIONARY, "raw_name string, label string, single_dose boolean")
     )
 
@@ -89,3 +89,27 @@ def test_line_stream_with_files_split_across_batches_equals_one_ingest(spark, sf
         a = sorted(tuple(r) for r in feed_files.read_feed_table(spark, str(tmp_path / "s"), feed).collect())
         b = sorted(tuple(r) for r in feed_files.read_feed_table(spark, once, feed).collect())
         assert a == b
+
+
+def test_streams_read_tables_stored_as_folders_of_part_files(spark, tmp_path):
+    folder = write_tables(spark, str(tmp_path / "one"))
+    parts = str(tmp_path / "parts")
+    for name in ("doses", "vaccine_names"):
+        table = spark.read.parquet(f"{folder}/{name}.parquet")
+        table.repartition(3).write.parquet(f"{parts}/{name}.parquet")
+    expected = [tuple(r) for r in doses.doses_by_region(spark, folder).collect()]
+    assert [tuple(r) for r in jobs.doses_by_region_stream(spark, parts).collect()] == expected
+
+
+def test_lines_that_arrive_in_a_later_run_complete_their_file(spark, tmp_path):
+    from feedtally.plans import feed_files
+
+    header = ",".join(DOSES.columns)
+    lines = [(7, "doses", 1, header), *((7, "doses", k, f"{k},2021-01-02,Vaxa,,1,,,,,5") for k in (2, 3, 4))]
+    source, state = str(tmp_path / "lines"), str(tmp_path / "state")
+    for name, part in (("p1", lines[:2]), ("p2", lines[2:])):
+        spark.createDataFrame(part, jobs.LINES_SCHEMA).write.parquet(f"{source}/{name}")
+        stream = spark.readStream.schema(jobs.LINES_SCHEMA).parquet(f"{source}/*")
+        log = jobs.ingest_line_stream(spark, stream, state).collect()
+    assert [(r.file_id, r.n_loaded, r.n_rejected) for r in log] == [(7, 3, 0)]
+    assert feed_files.read_feed_table(spark, state, "doses").count() == 3
