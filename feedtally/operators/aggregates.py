@@ -7,18 +7,14 @@ see the small result.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.columns import csv_field, csv_text
 
-DEFAULT_MAX_CATEGORIES = 10_000
-
-
-class TooManyCategories(ValueError):
-    """A matrix would get more columns than allowed."""
-
-
 def distinct_label_list(c: Column | str, sep: str = ", ") -> Column:
     """Distinct labels of a group in code-point order, joined by ``sep`` (an aggregate)."""
     c = F.col(c) if isinstance(c, str) else c
@@ -58,89 +54,74 @@ def running_total(
             for out in measures
         ],
     )
-    joined = within.join(F.broadcast(offsets), bucket, "left")
+    joined = within.join(offsets, bucket, "left")
     return joined.withColumns(
         {out: F.col(f"_in_{out}") + F.col(f"_off_{out}") for out in measures}
     ).drop(bucket, *[f"_in_{o}" for o in measures], *[f"_off_{o}" for o in measures])
 
 
-def category_values(
-    df: DataFrame, column: str, max_values: int = DEFAULT_MAX_CATEGORIES
-) -> list:
-    """Sorted distinct non-null values of a matrix's column key, at most ``max_values``."""
-    rows = (
-        df.where(F.col(column).isNotNull())
-        .select(column)
-        .distinct()
-        .orderBy(column)
-        .limit(max_values + 1)
-        .collect()
-    )
-    if len(rows) > max_values:
-        raise TooManyCategories(f"{column} has more than {max_values} distinct values")
+def category_values(df: DataFrame, column: str) -> list:
+    """Sorted distinct non-null values of a matrix's column key: the names in its header line."""
+    rows = df.where(F.col(column).isNotNull()).select(column).distinct().orderBy(column).collect()
     return [r[0] for r in rows]
 
 
-def cell_maps(reduced: DataFrame, row_keys: list[str], col_key: str, value: str) -> DataFrame:
-    """One row per row key, with ``cells``: a map from column value to the cell's value.
-
-    ``reduced`` holds one row per (row key, column value) present. Each map has at most one
-    entry per distinct column value, so its size is bounded by the matrix width.
-    """
-    return reduced.groupBy(*row_keys).agg(
-        F.map_from_entries(F.collect_list(F.struct(F.col(col_key), F.col(value)))).alias("cells")
-    )
-
-
 def cells_long(
-    maps: DataFrame,
-    row_keys: list[str],
-    col_key: str,
-    value: str,
-    values: list,
-    fill=None,
+    reduced: DataFrame, row_keys: list[str], col_key: str, value: str, fill=None
 ) -> DataFrame:
     """Every row key paired with every column value: the matrix's cells in long form.
 
-    Absent cells get ``fill`` (None keeps them null).
+    ``reduced`` holds one row per (row key, column value) present. Absent cells get ``fill``
+    (None keeps them null).
     """
-    cell = F.col("cells")[F.col(col_key)]
-    if fill is not None:
-        cell = F.coalesce(cell, F.lit(fill))
-    return maps.select(
-        *row_keys, F.explode(F.array(*[F.lit(v) for v in values])).alias(col_key), "cells"
-    ).select(*row_keys, col_key, cell.alias(value))
+    names = F.lit(json.dumps(category_values(reduced, col_key)))
+    every = F.explode(F.from_json(names, T.ArrayType(reduced.schema[col_key].dataType)))
+    grid = reduced.select(*row_keys).distinct().select(*row_keys, every.alias(col_key))
+    keys = [*row_keys, col_key]
+    held = reduced.select(*[F.col(k).alias(f"_{k}") for k in keys], F.col(value).alias("_held"))
+    same = F.lit(True)
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"_{k}"))
+    cell = F.col("_held") if fill is None else F.coalesce("_held", F.lit(fill))
+    return grid.join(held, same, "left").select(*keys, cell.alias(value))
 
 
 def matrix_body(
-    maps: DataFrame, row_key: str, row_key_type, value_type, values: list, header_key: str, fill=None
+    reduced: DataFrame, row_keys: list[str], col_key: str, value: str, values: list, fill=None
 ) -> tuple[DataFrame, str]:
-    """The wide matrix as CSV: ``(row key, text)`` per row key, and the header line."""
-    header = ",".join([csv_text(header_key)] + [csv_text(str(v)) for v in values])
-    fields = [csv_field(F.col(row_key), row_key_type)]
-    for v in values:
-        cell = F.col("cells")[F.lit(v)]
-        if fill is not None:
-            cell = F.coalesce(cell, F.lit(fill))
-        fields.append(csv_field(cell, value_type))
-    return maps.select(row_key, F.concat_ws(",", *fields).alias("text")), header
-
-
-def matrix_lines(
-    maps: DataFrame,
-    row_key: str,
-    row_key_type,
-    value_type,
-    values: list,
-    header_key: str,
-    fill=None,
-) -> DataFrame:
-    """The wide matrix as CSV lines ``(line_no, text)``: header, then one line per row key.
+    """The wide matrix as CSV: ``(*row keys, text)`` per row key, and the header line.
 
-    Rows are in ascending row-key order and columns in the order of ``values``.
+    Each present cell knows its column's place. A line is the row's cells in that order with
+    the absent ones between them filled in, so it takes time in proportion to its length.
     """
-    body, header = matrix_body(maps, row_key, row_key_type, value_type, values, header_key, fill)
-    return numbered_lines(body, [F.col(row_key).asc()], header)
+    header = ",".join(csv_text(str(v)) for v in [*row_keys, *values])
+    schema = T.StructType(
+        [
+            T.StructField("_at", T.IntegerType()),
+            T.StructField("_name", reduced.schema[col_key].dataType),
+        ]
+    )
+    places = reduced.sparkSession.createDataFrame(list(enumerate(values)), schema)
+    text = csv_field(F.col(value), reduced.schema[value].dataType)
+    cell = F.struct("_at", F.concat(F.lit(","), text).alias("text"))
+    rows = (
+        reduced.join(places, F.col(col_key) == F.col("_name"))
+        .groupBy(*row_keys)
+        .agg(F.sort_array(F.collect_list(cell)).alias("_cells"))
+    )
+    absent = F.lit("," if fill is None else f",{fill}")
+
+    def after_gap(x: Column, k: Column) -> Column:
+        before = F.coalesce(F.get("_cells", k - 1)["_at"], F.lit(-1))
+        return F.concat(F.repeat(absent, x["_at"] - before - 1), x["text"])
+
+    last = F.element_at("_cells", -1)["_at"]
+    line = F.concat(
+        F.concat_ws(",", *[csv_field(F.col(k), reduced.schema[k].dataType) for k in row_keys]),
+        F.array_join(F.transform("_cells", after_gap), ""),
+        F.repeat(absent, F.lit(len(values) - 1) - last),
+    )
+    return rows.select(*row_keys, line.alias("text")), header
 
 
 def numbered_lines(body: DataFrame, order: list[Column], header: str | None) -> DataFrame:

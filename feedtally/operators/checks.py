@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 
 from ..feeds import FeedSpec
 
-MAX_REPORTED = 1_000
-
 
 class ColumnContractError(ValueError):
     """The columns differ from the feed contract in names, order or case."""
@@ -45,21 +43,8 @@ def require_columns(df: DataFrame, spec: FeedSpec) -> DataFrame:
     return df
 
 
-def unknown_values(df: DataFrame, column: str, is_known) -> DataFrame:
-    """Distinct non-null values of ``column`` that ``is_known`` rejects, with their row counts.
-
-    One partial aggregation: each task counts its unknown values before the shuffle.
-    """
-    c = F.col(column)
-    return (
-        df.where(c.isNotNull() & ~is_known(c))
-        .groupBy(column)
-        .agg(F.count(F.lit(1)).alias("n_rows"))
-    )
-
-
 def require_known(df: DataFrame, column: str, is_known, weight: str | None = None) -> None:
-    """Raises naming every unknown value (up to MAX_REPORTED of them).
+    """Raises naming every unknown value.
 
     ``weight`` names a row-count column when ``df`` is already aggregated.
     """
@@ -69,13 +54,10 @@ def require_known(df: DataFrame, column: str, is_known, weight: str | None = Non
         .groupBy(column)
         .agg((F.sum(weight) if weight else F.count(F.lit(1))).alias("n_rows"))
         .orderBy(column)
-        .limit(MAX_REPORTED + 1)
         .collect()
     )
     if found:
-        names = [r[column] for r in found[:MAX_REPORTED]]
-        more = " and more" if len(found) > MAX_REPORTED else ""
-        raise UnknownValuesError(f"unknown values in {column}: {names}{more}")
+        raise UnknownValuesError(f"unknown values in {column}: {[r[column] for r in found]}")
 
 
 def first_date(df: DataFrame, column: str) -> dt.date | None:

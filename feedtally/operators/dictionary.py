@@ -1,27 +1,15 @@
 """The vaccine dictionary: raw feed names to reporting labels, and the single-dose flag.
 
-The dictionary is a small dimension table (a few dozen names). After checking its size it
-is compiled into map and ``IN`` literals, so that lookups run inside whole-stage codegen
-with no join and no shuffle. A dictionary above ``max_entries`` is not compiled: the same
-lookups then run as ordinary joins, planned by Spark (shuffled, or broadcast when adaptive
-execution sees a small side).
-
-Both forms offer the same DataFrame-level operations: ``attach`` (known flag, label and
-single-dose flag of a raw-name column), ``with_label_single`` (single-dose flag of a label
-column) and ``recode_columns`` (whole-cell replacement of raw names by labels).
+Lookups are joins with one row per raw name, at every size of the dictionary. Spark ships a
+small dictionary to every task and shuffles a large one, splitting names that fill a partition.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
-from itertools import chain
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-DEFAULT_MAX_ENTRIES = 10_000
-
 # Column added by ``attach``: true when the raw name is in the dictionary.
 KNOWN = "_known"
 
@@ -31,85 +19,11 @@ def known_flag(_: Column) -> Column:
     return F.col(KNOWN)
 
 
-class DictionaryTooLarge(ValueError):
-    """The dictionary table holds more entries than may be compiled into literals."""
-
-
-@dataclass(frozen=True)
-class VaccineDictionary:
-    """Raw name -> label, raw name -> single-dose flag, and label -> single-dose flag."""
-
-    labels: dict[str, str]
-    single_by_raw: dict[str, bool] = field(default_factory=dict)
-
-    @classmethod
-    def from_table(cls, table: DataFrame, max_entries: int = DEFAULT_MAX_ENTRIES):
-        """Reads ``raw_name, label, single_dose`` rows; fails above ``max_entries`` rows."""
-        rows = table.select("raw_name", "label", "single_dose").limit(max_entries + 1).collect()
-        if len(rows) > max_entries:
-            raise DictionaryTooLarge(
-                f"dictionary has more than {max_entries} entries; use JoinedDictionary instead"
-            )
-        labels = {r.raw_name: r.label for r in rows if r.raw_name is not None}
-        single = {r.raw_name: bool(r.single_dose) for r in rows if r.raw_name is not None}
-        return cls(labels, single)
-
-    @property
-    def raw_names(self) -> list[str]:
-        return sorted(self.labels)
-
-    @property
-    def single_labels(self) -> list[str]:
-        """Labels of which some raw name is a single-dose product."""
-        return sorted({self.labels[r] for r, s in self.single_by_raw.items() if s})
-
-    def _map(self, pairs: dict) -> Column:
-        if not pairs:
-            return F.create_map().cast(T.MapType(T.StringType(), T.StringType()))
-        return F.create_map(*chain.from_iterable((F.lit(k), F.lit(v)) for k, v in pairs.items()))
-
-    def is_known(self, c: Column) -> Column:
-        """True when the value is exactly a raw name (case, spaces, dots and Unicode count)."""
-        return F.coalesce(c.isin(self.raw_names), F.lit(False))
-
-    def label(self, c: Column) -> Column:
-        """The label of a raw name; null for null or unknown names."""
-        return self._map(self.labels)[c]
-
-    def recode(self, c: Column) -> Column:
-        """The label where the value is a raw name, else the value unchanged (not chained).
-
-        The membership test (a hash-set lookup once the list is long) rejects most cells
-        before any map lookup.
-        """
-        return F.when(self.is_known(c), self.label(c)).otherwise(c)
-
-    def single_raw(self, c: Column) -> Column:
-        """Single-dose flag of a raw name; false (never null) for anything else."""
-        return membership_flag_of(c, [r for r, s in self.single_by_raw.items() if s])
-
-    def single_label(self, c: Column) -> Column:
-        """Single-dose flag of a label; false (never null) for anything else."""
-        return membership_flag_of(c, self.single_labels)
-
-    def attach(self, df: DataFrame, column: str = "vakcina") -> DataFrame:
-        """Adds ``_known``, ``vaccine`` (label) and ``single`` for the raw names in ``column``."""
-        c = F.col(column)
-        return df.withColumns(
-            {KNOWN: self.is_known(c), "vaccine": self.label(c), "single": self.single_raw(c)}
-        )
-
-    def with_label_single(self, df: DataFrame, label_column: str, out: str) -> DataFrame:
-        """Adds ``out``: the single-dose flag of the labels in ``label_column``."""
-        return df.withColumn(out, self.single_label(F.col(label_column)))
-
-    def recode_columns(self, df: DataFrame, columns: list[str]) -> DataFrame:
-        """Replaces raw names by labels, whole cell, in the given columns."""
-        return df.withColumns({c: self.recode(F.col(c)) for c in columns})
-
+class Dictionary:
+    """Raw name to label and single-dose flag, and label to single-dose flag.
 
-class JoinedDictionary:
-    """The dictionary operations as joins, for dictionaries too large for literals."""
+    Names are compared exactly: case, spaces, dots and Unicode form count.
+    """
 
     def __init__(self, table: DataFrame):
         single = F.coalesce(F.col("single_dose"), F.lit(False))
@@ -117,16 +31,14 @@ class JoinedDictionary:
         self.names = (
             table.where(F.col("raw_name").isNotNull())
             .groupBy(F.col("raw_name").alias("_raw"))
-            .agg(
-                F.max("label").alias("_label"),
-                F.max(single.cast("int")).cast("boolean").alias("_single"),
-            )
+            .agg(F.max("label").alias("_label"), F.bool_or(single).alias("_single"))
         )
         self.label_flags = table.groupBy(F.col("label").alias("_flag_label")).agg(
-            F.max(single.cast("int")).cast("boolean").alias("_flag_single")
+            F.bool_or(single).alias("_flag_single")
         )
 
     def attach(self, df: DataFrame, column: str = "vakcina") -> DataFrame:
+        """Adds ``_known``, ``vaccine`` (label) and ``single`` for the raw names in ``column``."""
         joined = df.join(self.names, F.col(column) == F.col("_raw"), "left")
         return joined.withColumns(
             {
@@ -137,12 +49,14 @@ class JoinedDictionary:
         ).drop("_raw", "_label", "_single")
 
     def with_label_single(self, df: DataFrame, label_column: str, out: str) -> DataFrame:
+        """Adds ``out``: the single-dose flag of the labels in ``label_column``."""
         joined = df.join(self.label_flags, F.col(label_column) == F.col("_flag_label"), "left")
         return joined.withColumn(out, F.coalesce(F.col("_flag_single"), F.lit(False))).drop(
             "_flag_label", "_flag_single"
         )
 
     def recode_columns(self, df: DataFrame, columns: list[str]) -> DataFrame:
+        """Replaces raw names by labels, whole cell and not chained, in the given columns."""
         out = df
         for i, c in enumerate(columns):
             raw, label = f"_raw{i}", f"_label{i}"
@@ -155,23 +69,6 @@ class JoinedDictionary:
         return out.select(*df.columns)
 
 
-Dictionary = VaccineDictionary | JoinedDictionary
-
-
-def dictionary_from_table(table: DataFrame, max_entries: int = DEFAULT_MAX_ENTRIES) -> Dictionary:
-    """Literal lookups for a dictionary of at most ``max_entries`` rows, joins beyond that."""
-    try:
-        return VaccineDictionary.from_table(table, max_entries)
-    except DictionaryTooLarge:
-        return JoinedDictionary(table)
-
-
-def membership_flag_of(c: Column, values: list[str]) -> Column:
-    if not values:
-        return F.lit(False)
-    return F.coalesce(c.isin(values), F.lit(False))
-
-
 def recode_all_strings(df: DataFrame, dictionary: Dictionary) -> DataFrame:
     """Whole-cell replacement of raw names by labels in every string column."""
     columns = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]

@@ -28,13 +28,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..config import materialize
+from ..config import job_dir, materialize
 from ..feeds import DOSES, FIRST_DOSE_DATE
 from ..functions.columns import fill_missing, format_date
 from ..operators.aggregates import (
-    category_values,
-    cell_maps,
-    cells_long,
     distinct_label_list,
     running_total,
 )
@@ -47,11 +44,11 @@ from ..operators.checks import (
 from ..operators.dictionary import (
     KNOWN,
     Dictionary,
-    dictionary_from_table,
     known_flag,
     recode_all_strings,
 )
 from ..sources.tables import read_table
+from .matrices import matrix_report
 
 CUBE_KEYS = ("datum", "poradi_davky", "kraj_nazev")
 
@@ -65,8 +62,8 @@ def load_doses(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_dictionary(spark: SparkSession, folder: str) -> Dictionary:
-    """The vaccine dictionary: literal lookups when small, joins when large."""
-    return dictionary_from_table(read_table(spark, folder, "vaccine_names"))
+    """The vaccine dictionary stored with the feed."""
+    return Dictionary(read_table(spark, folder, "vaccine_names"))
 
 
 # ---------------------------------------------------------------------------- cube
@@ -127,12 +124,10 @@ def rows_by_date_and_region(cube: DataFrame, measure: str = "n_rows", out: str =
     )
 
 
-def date_region_cells(cube: DataFrame, measure: str = "n_rows", out: str = "rows"):
-    """Zero-filled date-by-region matrix as cells: every date with every region present."""
+def date_region_cells(cube: DataFrame, path: str, measure: str = "n_rows", out: str = "rows"):
+    """Zero-filled date-by-region matrix, written to ``path`` and returned as cells."""
     reduced = rows_by_date_and_region(cube, measure, out)
-    regions = category_values(reduced, "region")
-    maps = cell_maps(reduced, ["datum"], "region", out)
-    return cells_long(maps, ["datum"], "region", out, regions, fill=0).orderBy("datum", "region")
+    return matrix_report(reduced, ["datum"], "region", out, path, fill=0)
 
 
 def by_region(cube: DataFrame, sort: bool = True) -> DataFrame:
@@ -235,32 +230,24 @@ def running_rows_by_region(cube: DataFrame) -> DataFrame:
     )
 
 
-def date_vaccine_dose_cells(cube: DataFrame) -> DataFrame:
-    """Cells of the (date, label) by dose-number matrix; absent cells are null."""
+def date_vaccine_dose_cells(cube: DataFrame, path: str) -> DataFrame:
+    """The (date, label) by dose-number matrix, written to ``path`` and returned as cells."""
     reduced = (
         cube.where(F.col("poradi_davky").isNotNull())
         .groupBy("datum", F.col("vaccine").alias("vakcina"), "poradi_davky")
         .agg(F.sum("dose_sum").alias("doses"))
     )
-    numbers = category_values(reduced, "poradi_davky")
-    maps = cell_maps(reduced, ["datum", "vakcina"], "poradi_davky", "doses")
-    return cells_long(maps, ["datum", "vakcina"], "poradi_davky", "doses", numbers).orderBy(
-        "datum", "vakcina", "poradi_davky"
-    )
+    return matrix_report(reduced, ["datum", "vakcina"], "poradi_davky", "doses", path)
 
 
-def region_dose_cells(cube: DataFrame) -> DataFrame:
-    """Cells of the region by dose-number matrix; absent cells are null."""
+def region_dose_cells(cube: DataFrame, path: str) -> DataFrame:
+    """The region by dose-number matrix, written to ``path`` and returned as cells."""
     reduced = (
         cube.where(F.col("kraj_nazev").isNotNull() & F.col("poradi_davky").isNotNull())
         .groupBy(F.col("kraj_nazev").alias("region"), "poradi_davky")
         .agg(F.sum("dose_sum").alias("doses"))
     )
-    numbers = category_values(reduced, "poradi_davky")
-    maps = cell_maps(reduced, ["region"], "poradi_davky", "doses")
-    return cells_long(maps, ["region"], "poradi_davky", "doses", numbers).orderBy(
-        "region", "poradi_davky"
-    )
+    return matrix_report(reduced, ["region"], "poradi_davky", "doses", path)
 
 
 def by_regime(cube: DataFrame) -> DataFrame:
@@ -421,27 +408,21 @@ def rows_without_vaccine(doses: DataFrame) -> DataFrame:
 def repeated_ids(doses: DataFrame) -> DataFrame:
     """Ids on two or more rows: their count, whether all copies are equal, and extra doses.
 
-    First the ids alone are counted (a partial aggregate of one short column), then only the
-    rows of repeated ids are compared, by the smallest and largest whole row of each id (null
-    fields compare equal). The full rows of the feed are never sorted or shuffled.
+    Equal rows are counted first, within each task and then across tasks, so an id on many
+    rows is never gathered; the counts are then summed by id.
     """
-    repeated = (
-        doses.groupBy("id").agg(F.count(F.lit(1)).alias("n_rows")).where(F.col("n_rows") > 1)
+    copies = doses.groupBy(*doses.columns).agg(F.count(F.lit(1)).alias("_n"))
+    grouped = copies.groupBy("id").agg(
+        F.sum("_n").alias("n_rows"),
+        (F.count(F.lit(1)) == 1).alias("identical"),
+        F.max(fill_missing("pocet_davek")).alias("_doses"),
     )
-    rows = doses.join(repeated.select("id"), "id", "left_semi")
-    row = F.struct(*[F.col(c) for c in doses.columns])
-    grouped = rows.groupBy("id").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.min(row).alias("_lo"), F.max(row).alias("_hi")
+    extra = F.when(F.col("identical"), F.col("_doses") * (F.col("n_rows") - 1))
+    return (
+        grouped.where(F.col("n_rows") > 1)
+        .select("id", "n_rows", "identical", extra.alias("extra_doses"))
+        .orderBy("id")
     )
-    identical = F.col("_lo").eqNullSafe(F.col("_hi"))
-    return grouped.select(
-        "id",
-        "n_rows",
-        identical.alias("identical"),
-        F.when(identical, fill_missing(F.col("_lo.pocet_davek")) * (F.col("n_rows") - 1)).alias(
-            "extra_doses"
-        ),
-    ).orderBy("id")
 
 
 # ---------------------------------------------------------------------------- jobs
@@ -470,11 +451,13 @@ def doses_by_manufacturer(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def doses_by_date_and_region(spark: SparkSession, folder: str) -> DataFrame:
-    return date_region_cells(checked_cube(spark, folder)[0])
+    path = f"{job_dir(spark, 'matrices', folder)}/doses_by_date_and_region.csv"
+    return date_region_cells(checked_cube(spark, folder)[0], path)
 
 
 def doses_sum_by_date_and_region(spark: SparkSession, folder: str) -> DataFrame:
-    return date_region_cells(checked_cube(spark, folder)[0], "dose_sum", "doses")
+    path = f"{job_dir(spark, 'matrices', folder)}/doses_sum_by_date_and_region.csv"
+    return date_region_cells(checked_cube(spark, folder)[0], path, "dose_sum", "doses")
 
 
 def doses_by_region(spark: SparkSession, folder: str) -> DataFrame:
@@ -501,11 +484,13 @@ def doses_running_by_region(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def doses_by_date_vaccine_dose(spark: SparkSession, folder: str) -> DataFrame:
-    return date_vaccine_dose_cells(checked_cube(spark, folder)[0])
+    path = f"{job_dir(spark, 'matrices', folder)}/doses_by_date_vaccine_dose.csv"
+    return date_vaccine_dose_cells(checked_cube(spark, folder)[0], path)
 
 
 def doses_by_region_and_dose(spark: SparkSession, folder: str) -> DataFrame:
-    return region_dose_cells(checked_cube(spark, folder)[0])
+    path = f"{job_dir(spark, 'matrices', folder)}/doses_by_region_and_dose.csv"
+    return region_dose_cells(checked_cube(spark, folder)[0], path)
 
 
 def doses_by_regime(spark: SparkSession, folder: str) -> DataFrame:
@@ -568,7 +553,8 @@ def dose_repeated_ids(spark: SparkSession, folder: str) -> DataFrame:
 def validation_report(spark: SparkSession, folder: str) -> DataFrame:
     """Every check of the three feed tables as ``(feed, check, ok)``, failing none.
 
-    The dose feed's name and first-date checks share one pass over the table.
+    The dose feed's name and first-date checks share one pass over the table; without the
+    columns that they need, both are reported as failed.
     """
     from ..feeds import REGISTRATIONS, RESERVATIONS
     from ..operators.checks import columns_match
@@ -580,6 +566,9 @@ def validation_report(spark: SparkSession, folder: str) -> DataFrame:
         (name, "columns", columns_match(df.columns, spec))
         for (name, df), spec in zip(tables.items(), (DOSES, REGISTRATIONS, RESERVATIONS))
     ]
+    if not {"vakcina", "poradi_davky", "datum"} <= set(tables["doses"].columns):
+        rows += [("doses", "vaccine_names", False), ("doses", "first_date", False)]
+        return spark.createDataFrame(rows, "feed string, check string, ok boolean")
     dictionary = load_dictionary(spark, folder)
     per_name = tables["doses"].groupBy("vakcina").agg(
         F.count(F.lit(1)).alias("n_rows"),

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.aggregates import category_values, cell_maps, cells_long, running_total
+from ..operators.aggregates import running_total
+from .matrices import matrix_report
 
 
 def count_by_date(feed: DataFrame, out: str) -> DataFrame:
@@ -34,9 +35,9 @@ def count_by_region(feed: DataFrame, out: str) -> DataFrame:
 
 
 def count_cells(
-    feed: DataFrame, row_key: str, col_key: str, col_name: str, out: str, fill=None
+    feed: DataFrame, row_key: str, col_key: str, col_name: str, out: str, path: str, fill=None
 ) -> DataFrame:
-    """Cells of the ``row_key`` by ``col_key`` count matrix in long form.
+    """The ``row_key`` by ``col_key`` count matrix, written to ``path`` and returned as cells.
 
     Every row key with a row is paired with every column value present; absent cells get
     ``fill`` (None keeps them null).
@@ -46,14 +47,12 @@ def count_cells(
         .groupBy(row_key, F.col(col_key).alias(col_name))
         .agg(F.count(F.lit(1)).alias(out))
     )
-    values = category_values(reduced, col_name)
-    maps = cell_maps(reduced, [row_key], col_name, out)
-    return cells_long(maps, [row_key], col_name, out, values, fill).orderBy(row_key, col_name)
+    return matrix_report(reduced, [row_key], col_name, out, path, fill)
 
 
-def date_region_cells(feed: DataFrame) -> DataFrame:
+def date_region_cells(feed: DataFrame, path: str) -> DataFrame:
     """Sparse date-by-region matrix of rows as cells: absent cells are null, never 0."""
-    return count_cells(feed, "datum", "kraj_nazev", "region", "rows")
+    return count_cells(feed, "datum", "kraj_nazev", "region", "rows", path)
 
 
 def running_count_by_date(feed: DataFrame, out: str) -> DataFrame:

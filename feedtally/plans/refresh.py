@@ -8,19 +8,20 @@ leaves the same set of files as an uninterrupted run.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..config import job_dir, materialize
 from ..feeds import FIRST_DOSE_DATE
-from ..operators.aggregates import category_values, cell_maps, matrix_body, matrix_lines
+from ..operators.aggregates import category_values, matrix_body, numbered_lines
 from ..operators.checks import require_first_date
-from ..sources.csv_files import report_lines, write_lines, write_report, write_sorted
+from ..sources.csv_files import report_lines, write_lines, write_report
 from . import doses as dose_reports
+from .matrices import write_matrix
 from .registrations import load_registrations
 from .reservations import load_reservations
 
@@ -38,25 +39,6 @@ def run_concurrently(tasks: list[tuple[str, Callable[[], int]]]) -> list[tuple[s
         return [(name, future.result()) for name, future in futures]
 
 
-def write_matrix(
-    reduced: DataFrame,
-    row_key: str,
-    col_key: str,
-    value: str,
-    path: str,
-    header_key: str = "datum",
-    fill=None,
-) -> int:
-    """Writes a matrix (one line per row key, one column per ``col_key`` value, code-point
-    order) from reduced cells; returns its data-row count."""
-    values = category_values(reduced, col_key)
-    maps = cell_maps(reduced, [row_key], col_key, value)
-    row_type = reduced.schema[row_key].dataType
-    value_type = reduced.schema[value].dataType
-    body, header = matrix_body(maps, row_key, row_type, value_type, values, header_key, fill)
-    return write_sorted(body, [row_key], header, path)
-
-
 def refresh_doses(spark: SparkSession, folder: str, out: str) -> list[tuple[str, int]]:
     """Checks the dose feed (columns, vaccine names, first date), then writes four reports."""
     doses = dose_reports.load_doses(spark, folder)
@@ -78,7 +60,7 @@ def refresh_doses(spark: SparkSession, folder: str, out: str) -> list[tuple[str,
             (
                 "by_date_and_region.csv",
                 lambda: write_matrix(
-                    cells, "datum", "region", "rows", f"{out}/by_date_and_region.csv", fill=0
+                    cells, ["datum"], "region", "rows", f"{out}/by_date_and_region.csv", fill=0
                 ),
             ),
             ("by_region.csv", lambda: write_report(regions, ["region"], f"{out}/by_region.csv")),
@@ -122,7 +104,7 @@ def refresh_records(feed: DataFrame, name: str, measure: str, out: str) -> list[
             (
                 f"{name}_by_date_and_region.csv",
                 lambda: write_matrix(
-                    cells, "datum", "region", "rows", f"{out}/{name}_by_date_and_region.csv"
+                    cells, ["datum"], "region", "rows", f"{out}/{name}_by_date_and_region.csv"
                 ),
             ),
         ]
@@ -158,7 +140,7 @@ def refresh_all(spark: SparkSession, folder: str, out: str) -> tuple[list, dict[
         for feed, future in futures:
             try:
                 written.extend((feed, report, n) for report, n in future.result())
-            except (ValueError, ArithmeticError) as e:
+            except Exception as e:
                 failed[feed] = e
     return written, failed
 
@@ -183,7 +165,9 @@ def reservation_reports_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_refresh_all(spark: SparkSession, folder: str) -> DataFrame:
-    written, _ = refresh_all(spark, folder, job_dir(spark, "reports", folder))
+    written, failed = refresh_all(spark, folder, job_dir(spark, "reports", folder))
+    for feed, error in failed.items():
+        logging.getLogger(__name__).error("%s: reports not refreshed: %s", feed, error)
     return spark.createDataFrame(written, "feed string, report string, n_rows bigint")
 
 
@@ -205,7 +189,7 @@ def csv_matrix_write(spark: SparkSession, folder: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("rows"))
     )
     values = category_values(reduced, "region")
-    maps = cell_maps(reduced, ["datum"], "region", "rows")
-    lines = matrix_lines(maps, "datum", T.DateType(), T.LongType(), values, "datum")
+    body, header = matrix_body(reduced, ["datum"], "region", "rows", values)
+    lines = numbered_lines(body, [F.col("datum").asc()], header)
     write_lines(lines, f"{job_dir(spark, 'csv_write', folder)}/registrations_by_date_and_region.csv")
     return lines.orderBy("line_no")

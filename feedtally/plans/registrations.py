@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..config import job_dir
 from ..feeds import REGISTRATIONS
 from ..operators.checks import require_columns
 from ..sources.tables import read_table
@@ -22,8 +23,8 @@ def parse_reservation_day(text: Column) -> Column:
     Accepted forms are exactly ``yyyy-mm-dd`` and ``d.m.yyyy`` (day and month of one or two
     digits), naming a real calendar day; anything else, outer spaces included, is null.
     """
-    iso = text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
-    dmy_re = r"^([0-9]{1,2})\.([0-9]{1,2})\.([0-9]{4})$"
+    iso = text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z")
+    dmy_re = r"^([0-9]{1,2})\.([0-9]{1,2})\.([0-9]{4})\z"
     dmy = text.rlike(dmy_re)
     year = F.when(iso, F.substring(text, 1, 4)).when(dmy, F.regexp_extract(text, dmy_re, 3))
     month = F.when(iso, F.substring(text, 6, 2)).when(dmy, F.regexp_extract(text, dmy_re, 2))
@@ -122,13 +123,14 @@ def registrations_by_region(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def registrations_by_date_and_region(spark: SparkSession, folder: str) -> DataFrame:
-    return records.date_region_cells(load_registrations(spark, folder))
+    path = f"{job_dir(spark, 'matrices', folder)}/registrations_by_date_and_region.csv"
+    return records.date_region_cells(load_registrations(spark, folder), path)
 
 
 def registrations_by_date_and_age_group(spark: SparkSession, folder: str) -> DataFrame:
-    return records.count_cells(
-        load_registrations(spark, folder), "datum", "vekova_skupina", "vekova_skupina", "rows", 0
-    )
+    path = f"{job_dir(spark, 'matrices', folder)}/registrations_by_date_and_age_group.csv"
+    feed = load_registrations(spark, folder)
+    return records.count_cells(feed, "datum", "vekova_skupina", "vekova_skupina", "rows", path, 0)
 
 
 def registrations_running_total(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..config import job_dir
 from ..feeds import RESERVATIONS
 from ..functions.columns import fill_missing
 from ..operators.checks import require_columns
@@ -54,12 +55,15 @@ def reservations_by_region(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reservations_by_date_and_region(spark: SparkSession, folder: str) -> DataFrame:
-    return records.date_region_cells(load_reservations(spark, folder))
+    path = f"{job_dir(spark, 'matrices', folder)}/reservations_by_date_and_region.csv"
+    return records.date_region_cells(load_reservations(spark, folder), path)
 
 
 def reservations_by_date_and_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    path = f"{job_dir(spark, 'matrices', folder)}/reservations_by_date_and_calendar.csv"
+    feed = load_reservations(spark, folder)
     return records.count_cells(
-        load_reservations(spark, folder), "datum", "kalendar_ockovani", "kalendar_ockovani", "rows"
+        feed, "datum", "kalendar_ockovani", "kalendar_ockovani", "rows", path
     )
 
 

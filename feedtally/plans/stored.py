@@ -132,12 +132,14 @@ def reports_from_shared_aggregate(spark: SparkSession, folder: str) -> DataFrame
     dictionary = dose_reports.load_dictionary(spark, folder)
     cube = dose_reports.dose_cube(doses, dictionary)
     require_first_date(cube.where(F.col("poradi_davky").isNotNull()), "datum", FIRST_DOSE_DATE)
-    path = f"{job_dir(spark, 'shared_aggregate', folder)}/aggregate"
-    store_aggregate(dose_reports.shared_aggregate(cube), path)
-    aggregate = read_aggregate(spark, path)
+    out = job_dir(spark, "shared_aggregate", folder)
+    store_aggregate(dose_reports.shared_aggregate(cube), f"{out}/aggregate")
+    aggregate = read_aggregate(spark, f"{out}/aggregate")
     reports = {
         "doses_by_manufacturer": dose_reports.by_manufacturer(aggregate),
-        "doses_by_date_and_region": dose_reports.date_region_cells(aggregate),
+        "doses_by_date_and_region": dose_reports.date_region_cells(
+            aggregate, f"{out}/by_date_and_region.csv"
+        ),
         "doses_by_region": dose_reports.by_region(aggregate),
         "doses_national_series": dose_reports.national_series(aggregate, dictionary, check=False),
     }
@@ -149,4 +151,4 @@ def doses_dedup_by_id(spark: SparkSession, folder: str) -> DataFrame:
     """Merges the feed into the id-keyed table and returns the table."""
     path = f"{job_dir(spark, 'doses_by_id', folder)}/table"
     merge_new_ids(spark, dose_reports.load_doses(spark, folder), path)
-    return spark.read.parquet(path).orderBy("id")
+    return spark.read.parquet(path)

@@ -85,3 +85,22 @@ def test_cleaning_twice_fails_because_labels_are_not_raw_names(spark, tmp_path):
     once = clean_doses(doses.load_doses(spark, folder), dictionary)
     with pytest.raises(UnknownValuesError):
         clean_doses(once, dictionary)
+
+
+def test_every_one_of_many_unknown_names_is_named(spark, tmp_path):
+    rows = DOSE_ROWS + [dose_row(D(2020, 12, 28), f"name {k}", 1, PRAHA, 1) for k in range(1_500)]
+    folder = write_tables(spark, str(tmp_path), doses=rows)
+    with pytest.raises(UnknownValuesError) as e:
+        doses.doses_by_region(spark, folder)
+    assert all(f"'name {k}'" in str(e.value) for k in range(1_500))
+
+
+def test_validation_reports_a_renamed_column_without_failing(spark, tmp_path):
+    folder = write_tables(spark, str(tmp_path / "in"))
+    renamed = str(tmp_path / "renamed")
+    for name in ("doses", "registrations", "reservations", "vaccine_names"):
+        table = spark.read.parquet(f"{folder}/{name}.parquet")
+        table.withColumnRenamed("vakcina", "Vakcina").write.parquet(f"{renamed}/{name}.parquet")
+    found = {(r.feed, r.check): r.ok for r in doses.feed_validation_report(spark, renamed).collect()}
+    assert found[("doses", "columns")] is False and found[("doses", "vaccine_names")] is False
+    assert found[("registrations", "columns")] is True

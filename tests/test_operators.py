@@ -11,8 +11,8 @@ from pyspark.sql import types as T
 from feedtally.functions.columns import csv_field, csv_text
 from feedtally.operators.aggregates import (
     category_values,
-    cell_maps,
     cells_long,
+    matrix_body,
     running_total,
 )
 
@@ -43,12 +43,25 @@ def test_cells_pair_every_row_key_with_every_column_value(spark):
     )
     values = category_values(reduced, "c")
     assert values == ["x", "y.z", "Ž a"]
-    cells = cells_long(cell_maps(reduced, ["r"], "c", "v"), ["r"], "c", "v", values, fill=0)
+    cells = cells_long(reduced, ["r"], "c", "v", fill=0)
     got = sorted(tuple(r) for r in cells.collect())
     assert got == [(1, "x", 5), (1, "y.z", 6), (1, "Ž a", 0), (2, "x", 7), (2, "y.z", 0),
                    (2, "Ž a", 0), (3, "x", 0), (3, "y.z", 0), (3, "Ž a", 1)]
 
 
+def test_matrix_lines_fill_every_gap(spark):
+    names = [f"n{k:05}" for k in range(10_001)]
+    rows = [(1, "a", names[3], 7), (1, "a", names[-1], 8), (2, None, names[0], 9)]
+    rows += [(3, "b,c", x, 1) for x in names]
+    reduced = spark.createDataFrame(rows, "r int, s string, c string, v long")
+    body, header = matrix_body(reduced, ["r", "s"], "c", "v", names, fill=0)
+    lines = {row.r: row.text.split(",") for row in body.collect()}
+    assert header.split(",") == ["r", "s", *names]
+    assert lines[1] == ["1", "a", "0", "0", "0", "7", *["0"] * 9_996, "8"]
+    assert lines[2] == ["2", "", "9", *["0"] * 10_000]
+    assert lines[3] == ["3", '"b', 'c"', *["1"] * 10_001]
+
+
 def test_csv_field_quotes_exactly_what_needs_quotes(spark):
     values = ["plain", "a,b", 'q"q', " lead", "trail ", "tab\t", "Čř", "", None, "x\ny"]
     df = spark.createDataFrame([(v,) for v in values], "s string")

@@ -86,14 +86,14 @@ def test_region_normalizer_runs_on_reduced_rows_only(spark, sf001):
     assert "HashAggregate" in plan[python_at:]
 
 
-def test_reports_from_the_stored_aggregate_equal_the_direct_reports(spark, sf001):
+def test_reports_from_the_stored_aggregate_equal_the_direct_reports(spark, sf001, scratch):
     from feedtally.plans import stored
 
     aggregate = stored.dose_shared_aggregate(spark, sf001)
     dictionary = load_dictionary(spark, sf001)
     pairs = [
         (doses.by_manufacturer(aggregate), doses.doses_by_manufacturer(spark, sf001)),
-        (doses.date_region_cells(aggregate), doses.doses_by_date_and_region(spark, sf001)),
+        (doses.date_region_cells(aggregate, f"{scratch}/cells.csv"), doses.doses_by_date_and_region(spark, sf001)),
         (doses.by_region(aggregate), doses.doses_by_region(spark, sf001)),
         (doses.national_series(aggregate, dictionary), doses.doses_national_series(spark, sf001)),
     ]
