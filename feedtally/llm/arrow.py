@@ -6,8 +6,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
+BATCH_ROWS = 1_000
+
+
+def of_texts(docs: DataFrame) -> DataFrame:
+    """``docs``, with the session's Arrow batches limited to ``BATCH_ROWS`` rows, as texts may be long."""
+    setting, conf = "spark.sql.execution.arrow.maxRecordsPerBatch", docs.sparkSession.conf
+    if not 0 < int(conf.get(setting)) <= BATCH_ROWS:
+        conf.set(setting, str(BATCH_ROWS))
+    return docs
 
 
 def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..config import materialize
-from .arrow import lists
+from .arrow import lists, of_texts
 from .components import connected_components
 from .shingles import mix, shingle_sets
 
@@ -40,7 +40,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 85) -> DataF
     Repeated rows are copies of each other. A null doc_id is never a ``component_id`` unless all of
     the group have none.
     """
-    signed = materialize(_signed(docs, width), "signatures")
+    signed = materialize(_signed(of_texts(docs), width), "signatures")
     nodes = signed.where("n_shingles > 0").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"))
     buckets = materialize(_led(materialize(_buckets(nodes), "keyed")), "buckets")

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from .arrow import of_texts
 from .differencing import balanced_sets
 from .tokens import encode
 
@@ -53,7 +54,7 @@ def pack(docs: DataFrame, window: int = WINDOW, end_id: int = 1, tokenizer_folde
         if whole or rest:
             yield _batch(whole + _placed(rest, window, sequence)[0], kind_of_id)
 
-    return docs.select("doc_id", "text").mapInArrow(
+    return of_texts(docs).select("doc_id", "text").mapInArrow(
         packed, f"doc_id {kind}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
 
 

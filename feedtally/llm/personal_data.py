@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .arrow import of_texts
 from .semi_markov import Segment, best_segments, fit
 from .spans import SPANS, in_order
 
@@ -55,7 +56,7 @@ def find(docs: DataFrame) -> DataFrame:
         spans = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("base", pa.bool_())]))
         return pa.array([spans_of(text or "", weights) for text in texts.to_pylist()], spans)
 
-    return docs.withColumn("personal_data", scan("text"))
+    return of_texts(docs).withColumn("personal_data", scan("text"))
 
 
 def spans_of(text: str, weights: dict[str, float]) -> list[dict]:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..config import materialize
-from .arrow import row_slices, text_buffer
+from .arrow import of_texts, row_slices, text_buffer
 
 SAMPLE = 6_000
 SLOTS = 4_096
@@ -56,7 +56,7 @@ def fit(docs: DataFrame, grades: DataFrame, sample: int = SAMPLE) -> GradeModel:
             rows = [(np.bincount(x, minlength=SLOTS) / (len(x) + NEUTRAL)).astype(np.float32).tobytes() for x in _texts(batch.column(1))]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.binary())], ["grade", "shares"])
 
-    found = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("grade", "text").mapInArrow(counted, "grade int, shares binary")
+    found = of_texts(docs).select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("grade", "text").mapInArrow(counted, "grade int, shares binary")
     found = materialize(found, "graded-texts").toPandas()
     graded = found["grade"].to_numpy(int)
     if not len(graded) or graded.min() == graded.max():
@@ -105,5 +105,5 @@ def grade(docs: DataFrame, model: GradeModel, least: int = 1) -> DataFrame:
         tail = above[:, least - 1] if least <= above.shape[1] else np.zeros(len(above))
         return pd.DataFrame({"expected_grade": above.sum(axis=1), "tail": tail})
 
-    return docs.withColumn("_graded", graded("text")).withColumns(
+    return of_texts(docs).withColumn("_graded", graded("text")).withColumns(
         {"expected_grade": F.col("_graded.expected_grade"), "tail": F.col("_graded.tail")}).drop("_graded")

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .arrow import text_buffer
+from .arrow import of_texts, text_buffer
 from .spans import SPANS, in_order
 from .trigrams import TrigramIndex, trigram_query
 
@@ -73,7 +73,7 @@ def find(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
         kinds = [rule.kind for rule in rules]
         return pa.array([in_order(spans, kinds) for spans in found], _spans_type())
 
-    return docs.withColumn("secrets", scan("text"))
+    return of_texts(docs).withColumn("secrets", scan("text"))
 
 
 def _spans_type() -> pa.DataType:

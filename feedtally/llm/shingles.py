@@ -48,7 +48,7 @@ def _word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.n
     after = np.concatenate([inside[1:], [False]])
     after[ending[filled] - 1] = False
     first, last = np.flatnonzero(inside & ~before), np.flatnonzero(inside & ~after)
-    up, down = _powers(1 << max(22, int(len(data)).bit_length()))
+    up, down = _powers(1 << max(20, int(len(data)).bit_length()))
     total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE[data] * up[: len(data)], dtype=np.uint64)])
     words = mix((total[last + 1] - total[first]) * down[first])
     return words, np.diff(np.searchsorted(first, bounds))

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..config import materialize
+from .arrow import of_texts
 from .spelling import FuzzyLexicon
 
 SAMPLE = 20_000
@@ -55,7 +56,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityMod
     """
     chosen = labels.where(F.col("toxic").isin(0, 1) & in_training(F.col("doc_id"))).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-    texts = materialize(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic"), "labelled-texts")
+    texts = materialize(of_texts(docs).select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic"), "labelled-texts")
     size = {row.toxic: row.n for row in texts.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     if len(size) < 2:
         return ToxicityModel((), (-20.0, 0.0, 0.0))
@@ -75,7 +76,7 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     Repeated rows and extra columns stay; a column named ``toxicity`` is replaced.
     """
-    found = docs.withColumn("toxicity", _measured(model.terms)("text"))
+    found = of_texts(docs).withColumn("toxicity", _measured(model.terms)("text"))
     total = sum((weight * F.col(f"toxicity.{name}") for name, weight in zip(MEASURES, model.weights[1:], strict=True)), F.lit(model.weights[0]))
     return found.withColumn("toxicity", 1 / (1 + F.exp(-total)))
 
@@ -125,7 +126,7 @@ class _Matched(dict):
         self.lexicon = FuzzyLexicon(terms)
 
     def __missing__(self, word: str) -> tuple[float, float] | None:
-        if len(self) > 500_000:
+        if len(self) > 100_000:
             self.clear()
         exact, edited = self.lexicon.match(word)
         self[word] = found = (exact, edited) if exact or edited else None
