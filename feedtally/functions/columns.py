@@ -17,16 +17,6 @@ def format_date(c: Column | str) -> Column:
     return F.date_format(_col(c), "yyyy-MM-dd")
 
 
-def membership_flag(c: Column | str, values: list) -> Column:
-    """True when the value is one of ``values``; false (never null) otherwise, null included."""
-    return F.coalesce(_col(c).isin(list(values)), F.lit(False))
-
-
-def quoted_name(name: str) -> Column:
-    """A column reference for any name, including names with dots, spaces or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
 def csv_field(c: Column | str, data_type: T.DataType) -> Column:
     """One CSV field: null is empty, integers plain decimal, dates ``yyyy-MM-dd``.
 

@@ -121,9 +121,8 @@ def test_raw_feed_jobs_run(spark, sf001):
         feed_files.feed_header_check,
         feed_files.dose_feed_csv_load,
         feed_files.feed_rejected_lines,
-        feed_files.feed_unknown_vaccine_names,
     ):
-        assert job(spark, sf001).count() >= 0
+        assert job(spark, sf001).count() > 0
 
 
 BATCH_CASES = [c for c in CASES if c[0].__module__ != streams.__name__]

@@ -167,3 +167,21 @@ def test_long_fields_and_line_ends_inside_values(spark):
     assert [r[0] for r in values.select(fl.parse_integer(F.col("v"), T.LongType())).collect()] == [5, None, None, None]
     days = spark.createDataFrame([("2021-01-02",), ("2021-01-02\n",), ("2021-01-02\r",)], "v string")
     assert [r[0] is not None for r in days.select(fl.parse_date(F.col("v"))).collect()] == [True, False, False]
+
+
+def test_unknown_names_are_counted_by_line_and_file(spark):
+    from feedtally.operators.dictionary import Dictionary
+    from feedtally.sources import feed_lines as fl
+
+    header = ",".join(FEEDS["doses"].columns)
+    # Made-up names; file 3 has a wrong header and its names don't count.
+    files = {1: ["Vaxa", "Nova", "Nova", "", "vaxa"], 2: ["Nova", "\"Nova, new\""], 3: ["Nova"]}
+    rows = []
+    for file_id, names in files.items():
+        rows.append((file_id, "doses", 1, header if file_id < 3 else header.upper()))
+        rows += [(file_id, "doses", k, f"x,2021-01-02,{name},,1,,,,,5") for k, name in enumerate(names, 2)]
+    rows.append((1, "doses", 9, "too,few,Other"))
+    lines = spark.createDataFrame(rows, "file_id long, feed string, line_no int, text string")
+    known = Dictionary(spark.createDataFrame([("Vaxa", "Pi", False)], "raw_name string, label string, single_dose boolean"))
+    found = [tuple(r) for r in fl.unknown_names_in_files(lines, known).collect()]
+    assert found == [("Nova", 3, 2), ("Nova, new", 1, 1), ("vaxa", 1, 1)]
