@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
+from ..config import materialize
+
 WORD = r"[^\x20\x09-\x0D]+"
-BUCKETS = 4_096
+SALTS = 16
 
 
 def word_count(text: Column) -> Column:
@@ -45,7 +47,8 @@ def mix(docs: DataFrame, weights: DataFrame, most: int = 3, seed: int = 0) -> Da
     Every document of a source is taken as often as the target holds the source. For the rest,
     documents are taken in the order of a seeded hash up to the one that fills the target, of which
     a part is taken. Bucket sums and then the hashes of one bucket for each source find that
-    document, so no task sees a whole source. Reruns agree. Repeated rows share a hash and are taken
+    document, and the few figures of each source are joined back in ``SALTS`` copies, so no task sees a
+    whole source. Reruns agree. Repeated rows share a hash and are taken
     alike; documents of size 0 are never partly taken.
     """
     docs = docs.withColumn("_turn", F.xxhash64(F.lit(seed), "doc_id")).withColumn("_bucket", F.shiftright("_turn", 52))
@@ -64,10 +67,11 @@ def mix(docs: DataFrame, weights: DataFrame, most: int = 3, seed: int = 0) -> Da
     last = hashes.where("upto > left and upto - held <= left").select(
         "source", F.col("_turn").alias("_last"), ((F.col("left") - F.col("upto") + F.col("held")) / F.col("held")).alias("_share"))
     plan = _joined(sources.select("source", "source_size", "target", "whole"), last, how="left")
-    taken = _joined(docs, plan)
+    plan = materialize(plan.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))), "source-plan")
+    taken = _joined(docs.withColumn("_salt", F.pmod("_turn", F.lit(SALTS)).cast("int")), plan, "_salt")
     return taken.withColumn("copies", F.col("whole") + F.coalesce((F.col("_turn") < F.col("_last")).cast("int"), F.lit(0))).withColumn(
         "part", F.when(F.col("_turn") == F.col("_last"), F.floor(F.col("size") * F.col("_share"))).otherwise(0)).drop(
-        "_turn", "_bucket", "_last", "_share", "whole")
+        "_turn", "_bucket", "_salt", "_last", "_share", "whole")
 
 
 def _joined(left: DataFrame, right: DataFrame, *also: str, how: str = "inner") -> DataFrame:
