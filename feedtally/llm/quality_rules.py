@@ -68,9 +68,9 @@ def measured(docs: DataFrame, width: int = 5) -> DataFrame:
 def rule_order(docs: DataFrame, rules: dict[str, str]) -> list[str]:
     """Rules by the share of texts they reject for each second they take, best first.
 
-    Both are estimated on up to ``SAMPLE`` documents that the base rules keep.
+    Both are estimated on the documents that the base rules keep of about ``SAMPLE`` from all over the table.
     """
-    part = measured(docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(20)) == 0).limit(SAMPLE)).where(~base_failed())
+    part = measured(docs.sample(min(1.0, SAMPLE / max(1, docs.count())), seed=0)).where(~base_failed())
     part = materialize(part.select("text", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"), "rule-sample")
     gain = {}
     for name, rule in rules.items():
