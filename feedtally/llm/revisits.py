@@ -6,6 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
+from ..config import materialize
+
+PARTS = 16
+
 # Headers that describe the stored body or one connection, which a 304 answer may not change.
 KEPT_HEADERS = ("connection", "content-encoding", "content-length", "content-range", "content-type", "keep-alive", "proxy-authenticate", "te", "trailer", "transfer-encoding", "upgrade")
 
@@ -42,7 +46,7 @@ def resolve(captures: DataFrame) -> DataFrame:
 
     Responses are first reduced to the last one of each URL and hour. A revisit then looks within
     its own hour and, failing that, at the last response of earlier hours, so a popular URL is
-    never sorted as a whole.
+    never sorted as a whole. Revisits of one response fetch its headers in up to ``PARTS`` tasks.
     """
     rows = captures.where(F.col("status").isin(200, 304)).select(
         "record_id", "url", "captured", (F.col("status") == 304).alias("revisit"), _lowered(F.col("headers")).alias("headers"))
@@ -54,15 +58,20 @@ def resolve(captures: DataFrame) -> DataFrame:
     within = F.max("_found").over(W.partitionBy("_page", "_hour").orderBy("_at").rangeBetween(W.unboundedPreceding, -1))
     matched = small.withColumn("_within", within).where("revisit").join(hours.select("_page", "_hour", "_earlier"), ["_page", "_hour"])
     matched = matched.select("record_id", F.coalesce("_within", "_earlier").alias("_response")).distinct()
+    matched = materialize(matched, "revisit-responses")
     revisits = rows.where("revisit").join(matched, "record_id", "left")
     stored = rows.where("not revisit").groupBy(F.col("record_id").alias("response_id")).agg(F.first("headers").alias("_stored"))
+    turn = F.xxhash64("record_id")
+    part = F.pmod(turn, F.lit(PARTS))
+    wanted = matched.where("_response is not null").select(F.col("_response.record_id").alias("response_id"), part.alias("_part")).distinct()
+    stored = stored.join(wanted, "response_id")
     tag, day = F.col("headers")["etag"], F.col("headers")["last-modified"]
     weak = r"\AW/"
     same = F.when(tag.isNotNull(), F.regexp_replace(tag, weak, "") == F.regexp_replace(F.col("_response.tag"), weak, "")).when(
         day.isNotNull(), day == F.col("_response.day")).otherwise(True)
     outcome = F.when(F.col("_response").isNull(), "missing").when(F.coalesce(same, F.lit(False)), "resolved").otherwise("changed")
     judged = revisits.withColumn("outcome", outcome).withColumn("response_id", F.when(F.col("outcome") != "missing", F.col("_response.record_id")))
-    judged = judged.join(stored, "response_id", "left")
+    judged = judged.withColumn("_part", F.when(F.col("response_id").isNull(), turn).otherwise(part)).join(stored, ["response_id", "_part"], "left")
     updates = F.map_filter("headers", lambda name, _: ~name.isin(*KEPT_HEADERS))
     merged = F.map_concat(F.map_filter("_stored", lambda name, _: ~F.coalesce(F.array_contains(F.map_keys(updates), name), F.lit(False))), updates)
     return judged.select("record_id", "url", "captured", "outcome", "response_id",
