@@ -14,6 +14,9 @@ from feedtally.llm import mixing, near_texts, packing, secret_scan, toxicity
 from feedtally.llm.queries import turn_weights
 from feedtally.sources.tables import read_table
 
+# Near copies share at least this percentage of their five-word shingles.
+ALIKE = 80
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the toxicity model, learnt from ``labels``, does not reject."""
@@ -24,7 +27,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near copies, and all documents that have none."""
-    copies = near_texts.near_duplicates(docs).where("not kept").select(F.col("doc_id").alias("copy")).distinct()
+    copies = near_texts.near_duplicates(docs, percent=ALIKE).where("not kept").select(F.col("doc_id").alias("copy")).distinct()
     return docs.join(copies, docs["doc_id"] == copies["copy"], "left_anti")
 
 

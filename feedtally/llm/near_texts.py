@@ -7,7 +7,9 @@ if they share a band of each collection, keys are formed from shared bands only.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +21,25 @@ from .arrow import lists, of_texts
 from .components import connected_components
 from .shingles import mix, shingle_sets
 
-BANDS, ROWS = 9, 3
+ROWS = 3
 CHUNK = 256
 SPOTS = 1 << 26
-SURE = 0.65
-_FACTORS = np.random.default_rng(54).integers(0, 2**63, 2 * BANDS * ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
+
+
+def _bands(percent: int) -> int:
+    """Bands in each collection, so that a pair at ``percent`` shares one with a probability of 0.9998."""
+    return math.ceil(math.log(2e-4) / math.log(1 - min(0.99, max(0.3, percent / 100)) ** ROWS))
+
+
+def _sure(percent: int) -> float:
+    """The share of equal MinHash values that a pair at ``percent`` misses less than once in 5,000 times."""
+    alike = percent / 100
+    return alike - 4.2 * (alike * (1 - alike) / (2 * _bands(percent) * ROWS)) ** 0.5
+
+
+@lru_cache(maxsize=4)
+def _factors(bands: int) -> np.ndarray:
+    return np.random.default_rng(54).integers(0, 2**63, 2 * bands * ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 85) -> DataFrame:
@@ -33,17 +49,17 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 85) -> DataF
     ``percent`` of those that either has. ``component_id`` is the smallest doc_id that links reach
     and ``kept`` tells whether it is the row's own. Null and empty texts link with nothing.
 
-    A pair at 85 percent shares a table key with a probability of 0.9996, and a more similar pair
-    with a higher one. Copies are one node of the link graph. In each table bucket the node with
+    A pair at ``percent`` shares a table key with a probability of 0.9996, and a more similar pair
+    with a higher one; below 30 percent that falls. Copies are one node of the link graph. In each table bucket the node with
     most company is compared with the others; buckets that still hold several components are then
     compared block by block, so neither pairs nor groups grow into one task.
     Repeated rows are copies of each other. A null doc_id is never a ``component_id`` unless all of
     the group have none.
     """
-    signed = materialize(_signed(of_texts(docs), width), "signatures")
+    signed = materialize(_signed(of_texts(docs), width, _bands(percent)), "signatures")
     nodes = signed.where("n_shingles > 0").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"))
-    buckets = materialize(_led(materialize(_buckets(nodes), "keyed")), "buckets")
+    buckets = materialize(_led(materialize(_buckets(nodes, _bands(percent)), "keyed")), "buckets")
     sets = materialize(_sets(docs, buckets, nodes, width), "sets")
     links = materialize(_confirmed(_with_leaders(buckets), sets, percent), "confirmed")
     joined = materialize(connected_components(links), "components")
@@ -65,43 +81,44 @@ def _node(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return mix((total[ends] - total[ends - sizes]) ^ (sizes.astype(np.uint64) << np.uint64(40))).view(np.int64)
 
 
-def _minimums(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+def _minimums(hashes: np.ndarray, sizes: np.ndarray, bands: int) -> np.ndarray:
     """MinHash values, one column per hash function; rows without shingles get the largest."""
-    values = np.full((len(sizes), len(_FACTORS)), np.iinfo(np.uint64).max, np.uint64)
+    factors = _factors(bands)
+    values = np.full((len(sizes), len(factors)), np.iinfo(np.uint64).max, np.uint64)
     filled = sizes > 0
     begins = (np.cumsum(sizes) - sizes)[filled]
     if len(begins):
-        for k, factor in enumerate(_FACTORS):
+        for k, factor in enumerate(factors):
             values[filled, k] = np.minimum.reduceat(hashes * factor, begins)
     return values
 
 
-def _signed(docs: DataFrame, width: int) -> DataFrame:
+def _signed(docs: DataFrame, width: int, count: int) -> DataFrame:
     """``doc_id, n_shingles, node, bands``: the set's name and its hashed bands."""
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, hashes, sizes in shingle_sets(batch.column(1), width):
-                least = _minimums(hashes, sizes).reshape(len(sizes), 2 * BANDS, ROWS)
-                bands = np.broadcast_to(np.arange(1, 2 * BANDS + 1, dtype=np.uint64), least.shape[:2]).copy()
+                least = _minimums(hashes, sizes, count).reshape(len(sizes), 2 * count, ROWS)
+                bands = np.broadcast_to(np.arange(1, 2 * count + 1, dtype=np.uint64), least.shape[:2]).copy()
                 for k in range(ROWS):
                     bands = mix(bands ^ least[:, :, k])
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(first, len(sizes)), pa.array(sizes, pa.int64()), pa.array(_node(hashes, sizes)),
-                    lists(bands.view(np.int64).ravel(), np.full(len(sizes), 2 * BANDS), pa.int64())],
+                    lists(bands.view(np.int64).ravel(), np.full(len(sizes), 2 * count), pa.int64())],
                     ["doc_id", "n_shingles", "node", "bands"])
 
     return docs.select("doc_id", "text").mapInArrow(sign, f"doc_id {kind}, n_shingles long, node long, bands array<long>")
 
 
-def _buckets(nodes: DataFrame) -> DataFrame:
+def _buckets(nodes: DataFrame, count: int) -> DataFrame:
     """``key, node, company`` for table keys that several nodes share."""
     bands = nodes.select("node", F.posexplode("bands").alias("at", "band"))
     shared = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
     halves = bands.join(shared, "band").groupBy("node").agg(
-        F.collect_list(F.when(F.col("at") < BANDS, F.col("band"))).alias("one"),
-        F.collect_list(F.when(F.col("at") >= BANDS, F.col("band"))).alias("two"))
+        F.collect_list(F.when(F.col("at") < count, F.col("band"))).alias("one"),
+        F.collect_list(F.when(F.col("at") >= count, F.col("band"))).alias("two"))
     keys = halves.select("node", "two", F.explode("one").alias("one")).select("node", "one", F.explode("two").alias("two"))
     keys = materialize(keys.select("node", F.xxhash64("one", "two").alias("key")), "keys")
     sizes = keys.groupBy("key").agg(F.count("*").alias("company")).where("company > 1")
@@ -184,13 +201,13 @@ def _across(buckets: DataFrame, joined: DataFrame, sets: DataFrame, percent: int
         sizes = np.diff(shingles.offsets.to_numpy())
         values = shingles.flatten().to_numpy().view(np.uint64)
         ends = np.cumsum(sizes)
-        signs = _minimums(values, sizes)
+        signs = _minimums(values, sizes, _bands(percent))
         found = []
         for k in range(len(nodes) - 1):
             rest = np.arange(k + 1, len(nodes))
             low, high = np.minimum(sizes[k], sizes[rest]), np.maximum(sizes[k], sizes[rest])
             rest = rest[(groups[rest] != groups[k]) & (100 * low >= percent * high)]
-            for j in rest[(signs[rest] == signs[k]).mean(axis=1) >= SURE]:
+            for j in rest[(signs[rest] == signs[k]).mean(axis=1) >= _sure(percent)]:
                 if groups[j] != groups[k]:
                     one, two = (values[ends[x] - sizes[x] : ends[x]] for x in (k, j))
                     at = np.minimum(np.searchsorted(one, two), len(one) - 1)

@@ -156,3 +156,15 @@ def test_pipeline_drops_copies_and_masks_secrets(spark, scratch):
     pieces = corpus_pipeline.run(spark, scratch)
     assert {row.doc_id for row in pieces.select("doc_id").distinct().collect()} <= {*range(40), 45, 46}
     assert pieces.count() > 30
+
+
+def test_texts_four_fifths_alike_are_near_copies(spark, scratch):
+    rng = random.Random(14)
+    rows = []
+    for k in range(60):
+        words = ["".join(rng.choice("abcdefgh") for _ in range(7)) for _ in range(49 + k % 12)]
+        changed = [*words[:20], "changed", *words[21:]]
+        # One changed word in the middle replaces five of the shingles: 80 to 83 percent stay shared.
+        rows += [(2 * k, " ".join(words)), (2 * k + 1, " ".join(changed))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(row.doc_id for row in corpus_pipeline.drop_near_copies(spark, docs, scratch).collect()) == list(range(0, 120, 2))
