@@ -26,11 +26,22 @@ class Rule:
     base: bool = False
 
 
+# A private key runs from its heading to its END line. Where that line is missing, as in a text cut
+# short, it ends with the last of the headers and lines of base64, of which only the last two may be
+# short. Line breaks can be written out as \n, as in JSON.
+_BREAK = r"""(?:[\s>"'+,]|\\[nr])*+"""
+_PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY(?: BLOCK)?-----"
+    r"(?:[^-]*+(?:-(?!----)[^-]*+)*+-----END [A-Z ]{0,40}PRIVATE KEY(?: BLOCK)?-----"
+    rf"|(?:{_BREAK}(?:Proc-Type|DEK-Info|Version|Comment|Charset|Hash):[^\n\\]*+)*+(?:{_BREAK}[A-Za-z0-9+/=]{{16,}}+)*+"
+    rf"""(?:{_BREAK}[A-Za-z0-9+/=]++(?:(?<==)|(?=[^\S\n]*(?:[\n\\"']|\Z)))){{0,2}}+)"""
+)
+
 RULES = (
     Rule("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 6, 2, True),
     Rule("access", r"AKIA[A-Z0-9]+", 20, 0, True),
     Rule("hex", r"[0-9a-f]{24,}", 24, 0, True),
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----"),
+    Rule("private_key", _PRIVATE_KEY),
     Rule("code_host", r"gh[oprsu]_[A-Za-z0-9]{36,}"),
     Rule("chat", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("cloud_key", r"AIza[A-Za-z0-9_-]{35}"),

@@ -95,3 +95,21 @@ def test_masked_text_keeps_everything_else(spark):
     table = spark.createDataFrame([("a password=abcdef b",), ("plain",), (None,)], "text string")
     found = secret_scan.find(table)
     assert [row[0] for row in found.select(secret_scan.masked(found["text"], found["secrets"])).collect()] == ["a [SECRET] b", "plain", None]
+
+
+def test_no_part_of_a_private_key_is_left(spark):
+    rng = random.Random(12)
+    # Made-up keys: random letters between the lines that enclose a real one.
+    lines = ["".join(rng.choice("ABCDwxyz0189+/") for _ in range(size)) for size in (64, 64, 64, 22)]
+    lines[-1] += "=="
+    head, tail = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    locked = ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,0A1B", ""]
+    whole = [[head, *lines, tail], [head, *locked, *lines, tail], [head, *lines], [head, *locked, *lines], [head, *lines[:2], lines[2][:9]]]
+    texts = [f"before {mark.join(key)}{after}" for key in whole for mark in ("\n", "\r\n", "\\n", "\n  ", "\n> ") for after in ("", "\nand some words after")]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = secret_scan.find(table)
+    rows = found.select("doc_id", secret_scan.masked(found["text"], found["secrets"])).collect()
+    assert len(rows) == len(texts)
+    for doc_id, text in rows:
+        assert re.fullmatch(r"before \[SECRET\](\s+and some words after)?", text), (texts[doc_id], text)
+        assert text.endswith("after") == texts[doc_id].endswith("after")
