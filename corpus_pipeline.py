@@ -26,9 +26,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near copies, and all documents that have none."""
-    copies = near_texts.near_duplicates(docs, percent=ALIKE).where("not kept").select(F.col("doc_id").alias("copy")).distinct()
-    return docs.join(copies, docs["doc_id"] == copies["copy"], "left_anti")
+    """One row of each group of near copies, and all rows that have none.
+
+    The row with the smallest doc_id stays. Rows are told apart by a number of their own, as a
+    doc_id can be null or repeated.
+    """
+    rows = materialize(docs.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("row")), "numbered")
+    order = F.struct(F.col("row.doc_id").isNull().alias("last"), F.col("row.doc_id").alias("doc_id"), "number")
+    found = near_texts.near_duplicates(rows.select(order.alias("doc_id"), F.col("row.text").alias("text")), percent=ALIKE)
+    return rows.join(found.where("not kept").select("doc_id.number"), "number", "left_anti").select("row.*")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

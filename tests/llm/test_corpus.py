@@ -168,3 +168,11 @@ def test_texts_four_fifths_alike_are_near_copies(spark, scratch):
         rows += [(2 * k, " ".join(words)), (2 * k + 1, " ".join(changed))]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     assert sorted(row.doc_id for row in corpus_pipeline.drop_near_copies(spark, docs, scratch).collect()) == list(range(0, 120, 2))
+
+
+def test_one_row_of_each_group_stays_whatever_the_ids(spark, scratch):
+    one, two, three, four = (" ".join(f"{name}{k}" for k in range(30)) for name in "abcd")
+    rows = [(7, one), (7, one), (3, one), (None, one), (3, two), (None, three), (None, three), (5, four), (5, four), (None, None), (None, None), (8, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = [tuple(row) for row in corpus_pipeline.drop_near_copies(spark, docs, scratch).collect()]
+    assert Counter(kept) == Counter([(3, one), (3, two), (None, three), (5, four), (None, None), (None, None), (8, "")])
