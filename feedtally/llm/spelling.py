@@ -11,20 +11,19 @@ class FuzzyLexicon:
     """Finds the lexicon terms that a word spells, exactly or with one edit.
 
     ``terms`` holds ``(term, is_stem, weight)``; a stem also matches at the start of longer words.
-    Whole words of at least ``fuzzy_from`` letters, and of at least two thirds of the largest weight,
-    also match with one letter added, left out or replaced.
+    Terms of at least ``fuzzy_from`` letters and a weight of at least ``fuzzy_weight``, whatever the
+    others weigh, also match with one letter added, left out or replaced. Stems need one letter more
+    for that, as they match many more words.
     The trie and the automata of all terms are walked together: a state is the set of trie nodes
     that the letters read so far can have reached, with the edits made. States are worked out when
     first met and kept, so a word costs one lookup a letter.
     """
 
-    def __init__(self, terms: Iterable[tuple[str, bool, float]], fuzzy_from: int = 5):
+    def __init__(self, terms: Iterable[tuple[str, bool, float]], fuzzy_from: int = 5, fuzzy_weight: float = 0.0):
         self.children: list[dict[str, int]] = [{}]
         self.ends: dict[int, tuple[bool, float]] = {}
         self.fuzzy: set[int] = set()
         self.edited: set[int] = set()
-        terms = list(terms)
-        heavy = max((weight for *_, weight in terms), default=0.0) * 2 / 3
         for term, stem, weight in terms:
             node, path = 0, [0]
             for letter in term:
@@ -34,7 +33,7 @@ class FuzzyLexicon:
                 node = self.children[node][letter]
                 path.append(node)
             self.ends[node] = (stem, max(weight, self.ends.get(node, (stem, weight))[1]))
-            if len(term) >= fuzzy_from and not stem and weight >= heavy:
+            if len(term) >= fuzzy_from + stem and weight >= fuzzy_weight:
                 self.fuzzy.update(path)
                 self.edited.add(node)
         self._clear()
@@ -58,7 +57,7 @@ class FuzzyLexicon:
             for node, edits in state:
                 if node in self.ends and (not edits or node in self.edited):
                     stem, weight = self.ends[node]
-                    for kind in {False, stem and not edits}:
+                    for kind in {False, stem}:
                         best[kind][edits] = max(best[kind][edits], weight)
             self.whole.append(tuple(best[False]))
             self.stems.append(tuple(best[True]))

@@ -25,7 +25,9 @@ EVIDENCE = 10.0
 STEM = 8
 WINDOW = 6
 MEASURES = ("total", "share")
-EDITED = 0.6
+EDITED = 0.8
+# Logarithm of how many times likelier a term is in toxic texts, from which on its misspellings count.
+CLEAR = 3.0
 _WORD = re.compile(r"[^\W_]+")
 _QUOTES = re.compile("[\"“”„«»‹›]")
 
@@ -123,7 +125,7 @@ class _Matched(dict):
     """Words already matched; emptied when it grows large."""
 
     def __init__(self, terms: tuple):
-        self.lexicon = FuzzyLexicon(terms)
+        self.lexicon = FuzzyLexicon(terms, fuzzy_weight=CLEAR)
 
     def __missing__(self, word: str) -> tuple[float, float] | None:
         if len(self) > 100_000:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedtally.llm import quality_grades, toxicity
 from feedtally.llm.spelling import FuzzyLexicon
@@ -78,3 +79,33 @@ def test_grades_of_texts_left_out_of_training(rated):
     assert sum((row["tail"] >= 0.5) == (row["grade"] >= 1) for row in rows) >= 0.9 * len(rows)
     assert graded.count() == docs.count()
     assert quality_grades.grade(docs, quality_grades.fit(docs, labels.where("false"))).where("expected_grade > 0.01").count() == 0
+
+
+def test_misspellings_count_by_a_terms_own_weight():
+    lexicon = FuzzyLexicon([("grumblewort", False, 7.5), ("snarkfiend", False, 3.2), ("blightmo", True, 3.2), ("vilespawn", False, 2.5)], fuzzy_weight=3.0)
+    assert [lexicon.match(word) for word in ("grumblwort", "snrkfiend", "bligtmouth", "vilespwn")] == [(0.0, 7.5), (0.0, 3.2), (0.0, 3.2), (0.0, 0.0)]
+
+
+def test_misspelt_insults_of_held_out_texts_in_every_language(spark):
+    rng = random.Random(21)
+    # Made up for the test; some clean texts hold the rarer languages' insults too.
+    insults = {"en": INSULTS[:3], "de": ["knarzwicht", "muffelkopp", "schlurfnase"], "fr": ["grognardeau", "pouachinet", "vilebrique"], "es": ["zopencudo", "malandrajo", "bribonazo"]}
+    docs, labels, kinds = [], [], {}
+    for k in range(1_000):
+        lang = ["en", "en", "de", "fr", "es"][k % 5]
+        toxic = k // 5 % 4 == 0
+        words = ["".join(rng.choice("etaoinshr") for _ in range(rng.randint(2, 6))) for _ in range(40)]
+        used = rng.sample(insults[lang], 3) if toxic else [rng.choice(insults[lang])] if lang != "en" and k // 5 % 20 == 1 else []
+        for word in used:
+            words.insert(rng.randrange(len(words)), word)
+        docs.append((k, " ".join(words)))
+        labels.append((k, int(toxic)))
+        kinds[k] = lang, toxic, bool(used)
+    table, known = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(labels, "doc_id long, toxic int")
+    model = toxicity.fit(table, known)
+    misspelt = [(k, " ".join(x[:2] + x[3:] if x in insults[kinds[k][0]] else x for x in text.split())) for k, text in docs]
+    held_out = toxicity.score(spark.createDataFrame(misspelt, "doc_id long, text string"), model).where(~toxicity.in_training(F.col("doc_id"))).collect()
+    for lang in insults:
+        marked = [row.toxicity >= 0.5 for row in held_out if kinds[row.doc_id][:2] == (lang, True)]
+        assert len(marked) > 3 and sum(marked) >= 0.9 * len(marked), lang
+    assert not any(row.toxicity >= 0.5 for row in held_out if not kinds[row.doc_id][2])
