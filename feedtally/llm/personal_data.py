@@ -95,18 +95,24 @@ def _luhn(digits: str) -> bool:
 def _regions(text: str) -> Iterator[tuple[int, int]]:
     """Stretches around digits and spelt-out at signs that can hold an entity."""
     start = end = -1
-    clues = 0
+    clues = groups = 0
     for m in _CLUE.finditer(text):
         if start >= 0 and m.start() - end > NEAR:
-            if clues >= 7:
+            if clues >= 7 or groups >= 4:
                 yield max(0, start - NEAR), end + NEAR
-            start, clues = -1, 0
+            start, clues, groups = -1, 0, 0
         start = m.start() if start < 0 else start
+        groups += m.start() != end
         end, clues = m.end(), clues + (1 if m.end() - m.start() == 1 else 7)
-    if clues >= 7:
+    if clues >= 7 or groups >= 4:
         yield max(0, start - NEAR), end + NEAR
 
 
+def _number_kinds(digits: int, groups: int) -> list[str]:
+    """What so many digits can be: IP addresses have four at least, one in each group, others seven."""
+    return KINDS[1:] if digits >= 7 else ["ip"] if groups == 4 else []
+
+
 def _candidates(text: str, tokens: list[re.Match], taken: list[tuple[int, int]]) -> list[Segment]:
     """Segments of at most ``MOST_TOKENS`` tokens that hold enough digits, or an at sign in letters."""
     found, free, k = [], [], 0
@@ -132,9 +138,9 @@ def _candidates(text: str, tokens: list[re.Match], taken: list[tuple[int, int]])
             if m := _AT.search(inner):
                 if m.start() and m.end() < len(inner) and first[0].isalnum():
                     found.append(Segment(i, j + 1, "email", _email_features(text, inner, first.start(), last.end())))
-            elif digits >= 7 and inner.isascii() and not re.search("[A-Za-z]", inner):
+            elif (kinds := _number_kinds(digits, groups)) and inner.isascii() and not re.search("[A-Za-z]", inner):
                 features = _number_features(text, inner, first.start(), last.end())
-                found += [Segment(i, j + 1, kind, features) for kind in KINDS[1:]]
+                found += [Segment(i, j + 1, kind, features) for kind in kinds]
     return found
 
 
@@ -205,12 +211,16 @@ def examples(count: int, seed: int) -> list[tuple[str, list[tuple[str, int, int]
         return rng.choice([f"({a}) {b}-{c}", f"{a}-{b}-{c}", f"{a}.{b}.{c}", f"1-{a}-{b}-{c}", f"({a}) {b} {c}"])
 
     def ip() -> str:
-        return rng.choice(["[.]", " . ", "(.)"]).join(str(rng.randint(0, 255)) for _ in range(4))
+        most = rng.choice([9, 99, 255, 255])
+        return rng.choice(["[.]", " . ", "(.)"]).join(str(rng.randint(0, most)) for _ in range(4))
+
+    def short_list() -> str:
+        return rng.choice([", ", ",", "; ", "/", "-", " - ", ":", ". ", " | ", "] [", "][", ") (", " "]).join(digits(rng.randint(1, 2)) for _ in range(rng.randint(4, 6)))
 
     def other() -> str:
         day = f"{rng.randint(1950, 2030)}-{rng.randint(10, 12)}-{rng.randint(10, 28)}"
         return rng.choice([
-            day, f"{day} {rng.randint(10, 23)}:{digits(2)}:{digits(2)}", f"{digits(2)}/{digits(2)}/{digits(4)} {digits(2)}:{digits(2)}", f"{digits(1)},{digits(3)},{digits(3)}.00",
+            short_list(), short_list(), day, f"{day} {rng.randint(10, 23)}:{digits(2)}:{digits(2)}", f"{digits(2)}/{digits(2)}/{digits(4)} {digits(2)}:{digits(2)}", f"{digits(1)},{digits(3)},{digits(3)}.00",
             digits(rng.randint(7, 19)), f"978-{digits(1)}-{digits(2)}-{digits(6)}-{digits(1)}", f"3.{digits(9)}", f"#{digits(8)}", f"{digits(4)}-{digits(4)}",
             f"{digits(2)}.{digits(1)}.{digits(1)}-{digits(5)}", " ".join(digits(rng.randint(1, 5)) for _ in range(rng.randint(3, 7))), f"{word()} (at) {word()} {word()}"])
 

@@ -113,3 +113,15 @@ def test_no_part_of_a_private_key_is_left(spark):
     for doc_id, text in rows:
         assert re.fullmatch(r"before \[SECRET\](\s+and some words after)?", text), (texts[doc_id], text)
         assert text.endswith("after") == texts[doc_id].endswith("after")
+
+
+@pytest.mark.parametrize("address", ["10[.]0[.]0[.]1", "8[.]8[.]8[.]8", "1 . 1 . 1 . 1", "127(.)0(.)0(.)1", "192[.]168[.]0[.]1"])
+def test_short_addresses_that_are_spelt_out(address):
+    for text in (address, f"the server {address} was down", f"see {address}, please"):
+        found = [(x["kind"], text[x["start"] : x["end"]]) for x in personal_data.spans_of(text, personal_data.trained())]
+        assert found == [("ip", address)]
+
+
+@pytest.mark.parametrize("text", ["steps 1, 2, 3, 4 and so on", "as shown [1] [2] [3] [4] before", "scores 3:1 2:0 in all", "on 1/2/20 or 3/4/21", "rows 1 2 3 4 5 6"])
+def test_short_lists_are_no_addresses(text):
+    assert personal_data.spans_of(text, personal_data.trained()) == []
