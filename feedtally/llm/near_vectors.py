@@ -28,7 +28,8 @@ def near_duplicates(vectors: DataFrame, least: float = 0.9, sample: int = SAMPLE
 
     Cells are fitted on at most about ``sample`` vectors; every vector is then dealt to its nearest
     cell and to those nearly as near. How near is measured on the sample: 999 of 1,000 made-up
-    partners at a cosine of ``least`` must meet their vector. Links are only reported for pairs
+    partners at a cosine of ``least`` must meet their vector, whether they lie in any direction or
+    in those in which the sampled vectors differ. Links are only reported for pairs
     whose cosine has been computed. Equal vectors are compared once, and cells of more than about
     ``BLOCK`` vectors are compared block by block.
     """
@@ -82,14 +83,23 @@ def _margin(units: np.ndarray, centres: np.ndarray, least: float) -> float:
     """How much farther than its nearest cell a vector must also be looked for."""
     if len(centres) == 1 or not len(units):
         return 0.0
-    noise = np.random.default_rng(9).standard_normal(units.shape)
-    noise -= (noise * units).sum(axis=1, keepdims=True) * units
-    noise /= np.maximum(np.linalg.norm(noise, axis=1, keepdims=True), 1e-9)
-    one, two = units @ centres.T, (least * units + (1 - least**2) ** 0.5 * noise) @ centres.T
-    rows = np.arange(len(units))
-    there = two.max(axis=1) - two[rows, one.argmax(axis=1)]
-    back = one.max(axis=1) - one[rows, two.argmax(axis=1)]
-    return float(np.quantile(np.minimum(there, back), 0.999)) + 1e-9
+    rng, rows = np.random.default_rng(9), np.arange(len(units))
+    one = units @ centres.T
+    home = one.argmax(axis=1)
+    # Another vector of the same cell for each, where there is one.
+    order = np.lexsort((rng.random(len(units)), home))
+    beside = np.empty_like(order)
+    beside[order] = np.roll(order, 1)
+
+    def needed(moved: np.ndarray) -> float:
+        moved -= (moved * units).sum(axis=1, keepdims=True) * units
+        moved /= np.maximum(np.linalg.norm(moved, axis=1, keepdims=True), 1e-9)
+        two = (least * units + (1 - least**2) ** 0.5 * moved) @ centres.T
+        there = two.max(axis=1) - two[rows, home]
+        back = one.max(axis=1) - one[rows, two.argmax(axis=1)]
+        return float(np.quantile(np.minimum(there, back), 0.999))
+
+    return max(needed(rng.standard_normal(units.shape)), needed(units[rng.permutation(len(units))] - units), needed(units[beside] - units)) + 1e-9
 
 
 def _compared(nodes: DataFrame, centres: np.ndarray, margin: float, longest: int, least: float) -> DataFrame:

@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pytest
 from pyspark.sql import Row
 
 from feedtally.llm import near_texts, near_vectors
@@ -86,3 +87,18 @@ def test_vectors_are_linked_as_by_comparing_all_pairs(spark):
     assert [found[x].component_id for x in ids] == least
     assert [found[x].kept for x in ids] == [x == y for x, y in zip(ids, least)]
     assert near_vectors.near_duplicates(table.where("false")).count() == 0
+
+
+@pytest.mark.parametrize("rank", [3, 5, 8, 64])
+def test_near_vectors_meet_in_a_cell_whatever_their_rank(rank):
+    rng = np.random.default_rng(rank)
+    inner = rng.standard_normal((2_000, rank))
+    units = np.concatenate([inner, inner + 0.4 * rng.standard_normal(inner.shape)]) @ rng.standard_normal((rank, 64))
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    centres = near_vectors.spherical_means(units, 40)
+    near = units @ centres.T
+    visited = near >= near.max(axis=1, keepdims=True) - near_vectors._margin(units, centres, 0.9)
+    one, two = np.nonzero(np.triu(units @ units.T >= 0.9, 1))
+    home = near.argmax(axis=1)
+    met = visited[one, home[two]] | visited[two, home[one]]
+    assert len(met) > 1_000 and met.mean() >= 0.999
