@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..config import materialize
 from ..sources.tables import read_table
-from . import mixing, near_texts, near_vectors, packing, personal_data, quality_grades, quality_rules, secret_scan, spans, toxicity
+from . import mixing, near_texts, near_vectors, packing, personal_data, quality_grades, quality_rules, secret_scan, spans, toxicity, whitening
 
 
 def near_duplicate_texts(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,3 +77,16 @@ def expected_grades(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     graded = quality_grades.grade(docs, quality_grades.fit(docs, ratings))
     return graded.select("doc_id", "expected_grade", "tail", (F.col("tail") >= 0.5).alias("kept"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings on their four leading components, one row for each vector and component."""
+    vectors = read_table(spark, folder, "embeddings")
+    model = whitening.fit(vectors)
+    shares = F.array(*(F.lit(x) for x in model.explained)) if model else F.array()
+    rows = whitening.whiten(vectors, model).select(
+        "vec_id", F.col("deviation").try_cast("long").alias("deviation"), F.posexplode("whitened").alias("at", "whitened"))
+    return rows.select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n if model else 0).cast("long").alias("n"), "deviation", "whitened",
+        F.get(shares.cast("array<double>"), F.col("at")).alias("explained"),
+        F.lit(model.identity_error if model else None).cast("double").alias("identity_error"))
