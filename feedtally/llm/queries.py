@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..config import materialize
 from ..sources.tables import read_table
-from . import mixing, near_texts, near_vectors, packing, personal_data, quality_grades, quality_rules, secret_scan, spans, toxicity, whitening
+from . import languages, mixing, near_texts, near_vectors, packing, personal_data, quality_grades, quality_rules, secret_scan, spans, toxicity, whitening
 
 
 def near_duplicate_texts(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,3 +90,12 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
         "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n if model else 0).cast("long").alias("n"), "deviation", "whitened",
         F.get(shares.cast("array<double>"), F.col("at")).alias("explained"),
         F.lit(model.identity_error if model else None).cast("double").alias("identity_error"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language, by a model that never saw the held-out quarter."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    model = languages.fit(docs.where(~held_out))
+    return languages.identify(docs.select("doc_id", "text"), model).select(
+        "doc_id", held_out.alias("held_out"), F.col("language").alias("lang_pred"), F.col("confidence").alias("score"))
