@@ -8,6 +8,19 @@ from pyspark.sql import functions as F
 from ..config import materialize
 
 
+PARTS = 16
+
+
+def spread_join(rows: DataFrame, facts: DataFrame, key: str, by: str, how: str = "inner") -> DataFrame:
+    """``rows`` joined with ``facts``, which has one row for each ``key``.
+
+    A key's rows are dealt to ``PARTS`` tasks by a hash of ``by``, as one key may hold most of them.
+    """
+    number = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(PARTS - 1).cast("long")))
+    dealt = rows.withColumn("_part", F.pmod(F.xxhash64(by), F.lit(PARTS)))
+    return dealt.join(facts.withColumn("_part", number), [key, "_part"], how).drop("_part")
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``node, component`` for every node in ``links`` (columns ``a``, ``b``).
 
@@ -42,7 +55,7 @@ def _tied(links: DataFrame, larger: bool) -> DataFrame:
     if larger:
         ends = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     least = ends.groupBy("a").agg(F.min("b").alias("m")).withColumn("m", F.least("a", "m"))
-    tied = ends.join(least, "a")
+    tied = spread_join(ends, least, "a", "b")
     if larger:
         return tied.where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a <> b")
     own = least.select("a", F.col("m").alias("b"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ..config import materialize
 from .arrow import lists, of_texts
-from .components import connected_components
+from .components import connected_components, spread_join
 from .shingles import mix, shingle_sets
 
 ROWS = 3
@@ -68,9 +68,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 85) -> DataF
     least = signed.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("least"))
     named = least.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = named.groupBy("component").agg(F.min("least").alias("component_id"))
-    named = named.join(smallest, "component").select("node", "component_id")
+    named = spread_join(named, smallest, "component", "node").select("node", "component_id")
     found = signed.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("node")).alias("node"))
-    found = found.join(named, "node", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
+    found = spread_join(found, named, "node", "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
     return found.select("doc_id", "n_shingles", "component_id", F.expr("doc_id <=> component_id").alias("kept"))
 
 
