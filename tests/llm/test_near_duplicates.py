@@ -95,10 +95,31 @@ def test_near_vectors_meet_in_a_cell_whatever_their_rank(rank):
     inner = rng.standard_normal((2_000, rank))
     units = np.concatenate([inner, inner + 0.4 * rng.standard_normal(inner.shape)]) @ rng.standard_normal((rank, 64))
     units /= np.linalg.norm(units, axis=1, keepdims=True)
-    centres = near_vectors.spherical_means(units, 40)
-    near = units @ centres.T
-    visited = near >= near.max(axis=1, keepdims=True) - near_vectors._margin(units, centres, 0.9)
+    tables = near_vectors.choose_tables(units, 50_000, 0.9)
+    homes = [near_vectors.cells_of(units, table) for table in tables]
     one, two = np.nonzero(np.triu(units @ units.T >= 0.9, 1))
-    home = near.argmax(axis=1)
-    met = visited[one, home[two]] | visited[two, home[one]]
+    met = np.any([home[one] == home[two] for home in homes], axis=0)
     assert len(met) > 1_000 and met.mean() >= 0.999
+    compared = sum((home[:, None] == home).mean() for home in homes)
+    # Where vectors fill few dimensions, a good part of all pairs is close; where they fill many, few are compared.
+    assert compared < (0.15 if rank == 64 else 1.01)
+
+
+def test_comparisons_grow_with_the_number_of_vectors_and_not_its_square():
+    rng = np.random.default_rng(2)
+    units = rng.standard_normal((6_000, 64))
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    work = []
+    for count in (20_000, 20_000_000):
+        homes = [near_vectors.cells_of(units, table) for table in near_vectors.choose_tables(units, count, 0.9)]
+        pairs = sum(((sizes := np.bincount(np.unique(home, return_inverse=True)[1]).astype(float)) * (sizes - 1)).sum() for home in homes)
+        work.append(count * pairs / len(units) ** 2)
+    assert work[1] < 20 * work[0]
+
+
+def test_repeated_and_missing_vector_ids(spark):
+    near = [1.0, 0.1, 0.0]
+    rows = [(7, [1.0, 0.0, 0.0]), (7, [1.0, 0.0, 0.0]), (7, near), (None, near), (9, [0.0, 0.0, 1.0]), (3, None)]
+    found = near_vectors.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted((row.vec_id or 0, row.n_links, row.component_id, row.kept) for row in found) == [
+        (0, 3, 7, False), (3, 0, 3, True), (7, 3, 7, True), (7, 3, 7, True), (7, 3, 7, True), (9, 0, 9, True)]
