@@ -8,13 +8,17 @@ or outer white space is quoted, everything else is written as is.
 
 from __future__ import annotations
 
+import csv
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..config import materialize
 from ..feeds import FeedSpec
 from ..functions.columns import csv_field, csv_text
 from ..operators.aggregates import numbered_lines
 from ..operators.checks import ColumnContractError, columns_match
+from .published import publish_files
 
 
 def report_lines(df: DataFrame, order: list[str], descending: tuple[str, ...] = ()) -> DataFrame:
@@ -90,32 +94,60 @@ def write_report(df: DataFrame, order: list[str], path: str) -> int:
     return write_sorted(body, [alias[c] for c in order], header, path)
 
 
-def header_of(spark: SparkSession, path: str) -> list[str]:
-    """Column names of a headed CSV file, read without a schema (one file's first line)."""
-    first = spark.read.text(path).limit(1).collect()
-    if not first:
-        return []
-    line = first[0][0]
-    if line.startswith("\ufeff"):
-        line = line[1:]
-    return line.split(",")
+def publish_report(df: DataFrame, order: list[str], out: str, name: str) -> DataFrame:
+    """Writes a report as the plain file ``out/name`` in ascending ``order``; returns its rows so ordered."""
+    report = materialize(df, "report")
+    publish_files(report_lines(report, order).withColumn("report", F.lit(name)), [name], out)
+    return report.orderBy(*order)
+
+
+def file_headers(spark: SparkSession, path: str) -> DataFrame:
+    """``file, header`` for every text file under ``path`` that has a line: its first one.
+
+    One Spark job looks at all files. Within a file's first block Spark's row numbers follow the lines.
+    """
+    lines = spark.read.text(path).select(
+        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("at"))
+    first = lines.where("start = 0").groupBy("file").agg(F.min_by("value", "at").alias("header"))
+    return first.select("file", F.regexp_replace("header", "^\ufeff", "").alias("header"))
+
+
+def files_by_contract(
+    spark: SparkSession, path: str, specs: tuple[FeedSpec, ...]
+) -> tuple[list[tuple[FeedSpec, list[str]]], list[tuple[str, list[str]]]]:
+    """The files under ``path`` by the contract that their header equals, and the rest with their columns."""
+    matched: dict[int, list[str]] = {}
+    rejected = []
+    for file, header in file_headers(spark, path).orderBy("file").collect():
+        columns = next(csv.reader([header]), [])
+        version = next((k for k, spec in enumerate(specs) if columns_match(columns, spec)), None)
+        if version is None:
+            rejected.append((file, columns))
+        else:
+            matched.setdefault(version, []).append(file)
+    return [(specs[k], matched[k]) for k in sorted(matched)], rejected
 
 
 def read_feed_csv(
     spark: SparkSession, path: str, spec: FeedSpec, multi_line: bool = False
 ) -> DataFrame:
-    """Typed scan of one headed feed file, after checking its header against the contract.
+    """Typed scan of headed feed files, after checking every file's header against the contract.
 
-    With an explicit schema Spark binds columns by position, so the header is checked
-    separately first. Only empty fields are null; a field that does not fit its type fails
-    the read.
+    ``path`` is one file or a folder of them. With an explicit schema Spark binds columns by
+    position, so the headers are checked separately first, and the error names every file that
+    differs. Only empty fields are null; a field that does not fit its type fails the read.
+    ``multi_line`` admits line breaks within quoted fields, at the price that files aren't split.
     """
-    found = header_of(spark, path)
-    if not columns_match(found, spec):
-        raise ColumnContractError(
-            f"{path}: header differs from the {spec.name} contract; "
-            f"expected {spec.columns}, found {found}"
-        )
+    matched, rejected = files_by_contract(spark, path, (spec,))
+    if rejected or not matched:
+        found = "; ".join(f"{file}: {columns}" for file, columns in rejected) or f"{path}: no header"
+        raise ColumnContractError(f"headers differ from the {spec.name} contract; expected {spec.columns}, found {found}")
+    return scan_feed_csv(spark, matched[0][1], spec, multi_line)
+
+
+def scan_feed_csv(spark: SparkSession, files: list[str], spec: FeedSpec, multi_line: bool) -> DataFrame:
+    """The rows of files whose headers are known to equal the contract."""
     return (
         spark.read.schema(spec.schema)
         .option("header", True)
@@ -125,5 +157,5 @@ def read_feed_csv(
         .option("dateFormat", "yyyy-MM-dd")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
+        .csv(files)
     )

@@ -9,7 +9,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-FEED_TABLES = ("doses", "registrations", "reservations", "vaccine_names", "feed_lines")
+FEED_TABLES = ("doses", "registrations", "reservations", "vaccine_names", "feed_lines", "dose_demographics", "population")
 
 
 @pytest.fixture(scope="session")
