@@ -81,6 +81,9 @@ REGISTRATIONS = FeedSpec(
     ),
 )
 
+# The same feed as first published, before gate status, priority group and blocking were added.
+FIRST_REGISTRATIONS = FeedSpec("registrations", T.StructType(REGISTRATIONS.schema.fields[:10]))
+
 # Site capacity per day and vaccination calendar.
 RESERVATIONS = FeedSpec(
     "reservations",

@@ -338,3 +338,13 @@ SELECT date_trunc('week', datum)::DATE AS week, kraj_nazev AS region,
 FROM clean WHERE datum IS NOT NULL AND kraj_nazev IS NOT NULL
 GROUP BY 1, 2 ORDER BY 1, 2
 """
+
+CLEAN_DOSES_NUMBERED_WITH_RUNNING_TOTAL = f"""
+WITH clean AS ({CLEAN_DOSE_ROWS.strip().rstrip(';')}),
+numbered AS (
+  SELECT *, ROW_NUMBER() OVER w AS row_no, SUM(COALESCE(pocet_davek, 0)) OVER (w ROWS UNBOUNDED PRECEDING) AS total
+  FROM clean WINDOW w AS (ORDER BY datum, id))
+SELECT ((row_no - 1) // 20000 + 1)::INT AS file_no, row_no, id, datum, vakcina, vakcina_kod, poradi_davky, kraj_nazev, kraj_nuts_kod,
+  orp_bydliste, orp_bydliste_kod, pocet_davek, total::BIGINT AS total_vaccinations
+FROM numbered
+"""
