@@ -10,9 +10,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..config import job_dir
+from ..config import job_dir, materialize
 from ..feeds import FIRST_DOSE_DATE
-from ..operators.checks import require_first_date
+from ..functions.columns import fill_missing
+from ..operators.checks import require_first_date, require_known
+from ..operators.dictionary import Dictionary, known_flag
 from . import doses as dose_reports
 
 AGGREGATE_KEYS = ("datum", "vaccine", "poradi_davky", "kraj_nazev")
@@ -96,6 +98,51 @@ def merge_aggregate(spark: SparkSession, new: DataFrame, path: str) -> list:
     return months
 
 
+def merge_difference(
+    spark: SparkSession, old: DataFrame, new: DataFrame, dictionary: Dictionary, path: str
+) -> list:
+    """Applies what ``new`` dose rows add and ``old`` ones take away to the stored aggregate.
+
+    The two are compared as multisets: new rows count once, old ones minus once, and what is equal in
+    both cancels out inside each task before the only shuffle. They may be two whole snapshots, or only
+    the rows of files that were replaced, so the aggregate needn't be rebuilt from the feed. An unknown
+    vaccine name among the differences fails before any write. Returns the rewritten months.
+    """
+    columns = ["vakcina", *dose_reports.CUBE_KEYS, "pocet_davek"]
+    signed = new.select(*columns, F.lit(1).alias("sign")).unionAll(old.select(*columns, F.lit(-1).alias("sign")))
+    changes = materialize(
+        signed.where(F.col("vakcina").isNotNull())
+        .groupBy("vakcina", *dose_reports.CUBE_KEYS)
+        .agg(F.sum(F.col("sign") * fill_missing("pocet_davek")).alias("dose_sum"), F.sum("sign").alias("n_rows"))
+        .where((F.col("dose_sum") != 0) | (F.col("n_rows") != 0)),
+        "dose_changes",
+    )
+    labelled = dictionary.attach(changes)
+    require_known(labelled, "vakcina", known_flag, weight="n_rows")
+    month = F.trunc("datum", "month")
+    months = [r.month for r in changes.select(month.alias("month")).distinct().collect()]
+    if not months:
+        return []
+    stored = spark.read.parquet(path)
+    touched = stored.where(F.col("month").isin(months)).select(*AGGREGATE_COLUMNS)
+    merged = touched.unionByName(dose_reports.shared_aggregate(labelled)).groupBy(*AGGREGATE_KEYS).agg(
+        F.sum("dose_sum").alias("dose_sum"), F.sum("n_rows").alias("n_rows"))
+    merged = materialize(merged.where(F.col("n_rows") != 0), "merged_months")
+    if merged.select(month).distinct().count() < len(months):
+        # A month without rows can only be removed by writing the table anew.
+        rest = materialize(stored.where(~F.col("month").isin(months)).select(*AGGREGATE_COLUMNS), "other_months")
+        store_aggregate(rest.unionByName(merged), path)
+    else:
+        (
+            merged.withColumn("month", month)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("month")
+            .parquet(path)
+        )
+    return months
+
+
 # ---------------------------------------------------------------------------- id-keyed feed
 
 

@@ -101,7 +101,7 @@ def publish_report(df: DataFrame, order: list[str], out: str, name: str) -> Data
     return report.orderBy(*order)
 
 
-def file_headers(spark: SparkSession, path: str) -> DataFrame:
+def file_headers(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """``file, header`` for every text file under ``path`` that has a line: its first one.
 
     One Spark job looks at all files. Within a file's first block Spark's row numbers follow the lines.
@@ -114,7 +114,7 @@ def file_headers(spark: SparkSession, path: str) -> DataFrame:
 
 
 def files_by_contract(
-    spark: SparkSession, path: str, specs: tuple[FeedSpec, ...]
+    spark: SparkSession, path: str | list[str], specs: tuple[FeedSpec, ...]
 ) -> tuple[list[tuple[FeedSpec, list[str]]], list[tuple[str, list[str]]]]:
     """The files under ``path`` by the contract that their header equals, and the rest with their columns."""
     matched: dict[int, list[str]] = {}
@@ -130,11 +130,11 @@ def files_by_contract(
 
 
 def read_feed_csv(
-    spark: SparkSession, path: str, spec: FeedSpec, multi_line: bool = False
+    spark: SparkSession, path: str | list[str], spec: FeedSpec, multi_line: bool = False
 ) -> DataFrame:
     """Typed scan of headed feed files, after checking every file's header against the contract.
 
-    ``path`` is one file or a folder of them. With an explicit schema Spark binds columns by
+    ``path`` is one file, a folder of them, or a list. With an explicit schema Spark binds columns by
     position, so the headers are checked separately first, and the error names every file that
     differs. Only empty fields are null; a field that does not fit its type fails the read.
     ``multi_line`` admits line breaks within quoted fields, at the price that files aren't split.

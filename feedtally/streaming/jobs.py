@@ -9,7 +9,9 @@ functions as the batch jobs, then replaces the report table. Late and repeated r
 update their group, which revises that date and every later running total.
 
 The runs use ``availableNow`` triggers and a checkpoint under the shared folder; running
-again resumes from the checkpoint and processes only new input files.
+again resumes from the checkpoint and processes only new input files. File streams know files
+by their paths, so after a file has been replaced under its old name a job starts anew and reads
+all files again: its result always equals the batch report.
 """
 
 from __future__ import annotations
@@ -20,13 +22,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import job_dir
-from ..feeds import DOSES, FEEDS, REGISTRATIONS, RESERVATIONS
+from ..feeds import DOSES, FEEDS, FIRST_DOSE_DATE, REGISTRATIONS, RESERVATIONS
 from ..functions.columns import fill_missing
-from ..operators.checks import require_known
+from ..operators.checks import require_first_date, require_known
 from ..operators.dictionary import KNOWN, Dictionary, known_flag, recode_all_strings
 from ..plans import doses as dose_reports
 from ..plans.doses import load_dictionary
 from ..plans.feed_files import read_or_none, ingest_files, read_log
+from ..sources.tracked_files import listing
 
 BatchFn = Callable[[DataFrame, int], None]
 LINES_SCHEMA = "file_id bigint, feed string, line_no int, text string"
@@ -67,6 +70,27 @@ def run_available(stream: DataFrame, mode: str, state: str, on_batch: BatchFn) -
     query.awaitTermination()
 
 
+def resumable(spark: SparkSession, path: str, state: str) -> str:
+    """The folder under ``state`` to go on from: a fresh one once a known file of ``path`` was replaced.
+
+    Files that were removed since, say to an archive, do not count as replaced.
+    """
+    files, known = listing(spark, path), read_or_none(spark, f"{state}/inputs")
+    run = known.agg(F.max("run")).first()[0] if known is not None else 0
+    if known is not None:
+        before = known.where(F.col("run") == run).select("path", F.struct("length", "modified").alias("before"))
+        now = files.select("path", F.struct("length", "modified").alias("now"))
+        if before.join(now, "path").where("before <> now").limit(1).count():
+            run += 1
+    files.write.mode("overwrite").parquet(f"{state}/inputs/run={run}")
+    return f"{state}/{run}"
+
+
+def job_state(spark: SparkSession, name: str, folder: str, table: str) -> str:
+    """Where the job ``name`` goes on reading ``table`` of ``folder``."""
+    return resumable(spark, f"{folder}/{table}.parquet", job_dir(spark, name, folder))
+
+
 def replace_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
@@ -206,7 +230,7 @@ def _dose_job(spark, folder, name, report, columns, check=True) -> DataFrame:
         spark,
         read_feed_stream(spark, folder, DOSES, "doses.parquet"),
         load_dictionary(spark, folder),
-        job_dir(spark, name, folder),
+        job_state(spark, name, folder, DOSES.name),
         report,
         check,
     )
@@ -244,14 +268,21 @@ def doses_by_manufacturer_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def doses_national_series_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The series over all rows so far; fails unless it starts on the campaign's first day.
+
+    That is checked once everything available has been read, as the first day's rows may come last.
+    A failed check leaves the stream ready to go on.
+    """
     dictionary = load_dictionary(spark, folder)
-    return _dose_job(
+    series = _dose_job(
         spark,
         folder,
         "doses_national_series_stream",
-        lambda cube: dose_reports.national_series(cube, dictionary),
+        lambda cube: dose_reports.national_series(cube, dictionary, check=False),
         ["date", "vaccine", *dose_reports.MEASURES],
-    ).orderBy("date")
+    )
+    require_first_date(series.withColumn("date", F.col("date").cast("date")), "date", FIRST_DOSE_DATE)
+    return series.orderBy("date")
 
 
 def unknown_vaccine_names_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -273,7 +304,7 @@ def doses_clean_stream(spark: SparkSession, folder: str) -> DataFrame:
     out = clean_dose_stream(
         read_feed_stream(spark, folder, DOSES, "doses.parquet"),
         load_dictionary(spark, folder),
-        job_dir(spark, "doses_clean_stream", folder),
+        job_state(spark, "doses_clean_stream", folder, DOSES.name),
     )
     return read_result(spark, out, DOSES.columns)
 
@@ -281,7 +312,7 @@ def doses_clean_stream(spark: SparkSession, folder: str) -> DataFrame:
 def _record_job(spark, folder, feed, name, report, columns) -> DataFrame:
     out = record_count_stream(
         read_feed_stream(spark, folder, FEEDS[feed], f"{feed}.parquet"),
-        job_dir(spark, name, folder),
+        job_state(spark, name, folder, feed),
         report,
     )
     return read_result(spark, out, columns)
@@ -339,6 +370,6 @@ def reservations_by_date_stream(spark: SparkSession, folder: str) -> DataFrame:
 def feed_lines_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     lines = table_stream(spark, f"{folder}/feed_lines.parquet", LINES_SCHEMA)
     return ingest_line_stream(
-        spark, lines, job_dir(spark, "feed_lines_stream_ingest", folder)
+        spark, lines, job_state(spark, "feed_lines_stream_ingest", folder, "feed_lines")
     ).orderBy("file_id")
 
