@@ -42,36 +42,38 @@ def resolve(captures: DataFrame) -> DataFrame:
     they differ, and ``missing`` without an earlier response. Resolved revisits get the response's
     headers, updated by their own but for those in ``KEPT_HEADERS``; others keep theirs. Of
     responses at the same moment the largest record_id counts. Rows without a URL or time are
-    ``missing``. Repeated rows are resolved each time.
+    ``missing``. Repeated rows are resolved each time, and a record_id may be null or shared by other
+    captures, as rows are told apart by a number of their own.
 
     Responses are first reduced to the last one of each URL and hour. A revisit then looks within
     its own hour and, failing that, at the last response of earlier hours, so a popular URL is
     never sorted as a whole. Revisits of one response fetch its headers in up to ``PARTS`` tasks.
     """
     rows = captures.where(F.col("status").isin(200, 304)).select(
-        "record_id", "url", "captured", (F.col("status") == 304).alias("revisit"), _lowered(F.col("headers")).alias("headers"))
-    rows = rows.withColumns({"_page": canonical_url(F.col("url")), "_at": F.unix_micros("captured"), "_hour": F.date_trunc("hour", "captured")})
-    found = F.when(~F.col("revisit"), F.struct("_at", "record_id", F.col("headers")["etag"].alias("tag"), F.col("headers")["last-modified"].alias("day")))
-    small = rows.select("record_id", "revisit", "_page", "_at", "_hour", found.alias("_found")).where("_page is not null and _at is not null")
+        F.monotonically_increasing_id().alias("_row"), "record_id", "url", "captured", (F.col("status") == 304).alias("revisit"), _lowered(F.col("headers")).alias("headers"))
+    rows = materialize(rows, "captures").withColumns({"_page": canonical_url(F.col("url")), "_at": F.unix_micros("captured"), "_hour": F.date_trunc("hour", "captured")})
+    found = F.when(~F.col("revisit"), F.struct("_at", "record_id", "_row", F.col("headers")["etag"].alias("tag"), F.col("headers")["last-modified"].alias("day")))
+    small = rows.select("_row", "record_id", "revisit", "_page", "_at", "_hour", found.alias("_found")).where("_page is not null and _at is not null")
     hours = small.groupBy("_page", "_hour").agg(F.max("_found").alias("_last"))
     hours = hours.withColumn("_earlier", F.last("_last", ignorenulls=True).over(W.partitionBy("_page").orderBy("_hour").rowsBetween(W.unboundedPreceding, -1)))
     within = F.max("_found").over(W.partitionBy("_page", "_hour").orderBy("_at").rangeBetween(W.unboundedPreceding, -1))
     matched = small.withColumn("_within", within).where("revisit").join(hours.select("_page", "_hour", "_earlier"), ["_page", "_hour"])
-    matched = matched.select("record_id", F.coalesce("_within", "_earlier").alias("_response")).distinct()
+    matched = matched.select("_row", F.coalesce("_within", "_earlier").alias("_response"))
     matched = materialize(matched, "revisit-responses")
-    revisits = rows.where("revisit").join(matched, "record_id", "left")
-    stored = rows.where("not revisit").groupBy(F.col("record_id").alias("response_id")).agg(F.first("headers").alias("_stored"))
-    turn = F.xxhash64("record_id")
+    revisits = rows.where("revisit").join(matched, "_row", "left")
+    stored = rows.where("not revisit").select(F.col("_row").alias("_of"), F.col("headers").alias("_stored"))
+    turn = F.xxhash64("_row")
     part = F.pmod(turn, F.lit(PARTS))
-    wanted = matched.where("_response is not null").select(F.col("_response.record_id").alias("response_id"), part.alias("_part")).distinct()
-    stored = stored.join(wanted, "response_id")
+    wanted = matched.where("_response is not null").select(F.col("_response._row").alias("_of"), part.alias("_part")).distinct()
+    stored = stored.join(wanted, "_of")
     tag, day = F.col("headers")["etag"], F.col("headers")["last-modified"]
     weak = r"\AW/"
     same = F.when(tag.isNotNull(), F.regexp_replace(tag, weak, "") == F.regexp_replace(F.col("_response.tag"), weak, "")).when(
         day.isNotNull(), day == F.col("_response.day")).otherwise(True)
     outcome = F.when(F.col("_response").isNull(), "missing").when(F.coalesce(same, F.lit(False)), "resolved").otherwise("changed")
     judged = revisits.withColumn("outcome", outcome).withColumn("response_id", F.when(F.col("outcome") != "missing", F.col("_response.record_id")))
-    judged = judged.withColumn("_part", F.when(F.col("response_id").isNull(), turn).otherwise(part)).join(stored, ["response_id", "_part"], "left")
+    judged = judged.withColumn("_of", F.col("_response._row")).withColumn("_part", F.when(F.col("_of").isNull(), turn).otherwise(part))
+    judged = judged.join(stored, ["_of", "_part"], "left")
     updates = F.map_filter("headers", lambda name, _: ~name.isin(*KEPT_HEADERS))
     merged = F.map_concat(F.map_filter("_stored", lambda name, _: ~F.coalesce(F.array_contains(F.map_keys(updates), name), F.lit(False))), updates)
     return judged.select("record_id", "url", "captured", "outcome", "response_id",
