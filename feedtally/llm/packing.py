@@ -16,6 +16,8 @@ from .tokens import encode
 WINDOW = 2_048
 GROUP = 256
 GRAIN = 512
+# Differencing holds a number for each piece and window of a group.
+NUMBERS = 1 << 21
 
 
 def pack(docs: DataFrame, window: int = WINDOW, end_id: int = 1, tokenizer_folder: str | None = None) -> DataFrame:
@@ -25,8 +27,8 @@ def pack(docs: DataFrame, window: int = WINDOW, end_id: int = 1, tokenizer_folde
     piece's ids as little-endian 32-bit numbers. Each document ends with ``end_id``, so an empty or
     null text is that id alone. Whole windows of a long document are sequences of their own. What
     is left is cut into pieces of at most ``GRAIN`` ids, and Karmarkar-Karp differencing deals those
-    of about ``GROUP`` windows to as many sequences as hold them; while the fullest is beyond the
-    window, their number rises. Each task packs its own rows and holds one such group at a time.
+    of about ``GROUP`` windows, or fewer if they are many and short, to as many sequences as hold
+    them; while the fullest is beyond the window, their number rises. Each task packs its own rows and holds one such group at a time.
     Repeated rows are packed each time. ``sequence_id`` is unique, but has gaps.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -43,7 +45,7 @@ def pack(docs: DataFrame, window: int = WINDOW, end_id: int = 1, tokenizer_folde
                     sequence += 1
                 rest += [(doc_id, start, ids[start : start + GRAIN], len(ids)) for start in range(full, len(ids), GRAIN)]
                 waiting += len(ids) - full
-                if waiting >= GROUP * window:
+                if waiting >= GROUP * window or len(rest) * (waiting // window + 1) >= NUMBERS:
                     placed, sequence = _placed(rest, window, sequence)
                     yield _batch(placed, batch.schema.field(0).type)
                     rest, waiting = [], 0
