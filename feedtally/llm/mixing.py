@@ -49,15 +49,16 @@ def mix(docs: DataFrame, weights: DataFrame, most: int = 3, seed: int = 0) -> Da
     a part is taken. Bucket sums and then the hashes of one bucket for each source find that
     document, and the few figures of each source are joined back in ``SALTS`` copies, so no task sees a
     whole source. Reruns agree. Repeated rows share a hash and are taken
-    alike; documents of size 0 are never partly taken.
+    alike; documents of size 0 are never partly taken. Columns of ``docs`` that are named like a new
+    one are replaced.
     """
-    docs = docs.withColumn("_turn", F.xxhash64(F.lit(seed), "doc_id")).withColumn("_bucket", F.shiftright("_turn", 52))
+    docs = docs.drop("source_size", "target", "copies", "part").withColumn("_turn", F.xxhash64(F.lit(seed), "doc_id")).withColumn("_bucket", F.shiftright("_turn", 52))
     sums = docs.groupBy("source", "_bucket").agg(F.sum("size").alias("held"))
     sources = sums.groupBy("source").agg(F.sum("held").alias("source_size"))
     sources = _joined(sources, weights)
     goal = F.round("target").cast("long")
     sources = targets(sources, most).withColumns({
-        "whole": F.coalesce(F.expr("cast(round(target) as bigint) div nullif(source_size, 0)"), F.lit(0)),
+        "_whole": F.coalesce(F.expr("cast(round(target) as bigint) div nullif(source_size, 0)"), F.lit(0)),
         "rest": F.coalesce(F.try_mod(goal, F.col("source_size")), F.lit(0))})
     running = F.sum("held").over(W.partitionBy("source").orderBy("_bucket"))
     filling = _joined(sums.withColumn("upto", running), sources.select("source", "rest"))
@@ -66,12 +67,12 @@ def mix(docs: DataFrame, weights: DataFrame, most: int = 3, seed: int = 0) -> Da
     hashes = _joined(hashes, filling, "_bucket").withColumn("upto", F.sum("held").over(W.partitionBy("source").orderBy("_turn")))
     last = hashes.where("upto > left and upto - held <= left").select(
         "source", F.col("_turn").alias("_last"), ((F.col("left") - F.col("upto") + F.col("held")) / F.col("held")).alias("_share"))
-    plan = _joined(sources.select("source", "source_size", "target", "whole"), last, how="left")
+    plan = _joined(sources.select("source", "source_size", "target", "_whole"), last, how="left")
     plan = materialize(plan.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))), "source-plan")
     taken = _joined(docs.withColumn("_salt", F.pmod("_turn", F.lit(SALTS)).cast("int")), plan, "_salt")
-    return taken.withColumn("copies", F.col("whole") + F.coalesce((F.col("_turn") < F.col("_last")).cast("int"), F.lit(0))).withColumn(
+    return taken.withColumn("copies", F.col("_whole") + F.coalesce((F.col("_turn") < F.col("_last")).cast("int"), F.lit(0))).withColumn(
         "part", F.when(F.col("_turn") == F.col("_last"), F.floor(F.col("size") * F.col("_share"))).otherwise(0)).drop(
-        "_turn", "_bucket", "_salt", "_last", "_share", "whole")
+        "_turn", "_bucket", "_salt", "_last", "_share", "_whole")
 
 
 def _joined(left: DataFrame, right: DataFrame, *also: str, how: str = "inner") -> DataFrame:

@@ -20,7 +20,6 @@ from .arrow import of_texts
 from .spelling import FuzzyLexicon
 
 SAMPLE = 20_000
-MOST_TERMS = 20_000
 EVIDENCE = 10.0
 STEM = 8
 WINDOW = 6
@@ -67,7 +66,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityMod
     terms = terms.withColumn("evidence", F.col("t") * F.log(F.col("t") / chance) - F.col("t") + chance).withColumn(
         "weight", F.log((F.col("t") + 0.5) / (size[1] + 1)) - F.log((F.col("n") - F.col("t") + 0.5) / (size[0] + 1)))
     best = terms.where((F.col("t") > 2) & (F.col("evidence") >= EVIDENCE) & (F.col("weight") > 2)).orderBy(
-        F.desc("evidence"), "term").limit(MOST_TERMS).collect()
+        F.desc("evidence"), "term").collect()
     known = _longest(best)
     seen = texts.select("toxic", _measured(known)("text").alias("found")).select("toxic", "found.*").toPandas()
     return ToxicityModel(known, _logistic(seen[list(MEASURES)].to_numpy(), seen["toxic"].to_numpy(float)))
