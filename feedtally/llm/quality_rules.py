@@ -12,8 +12,10 @@ from ..config import materialize
 from .mixing import WORD
 
 SAMPLE = 1_000
+REPEATS = 16
 
-# What each rule rejects, as SQL over the text and its measures.
+# What each rule rejects, as SQL over the text and its measures: markup and tables, joined or cut-up
+# words, boilerplate lines, shouting, teasers that end in dots, and bare lists.
 RULES = {
     "symbols": "10 * n_symbols > n_words",
     "word_length": "word_chars < 2 * n_words or word_chars > 25 * n_words",
@@ -66,18 +68,30 @@ def measured(docs: DataFrame, width: int = 5) -> DataFrame:
 
 
 def rule_order(docs: DataFrame, rules: dict[str, str]) -> list[str]:
-    """Rules by the share of texts they reject for each second they take, best first.
+    """Rules by the share of texts they reject for each second they take, best first; then the quickest.
 
-    Both are estimated on the documents that the base rules keep of about ``SAMPLE`` from all over the table.
+    Both are estimated on the documents that the base rules keep of about ``SAMPLE`` from all over the
+    table. A first pass counts rejections and warms up. A second one runs each rule over the sample
+    ``REPEATS`` times, so that the rule and not the job takes the time, less what a rule that does
+    nothing takes.
     """
     part = measured(docs.sample(min(1.0, SAMPLE / max(1, docs.count())), seed=0)).where(~base_failed())
     part = materialize(part.select("text", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"), "rule-sample")
-    gain = {}
-    for name, rule in rules.items():
+    often = part.withColumn("turn", F.explode(F.sequence(F.lit(1), F.lit(REPEATS))))
+
+    def share(texts: DataFrame, rule: str) -> float:
+        return texts.agg(F.avg(F.coalesce(F.expr(rule), F.lit(False)).cast("int"))).first()[0] or 0.0
+
+    def seconds(rule: str) -> float:
         began = time.perf_counter()
-        rejected = part.agg(F.avg(F.coalesce(F.expr(rule), F.lit(False)).cast("int"))).first()[0] or 0.0
-        gain[name] = rejected / max(time.perf_counter() - began, 1e-3)
-    return sorted(rules, key=lambda x: -gain[x])
+        share(often, rule)
+        return time.perf_counter() - began
+
+    rejected = {name: share(part, rule) for name, rule in rules.items()}
+    idle = "char_length(text) < 0"
+    start = min(seconds(idle) for _ in range(2))
+    cost = {name: max(seconds(rule) - start, 1e-3) for name, rule in rules.items()}
+    return sorted(rules, key=lambda x: (-rejected[x] / cost[x], cost[x]))
 
 
 def base_failed() -> Column:
@@ -89,7 +103,8 @@ def judge(docs: DataFrame, rules: dict[str, str] | None = None) -> DataFrame:
     """``docs`` with their measures, ``base_failed`` and ``kept``.
 
     The rules run one after another until one rejects, in the order that ``rule_order`` finds; the
-    order changes the work, never the verdict. Null and empty texts fail the base rules.
+    order changes the work, never the verdict. Null and empty texts fail the base rules. Columns named
+    like a measure or verdict are replaced.
     """
     rules = RULES if rules is None else rules
     order = rule_order(docs, rules) if len(rules) > 1 else list(rules)
