@@ -18,7 +18,9 @@ from .semi_markov import Segment, best_segments, fit
 from .spans import SPANS, in_order
 
 KINDS = ["email", "ip", "card", "phone"]
-MOST_TOKENS = 15
+# The longest entities looked for: an address with seven words and six marks such as [dot] between them,
+# and a number in seven groups, one more than French phone numbers with their country have.
+MOST_TOKENS = 25
 MOST_GROUPS = 7
 NEAR = 40
 
@@ -35,6 +37,7 @@ _TOKEN = re.compile(r"[^\W_]+|[^\w\s]|_")
 # Words that announce a kind of personal data.
 CUES = {
     "tel": "phone", "phone": "phone", "telephone": "phone", "call": "phone", "fax": "phone", "mobile": "phone", "telefon": "phone", "teléfono": "phone",
+    "tél": "phone", "téléphone": "phone", "móvil": "phone", "handy": "phone", "portable": "phone", "anruf": "phone", "appelez": "phone", "llame": "phone", "ring": "phone",
     "card": "card", "visa": "card", "mastercard": "card", "karte": "card", "carte": "card", "tarjeta": "card",
     "ip": "ip", "host": "ip", "server": "ip", "address": "ip",
     "mail": "email", "email": "email", "contact": "email", "write": "email",
@@ -166,7 +169,7 @@ def _number_features(text: str, inner: str, start: int, end: int) -> tuple[str,
 
 def _email_features(text: str, inner: str, start: int, end: int) -> tuple[str, ...]:
     name, _, host = (x.strip() for x in _AT.sub("@", inner, count=1).partition("@"))
-    host = re.sub(r"\s?[(\[{]\s?dot\s?[)\]}]\s?", ".", host, flags=re.IGNORECASE)
+    name, host = (re.sub(r"\s?[(\[{]\s?dot\s?[)\]}]\s?", ".", x, flags=re.IGNORECASE) for x in (name, host))
     found = ["any", f"spaces before {min(2, len(name.split()) - 1)}", f"spaces after {min(2, len(host.split()) - 1)}", f"dots {min(3, host.count('.'))}"]
     found.append("domain" if re.fullmatch(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}", host) else "no domain")
     found.append("name" if re.fullmatch(r"[A-Za-z0-9._%+-]+", name) else "no name")
@@ -204,11 +207,23 @@ def examples(count: int, seed: int) -> list[tuple[str, list[tuple[str, int, int]
 
     def email() -> str:
         at, dot = rng.choice([(" (at) ", " (dot) "), (" [at] ", " [dot] "), ("(at)", "(dot)"), (" [at] ", "."), (" {at} ", "."), ("(at)", ".")])
-        return f"{rng.choice([word(), f'{word()}.{word()}', word() + digits(2)])}{at}{dot.join([word(), *([word()] if rng.random() < 0.4 else []), rng.choice(['com', 'org', 'net', 'de', 'fr'])])}"
+        return f"{rng.choice([word(), f'{word()}.{word()}', f'{word()}{dot}{word()}', word() + digits(2)])}{at}{dot.join([word(), *([word()] if rng.random() < 0.4 else []), rng.choice(['com', 'org', 'net', 'de', 'fr'])])}"
 
     def phone() -> str:
         a, b, c = rng.choice("23456789") + digits(2), digits(3), digits(4)
-        return rng.choice([f"({a}) {b}-{c}", f"{a}-{b}-{c}", f"{a}.{b}.{c}", f"1-{a}-{b}-{c}", f"({a}) {b} {c}"])
+        if rng.random() < 0.4:
+            return rng.choice([f"({a}) {b}-{c}", f"{a}-{b}-{c}", f"{a}.{b}.{c}", f"1-{a}-{b}-{c}", f"({a}) {b} {c}"])
+        # National numbers begin with 0 in Britain, Germany and France.
+        mark = rng.choice(" .-") if rng.random() < 0.4 else " "
+        return rng.choice([
+            mark.join([f"0{rng.randint(1, 9)}", *(digits(2) for _ in range(4))]), f"0{rng.choice('23')}{digits(1)} {digits(4)} {digits(4)}", f"(0{digits(2)}) {digits(4)} {digits(4)}",
+            f"07{digits(3)} {digits(6)}", f"01{digits(3)} {digits(6)}", f"0{rng.randint(2, 9)}{digits(1)}{rng.choice(' /-')}{digits(rng.randint(6, 8))}",
+            f"0{rng.randint(15, 17)}{digits(1)}{rng.choice(' /-')}{digits(rng.randint(7, 8))}", f"(0{rng.randint(2, 9)}{digits(1)}) {digits(rng.randint(6, 8))}"])
+
+    def announced_phone() -> str:
+        """Spanish numbers look like any other unless a word announces them."""
+        first = rng.choice("6789") + digits(2)
+        return rng.choice([f"{first} {digits(3)} {digits(3)}", f"{first} {digits(2)} {digits(2)} {digits(2)}", f"9{digits(1)} {digits(3)} {digits(2)} {digits(2)}", first + digits(6)])
 
     def ip() -> str:
         most = rng.choice([9, 99, 255, 255])
@@ -222,13 +237,14 @@ def examples(count: int, seed: int) -> list[tuple[str, list[tuple[str, int, int]
         return rng.choice([
             short_list(), short_list(), day, f"{day} {rng.randint(10, 23)}:{digits(2)}:{digits(2)}", f"{digits(2)}/{digits(2)}/{digits(4)} {digits(2)}:{digits(2)}", f"{digits(1)},{digits(3)},{digits(3)}.00",
             digits(rng.randint(7, 19)), f"978-{digits(1)}-{digits(2)}-{digits(6)}-{digits(1)}", f"3.{digits(9)}", f"#{digits(8)}", f"{digits(4)}-{digits(4)}",
-            f"{digits(2)}.{digits(1)}.{digits(1)}-{digits(5)}", " ".join(digits(rng.randint(1, 5)) for _ in range(rng.randint(3, 7))), f"{word()} (at) {word()} {word()}"])
+            f"{digits(2)}.{digits(1)}.{digits(1)}-{digits(5)}", " ".join(str(rng.randint(1, 99_999)) for _ in range(rng.randint(3, 7))), f"{word()} (at) {word()} {word()}"])
 
     made = []
     for _ in range(count):
         text, spans = " ".join(word() for _ in range(rng.randint(0, 4))), []
-        for kind, make in rng.sample([("email", email), ("ip", ip), ("card", card), ("phone", phone), ("", other), ("", other)], 2):
-            cue = rng.choice([x for x, y in CUES.items() if y == kind]) + rng.choice([" ", ": "]) if kind and rng.random() < 0.4 else ""
+        for kind, make in rng.sample([("email", email), ("ip", ip), ("card", card), ("phone", phone), ("phone", announced_phone), ("", other), ("", other)], 2):
+            announced = kind and (make is announced_phone or rng.random() < 0.4)
+            cue = rng.choice([x for x, y in CUES.items() if y == kind]) + rng.choice([" ", ": "]) if announced else ""
             text += " " * bool(text) + cue
             entity = make()
             if kind:

@@ -140,6 +140,60 @@ def test_revisits_find_the_latest_earlier_response(spark):
                 assert row.headers["x-from"] == str(record_id) and row.headers["content-length"] == str(last[0])
 
 
+def test_revisits_are_resolved_row_by_row(spark):
+    at = lambda minute: datetime(2024, 1, 1, 0, minute)
+    rows = [(5, "http://a.org", at(0), 200, {"ETag": "1", "X": "a"}), (5, "http://b.org", at(0), 200, {"ETag": "2", "X": "b"}),
+            (5, "http://a.org", at(1), 304, None), (5, "http://b.org", at(1), 304, None), (5, "http://b.org", at(1), 304, None), (None, "http://a.org", at(2), 304, None),
+            (None, "http://c.org", at(0), 200, {"X": "c"}), (8, "http://c.org", at(3), 304, None)]
+    schema = "record_id long, url string, captured timestamp, status int, headers map<string,string>"
+    found = revisits.resolve(spark.createDataFrame(rows, schema)).collect()
+    assert sorted((row.url, row.record_id or 0, row.outcome, row.response_id or 0, row.headers["x"]) for row in found) == [
+        ("http://a.org", 0, "resolved", 5, "a"), ("http://a.org", 5, "resolved", 5, "a"), ("http://b.org", 5, "resolved", 5, "b"),
+        ("http://b.org", 5, "resolved", 5, "b"), ("http://c.org", 8, "resolved", 0, "c")]
+    assert revisits.resolve(spark.createDataFrame([], schema)).count() == 0
+
+
+def test_a_mix_replaces_columns_named_like_its_own(spark):
+    names = ["source_size", "target", "copies", "part", "whole", "held", "weight", "rest"]
+    docs = spark.createDataFrame([(k, "ab"[k % 2], 5, *["x"] * len(names)) for k in range(20)], f"doc_id long, source string, size long, {', '.join(f'{x} string' for x in names)}")
+    mixed = mixing.mix(docs, spark.createDataFrame([("a", 1), ("b", 1)], "source string, weight int"))
+    rows = mixed.select("doc_id", "target", "copies", "part", "source_size", "whole", "held", "weight", "rest").collect()
+    assert len(rows) == 20 and all((row.target, row.copies, row.source_size, row.whole, row.held, row.weight, row.rest) == (50.0, 1, 50, "x", "x", "x", "x") for row in rows)
+    assert mixing.mix(docs.where("false"), spark.createDataFrame([], "source string, weight int")).count() == 0
+
+
+def test_the_cascade_keeps_what_every_rule_keeps(spark):
+    rng = random.Random(13)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(rng.randint(2, 8)))
+    marks = [word, lambda: word().upper(), lambda: "#", lambda: word() + "...\n", lambda: f"\n- {word()}", lambda: "\nsame line\n", lambda: word() * 9]
+    texts = [None, ""]
+    for _ in range(300):
+        often, rare = rng.choice(marks), rng.choice(marks)
+        texts.append(" ".join(rng.choice([word, word, often, often, rare])() for _ in range(rng.randint(8, 60))))
+    judged = quality_rules.judge(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"))
+    every = F.lit(True)
+    for rule in quality_rules.RULES.values():
+        every &= ~F.coalesce(F.expr(rule), F.lit(False))
+    rows = judged.select("base_failed", "kept", every.alias("every")).collect()
+    assert all(row.kept == (not row.base_failed and row.every) for row in rows)
+    assert 20 < sum(row.kept for row in rows) < 280 and any(not row.kept and not row.base_failed for row in rows)
+    assert quality_rules.judge(judged.where("false")).count() == 0
+
+
+def test_many_empty_and_short_texts_are_packed_in_bounded_groups(spark, monkeypatch):
+    from feedtally.llm import packing as module
+
+    seen = []
+    monkeypatch.setattr(module, "balanced_sets", lambda sizes, sets: seen.append(len(sizes) * sets) or balanced_sets(sizes, sets))
+    monkeypatch.setattr(module, "NUMBERS", 1 << 14)
+    pieces = [("", np.zeros(1), k) for k in range(9)]
+    assert len(module._placed([(k, 0, x, 1) for _, x, k in pieces], 4, 0)[0]) == 9 and seen
+    docs = spark.range(60_000).selectExpr("id as doc_id", "case when id % 3 = 0 then 'a' when id % 3 = 1 then '' end as text").coalesce(1)
+    windows = packing.pack(docs).groupBy("sequence_id").agg(F.sum("length").alias("n"), F.count("*").alias("pieces")).collect()
+    assert sum(row.pieces for row in windows) == 60_000 and sum(row.n for row in windows) == 80_000
+    assert max(row.n for row in windows) <= 2_048 and len(windows) <= 1.05 * 80_000 / 2_048 + 1
+
+
 def test_pipeline_drops_copies_and_masks_secrets(spark, scratch):
     rng = random.Random(1)
     texts = [" ".join("".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(80)) for _ in range(40)]

@@ -7,6 +7,7 @@ import re
 
 from feedtally.llm import personal_data, secret_scan
 from feedtally.llm.arrow import text_buffer
+from feedtally.llm.semi_markov import Segment, best_segments
 from feedtally.llm.trigrams import TrigramIndex, trigram_query
 
 import pyarrow as pa
@@ -55,6 +56,20 @@ def test_learnt_personal_data_on_unseen_sentences():
     assert right / (right + wrong) > 0.9 and right / (right + missed) > 0.9
 
 
+def test_the_best_cut_equals_the_best_of_all_cuts():
+    rng = random.Random(6)
+    for _ in range(200):
+        tokens = rng.randint(1, 7)
+        spans = {(a, b) for a, b in ((rng.randrange(tokens), rng.randint(1, tokens)) for _ in range(8)) if a < b}
+        segments = [Segment(a, b, kind, (f"{a} {b}",)) for a, b in spans for kind in ("x", "y")]
+        weights = {f"{s.kind} {s.features[0]}": rng.uniform(-1, 2) for s in segments}
+        score = lambda cut: sum(weights[f"{s.kind} {s.features[0]}"] for s in cut)
+        cuts = [[]]
+        for segment in segments:
+            cuts += [[*cut, segment] for cut in cuts if all(segment.last <= x.first or x.last <= segment.first for x in cut)]
+        assert score(best_segments(tokens, segments, weights)) == pytest.approx(max(map(score, cuts)))
+
+
 def test_personal_data_of_odd_rows(spark):
     rows = [(None, "x"), ("", "x"), ("write to a@b.org, a@b.org", "x"), ("7 " * 60_000, "x")]
     found = personal_data.find(spark.createDataFrame(rows, "text string, personal_data string")).collect()
@@ -125,3 +140,23 @@ def test_short_addresses_that_are_spelt_out(address):
 @pytest.mark.parametrize("text", ["steps 1, 2, 3, 4 and so on", "as shown [1] [2] [3] [4] before", "scores 3:1 2:0 in all", "on 1/2/20 or 3/4/21", "rows 1 2 3 4 5 6"])
 def test_short_lists_are_no_addresses(text):
     assert personal_data.spans_of(text, personal_data.trained()) == []
+
+
+# Sentences written by hand; numbers and names are made up.
+@pytest.mark.parametrize("text,kind,entity", [
+    ("tel 06 12 34 56 78", "phone", "06 12 34 56 78"), ("Telefon 030 1234567", "phone", "030 1234567"), ("teléfono 912 345 678", "phone", "912 345 678"),
+    ("call 020 7946 0958", "phone", "020 7946 0958"), ("My number is (020) 7946 0958.", "phone", "(020) 7946 0958"), ("móvil: 612 34 56 78, gracias", "phone", "612 34 56 78"),
+    ("Sie erreichen uns unter 0171 2345678 oder per Mail.", "phone", "0171 2345678"), ("Handy 0151/23456789", "phone", "0151/23456789"),
+    ("jane [dot] doe [at] example [dot] com", "email", "jane [dot] doe [at] example [dot] com"),
+    ("Please write to max(dot)muster(at)post(dot)example(dot)de today", "email", "max(dot)muster(at)post(dot)example(dot)de"),
+])
+def test_phones_and_addresses_as_people_of_four_languages_write_them(text, kind, entity):
+    found = personal_data.spans_of(text, personal_data.trained())
+    assert [(x["kind"], text[x["start"] : x["end"]]) for x in found] == [(kind, entity)]
+
+
+@pytest.mark.parametrize("text", [
+    "In 2019 wurden 1234 Stück verkauft.", "We sold 912 345 678 units.", "Le code est 75011 Paris, 12 rue X.", "the years 1999 2001 2015", "un prix de 12 500 000 euros", "am 12.03.2021 um 14:30",
+    "order 4500123456 shipped", "version 1.2.3 build 20230405"])
+def test_other_numbers_of_everyday_texts_are_left_alone(text):
+    assert personal_data.spans_of(text, personal_data.trained()) == []
