@@ -57,18 +57,24 @@ def fit(docs: DataFrame, grades: DataFrame, sample: int = SAMPLE) -> GradeModel:
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.binary())], ["grade", "shares"])
 
     found = of_texts(docs).select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("grade", "text").mapInArrow(counted, "grade int, shares binary")
-    found = materialize(found, "graded-texts").toPandas()
-    graded = found["grade"].to_numpy(int)
+    found = materialize(found, "graded-texts").toArrow()
+    graded = found.column("grade").to_numpy().astype(int)
     if not len(graded) or graded.min() == graded.max():
         top = int(graded.max(initial=0))
         return GradeModel(np.zeros(SLOTS), np.full(top, -30.0))
-    return _fitted(np.frombuffer(b"".join(found["shares"]), np.float32).reshape(-1, SLOTS), graded)
-
-
-def _fitted(shares: np.ndarray, grades: np.ndarray, steps: int = 400, rate: float = 0.05, ridge: float = 1e-3) -> GradeModel:
-    """Adam over weights, the first threshold, and the logarithms of the gaps between thresholds."""
-    scale = 1 / (shares.std(axis=0) + 1e-4)
-    rows, levels = (shares * scale).astype(np.float32), int(grades.max())
+    shares = np.empty((len(graded), SLOTS), np.float32)
+    for k, row in enumerate(found.column("shares")):
+        shares[k] = np.frombuffer(row.as_py(), np.float32)
+    del found
+    return _fitted(shares, graded)
+
+
+def _fitted(rows: np.ndarray, grades: np.ndarray, steps: int = 400, rate: float = 0.05, ridge: float = 1e-3) -> GradeModel:
+    """Adam over weights, the first threshold, and the logarithms of the gaps between thresholds; scales ``rows`` in place."""
+    squares = sum((part.astype(float) ** 2).sum(axis=0) for part in np.array_split(rows, 50)) / len(rows)
+    scale = 1 / (np.sqrt(np.maximum(squares - rows.mean(axis=0, dtype=float) ** 2, 0)) + 1e-4)
+    rows *= scale.astype(np.float32)
+    levels = int(grades.max())
     middle = rows.mean(axis=0)
     above = (grades[:, None] > np.arange(levels)).mean(axis=0).clip(0.001, 0.999)
     cuts = -np.log(above / (1 - above))
