@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedtally.config import materialize
+from feedtally.config import materialize, temporary_tables
 from feedtally.llm import mixing, near_texts, packing, secret_scan, toxicity
 from feedtally.llm.queries import turn_weights
 from feedtally.sources.tables import read_table
@@ -69,8 +69,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Applies all stages to ``documents`` in ``folder`` and returns the packed pieces."""
+    """Applies all stages to ``documents`` in ``folder`` and returns the packed pieces.
+
+    Each stage's result stays in the shared folder; the tables it used on the way are deleted.
+    """
     docs = read_table(spark, folder, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, folder), name.replace(" ", "-"))
+        with temporary_tables(spark):
+            docs = materialize(stage(spark, docs, folder), name.replace(" ", "-"), keep=True)
     return docs

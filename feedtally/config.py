@@ -13,8 +13,13 @@ import os
 import tempfile
 import uuid
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
 from pyspark.sql import DataFrame, SparkSession
 
+_TEMPORARY: ContextVar[list[str] | None] = ContextVar("temporary tables", default=None)
 _LOCAL_FALLBACK: dict[int, str] = {}
 
 
@@ -49,14 +54,35 @@ def job_dir(spark: SparkSession, job: str, source: str) -> str:
     return f"{checkpoint_root(spark)}/feedtally/{job}/{tag}"
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Deletes on leaving what ``materialize`` wrote inside without ``keep``.
+
+    For callers that store a result before they leave; results are lazy and read those tables.
+    """
+    paths: list[str] = []
+    token = _TEMPORARY.set(paths)
+    try:
+        yield
+    finally:
+        _TEMPORARY.reset(token)
+        jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+        for path in map(jvm.org.apache.hadoop.fs.Path, paths):
+            path.getFileSystem(conf).delete(path, True)
+
+
+def materialize(df: DataFrame, name: str, keep: bool = False) -> DataFrame:
     """Writes ``df`` once as a parquet table under the shared folder and reads it back.
 
     This cuts the lineage after an expensive reduction: later actions, and recovery from a
     lost executor, read the written table instead of recomputing the scan. Each call gets a
-    fresh folder, so concurrent jobs never share one.
+    fresh folder, so concurrent jobs never share one. It stays, as the result reads it, unless the
+    caller has opened ``temporary_tables`` and does not ask to ``keep`` it.
     """
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/feedtally/stage/{name}-{uuid.uuid4().hex}"
+    paths = _TEMPORARY.get()
+    if paths is not None and not keep:
+        paths.append(path)
     df.write.mode("error").parquet(path)
     return spark.read.parquet(path)
