@@ -106,3 +106,14 @@ def test_headers_are_found_in_large_files_read_in_parts(spark, scratch):
         assert read_feed_csv(spark, f"{scratch}/x/a.csv", RESERVATIONS).count() == 3_000
     finally:
         spark.conf.set(split, before)
+
+
+def test_the_command_line_publishes_and_reports_failures(spark, landed, scratch, capsys):
+    from feedtally.__main__ import main
+
+    write_tables(spark, f"{scratch}/names")
+    assert main(["refresh-csv", landed, f"{scratch}/names", f"{scratch}/out"]) == 0
+    assert "doses\tby_region.csv\t3" in capsys.readouterr().out
+    land(f"{landed}/doses", REGISTRATIONS, [], "wrong.csv")
+    assert main(["refresh-csv", landed, f"{scratch}/names", f"{scratch}/out"]) == 1
+    assert "doses\tFAILED" in capsys.readouterr().err
