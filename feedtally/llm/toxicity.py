@@ -85,7 +85,8 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def _measured(terms: tuple):
     @F.pandas_udf(", ".join(f"{name} double" for name in MEASURES))
     def measured(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([_matches(text or "", terms) for text in texts], columns=list(MEASURES), dtype=float)
+        matcher = _matcher(terms)
+        return pd.DataFrame([_matches(text or "", matcher) for text in texts], columns=list(MEASURES), dtype=float)
 
     return measured
 
@@ -139,13 +140,12 @@ def _matcher(terms: tuple) -> _Matched:
     return _Matched(terms)
 
 
-def _matches(text: str, terms: tuple) -> tuple[float, float]:
+def _matches(text: str, matcher: _Matched) -> tuple[float, float]:
     """The text's ``MEASURES``: logarithms of the summed weights of its terms, and of that sum per 50 words.
 
     A term spelt with an edit counts ``EDITED`` times. A match counts less inside quotation marks or
     near words of reported speech, and more near words that address the reader.
     """
-    matcher = _matcher(terms)
     words = _WORD.findall(text.lower())
     hits = [(k, found) for k, word in enumerate(words) if (found := matcher[word])]
     if not hits:

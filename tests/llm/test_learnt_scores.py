@@ -62,7 +62,7 @@ def test_toxicity_of_held_out_texts(rated):
 
 def test_quoted_insults_weigh_less():
     terms = tuple((x, False, 3.0) for x in INSULTS)
-    plain, quoted = (toxicity._matches(text, terms)[0] for text in ("you are a snarkfiend", 'the word "snarkfiend" was written here'))
+    plain, quoted = (toxicity._matches(text, toxicity._matcher(terms))[0] for text in ("you are a snarkfiend", 'the word "snarkfiend" was written here'))
     assert plain > quoted > 0
 
 
