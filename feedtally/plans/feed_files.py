@@ -70,6 +70,21 @@ def _write_partitions(df: DataFrame, path: str) -> None:
 LOG_SCHEMA = "file_id bigint, feed string, status string, n_loaded bigint, n_bad bigint"
 
 
+def line_counts(lines: DataFrame) -> DataFrame:
+    """``file_id, n_lines``: how many lines there are of each file."""
+    return lines.groupBy("file_id").agg(F.count(F.lit(1)).alias("n_lines"))
+
+
+def files_to_load(counts: DataFrame, log: DataFrame) -> DataFrame:
+    """The ``file_id`` of files in ``counts`` that the ingest log lacks or has fewer lines of."""
+    logged = log.select("file_id", (F.col("n_loaded") + F.col("n_bad") + 1).alias("_logged"))
+    return (
+        counts.join(logged, "file_id", "left")
+        .where("_logged is null or n_lines > _logged")
+        .select("file_id")
+    )
+
+
 def ingest_files(spark: SparkSession, lines: DataFrame, state: str) -> DataFrame:
     """Appends each file's accepted lines to its feed's table, once.
 
@@ -82,10 +97,7 @@ def ingest_files(spark: SparkSession, lines: DataFrame, state: str) -> DataFrame
     done = read_or_none(spark, log_path, LOG_SCHEMA)
     pending = lines
     if done is not None:
-        logged = done.select("file_id", (F.col("n_loaded") + F.col("n_bad") + 1).alias("_logged"))
-        sizes = lines.groupBy("file_id").agg(F.count(F.lit(1)).alias("_n"))
-        new = sizes.join(logged, "file_id", "left").where("_logged is null or _n > _logged")
-        new = materialize(new.select("file_id"), "new-files")
+        new = materialize(files_to_load(line_counts(lines), done), "new-files")
         if not new.take(1):
             return read_log(spark, state)
         pending = fl.lines_of(lines, new)

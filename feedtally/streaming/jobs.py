@@ -28,7 +28,7 @@ from ..operators.checks import require_first_date, require_known
 from ..operators.dictionary import KNOWN, Dictionary, known_flag, recode_all_strings
 from ..plans import doses as dose_reports
 from ..plans.doses import load_dictionary
-from ..plans.feed_files import read_or_none, ingest_files, read_log
+from ..plans.feed_files import files_to_load, ingest_files, line_counts, read_log, read_or_none
 from ..sources.tracked_files import listing
 
 BatchFn = Callable[[DataFrame, int], None]
@@ -202,17 +202,26 @@ def ingest_line_stream(spark: SparkSession, source: DataFrame, state: str) -> Da
 
     Lines are staged per micro-batch and ingested when the run ends. A file of which a later
     run brings more lines is ingested again whole, so after any run the state equals one batch
-    ingest of all lines so far.
+    ingest of all lines so far. The line counts kept for each micro-batch tell which ones hold
+    lines of new or longer files; only those are read, so a run's work follows what has arrived.
     """
-    staged = f"{state}/staged"
+    staged, arrived = f"{state}/staged", f"{state}/arrived"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{staged}/batch={batch_id}")
+        name = f"batch={batch_id}"
+        replace_table(batch, f"{staged}/{name}")
+        stored = batch.sparkSession.read.schema(LINES_SCHEMA).parquet(f"{staged}/{name}")
+        replace_table(line_counts(stored), f"{arrived}/{name}")
 
     run_available(source, "append", state, on_batch)
-    lines = read_or_none(spark, staged)
-    if lines is not None:
-        ingest_files(spark, lines.select("file_id", "feed", "line_no", "text"), state)
+    counts = read_or_none(spark, arrived)
+    if counts is not None:
+        sizes = counts.groupBy("file_id").agg(F.sum("n_lines").alias("n_lines"))
+        files = files_to_load(sizes, read_log(spark, state))
+        batches = counts.join(files, "file_id", "left_semi").select("batch").distinct().collect()
+        if batches:
+            folders = [f"{staged}/batch={row.batch}" for row in batches]
+            ingest_files(spark, spark.read.schema(LINES_SCHEMA).parquet(*folders), state)
     return read_log(spark, state).select(
         "file_id",
         "feed",

@@ -113,3 +113,26 @@ def test_lines_that_arrive_in_a_later_run_complete_their_file(spark, tmp_path):
         log = jobs.ingest_line_stream(spark, stream, state).collect()
     assert [(r.file_id, r.n_loaded, r.n_rejected) for r in log] == [(7, 3, 0)]
     assert feed_files.read_feed_table(spark, state, "doses").count() == 3
+
+
+def test_a_run_reads_only_batches_with_lines_of_new_or_longer_files(spark, tmp_path, monkeypatch):
+    from feedtally.plans import feed_files
+
+    header, read = ",".join(DOSES.columns), []
+    ingest = jobs.ingest_files
+    monkeypatch.setattr(jobs, "ingest_files", lambda spark, lines, state: read.append(
+        {r.file_id for r in lines.select("file_id").distinct().collect()}) or ingest(spark, lines, state))
+
+    def data(file_id, k):
+        return file_id, "doses", k, f"{file_id}-{k},2021-01-02,Vaxa,,1,,,,,5"
+
+    source, state = str(tmp_path / "lines"), str(tmp_path / "state")
+    runs = [[(1, "doses", 1, header), data(1, 2)], [(2, "doses", 1, header), data(2, 2)], [(3, "doses", 1, header), data(3, 2), data(2, 3)], []]
+    for k, part in enumerate(runs):
+        if part:
+            spark.createDataFrame(part, jobs.LINES_SCHEMA).coalesce(1).write.parquet(f"{source}/p{k}")
+        stream = spark.readStream.schema(jobs.LINES_SCHEMA).parquet(f"{source}/*")
+        log = jobs.ingest_line_stream(spark, stream, state).collect()
+    assert read == [{1}, {2}, {2, 3}]
+    assert [(r.file_id, r.n_loaded, r.n_rejected) for r in log] == [(1, 1, 0), (2, 2, 0), (3, 1, 0)]
+    assert feed_files.read_feed_table(spark, state, "doses").count() == 4
