@@ -21,7 +21,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..config import job_dir
+from ..config import job_dir, materialize
 from ..feeds import DOSES, FEEDS, FIRST_DOSE_DATE, REGISTRATIONS, RESERVATIONS
 from ..functions.columns import fill_missing
 from ..operators.checks import require_first_date, require_known
@@ -32,6 +32,7 @@ from ..plans.feed_files import files_to_load, ingest_files, line_counts, read_lo
 from ..sources.tracked_files import listing
 
 BatchFn = Callable[[DataFrame, int], None]
+OLDEST_FILE = "36500d"
 LINES_SCHEMA = "file_id bigint, feed string, line_no int, text string"
 
 
@@ -47,11 +48,12 @@ def read_feed_stream(spark: SparkSession, path: str, spec, file_name: str | None
 def table_stream(spark: SparkSession, path: str, schema) -> DataFrame:
     """A stream of the parquet table at ``path``, be it one file or a folder.
 
-    A file stream takes a single file only through a pattern, hence the brackets.
+    A file stream takes a single file only through a pattern, hence the brackets. Left to itself it
+    would pass over files dated a week before the newest, as late exports copied with their times are.
     """
     if path.endswith(".parquet"):
         path = f"{path[:-1]}[{path[-1]}]"
-    return spark.readStream.schema(schema).parquet(path)
+    return spark.readStream.schema(schema).option("maxFileAge", OLDEST_FILE).parquet(path)
 
 
 def run_available(stream: DataFrame, mode: str, state: str, on_batch: BatchFn) -> None:
@@ -73,15 +75,18 @@ def run_available(stream: DataFrame, mode: str, state: str, on_batch: BatchFn) -
 def resumable(spark: SparkSession, path: str, state: str) -> str:
     """The folder under ``state`` to go on from: a fresh one once a known file of ``path`` was replaced.
 
-    Files that were removed since, say to an archive, do not count as replaced.
+    Files that were removed since, say to an archive, do not count as replaced. They stay known, so one
+    that comes back with other rows does.
     """
     files, known = listing(spark, path), read_or_none(spark, f"{state}/inputs")
     run = known.agg(F.max("run")).first()[0] if known is not None else 0
     if known is not None:
-        before = known.where(F.col("run") == run).select("path", F.struct("length", "modified").alias("before"))
-        now = files.select("path", F.struct("length", "modified").alias("now"))
-        if before.join(now, "path").where("before <> now").limit(1).count():
+        before = known.where(F.col("run") == run).select("path", "length", "modified")
+        then, now = (df.select("path", F.struct("length", "modified").alias(name)) for name, df in (("then", before), ("now", files)))
+        if then.join(now, "path").where("then <> now").limit(1).count():
             run += 1
+        else:
+            files = materialize(files.unionByName(before.join(files, "path", "left_anti")), "known-files")
     files.write.mode("overwrite").parquet(f"{state}/inputs/run={run}")
     return f"{state}/{run}"
 
