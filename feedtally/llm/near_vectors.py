@@ -22,6 +22,8 @@ BLOCK = 2_048
 # Centres in one set; a table with more cells combines several sets.
 CENTRES = 128
 TABLES = 32
+# Tables drawn for each one taken: the one in which most of the partners that have not met yet do.
+DRAWN = 3
 # Dealing a vector to a further table takes as long as so many comparisons.
 DEALING = 128
 
@@ -126,10 +128,13 @@ def choose_tables(units: np.ndarray, count: int, least: float) -> list[list[np.n
         sets = int(np.ceil(np.log(cells) / np.log(CENTRES)))
         tables, met, work = [], np.zeros((len(partners), len(tested)), bool), 0.0
         while met.mean(axis=1).min() < 0.999 and work < cost and len(tables) < TABLES:
-            table = [spherical_means(units[rng.permutation(len(units))[:FITTED]], round(cells ** (1 / sets))) for _ in range(sets)]
+            drawn = []
+            for _ in range(DRAWN):
+                table = [spherical_means(units[rng.permutation(len(units))[:FITTED]], round(cells ** (1 / sets))) for _ in range(sets)]
+                home = cells_of(tested, table)
+                drawn.append((table, home, met | [cells_of(x, table) == home for x in partners]))
+            table, home, met = max(drawn, key=lambda x: x[2].mean(axis=1).min())
             tables.append(table)
-            home = cells_of(tested, table)
-            met |= [cells_of(x, table) == home for x in partners]
             sizes = np.unique(home, return_counts=True)[1].astype(float)
             work += (sizes * (sizes - 1)).sum() / (len(tested) * (len(tested) - 1)) + DEALING / count
         better = work < cost and met.mean(axis=1).min() >= 0.999
