@@ -41,6 +41,21 @@ def test_old_rows_are_taken_back_and_unchanged_files_left_alone(spark, scratch):
     assert same_rows(rows_of(read_loaded(spark, state, DOSES).drop("file")), two)
 
 
+def test_a_file_may_come_in_parts(spark, scratch):
+    landed, state = f"{scratch}/landed", f"{scratch}/state"
+    land(f"{landed}/file=1.csv", DOSES, DOSE_ROWS[:4], "part-0.csv")
+    land(f"{landed}/file=1.csv", DOSES, DOSE_ROWS[4:6], "part-1.csv")
+    land(landed, DOSES, DOSE_ROWS[6:], "2.csv")
+    assert sync_files(spark, landed, DOSES, state) == ["1.csv", "2.csv"]
+    assert [row[:2] for row in files(spark, state)] == [("1.csv", 6), ("2.csv", len(DOSE_ROWS) - 6)]
+    land(f"{landed}/file=1.csv", DOSES, DOSE_ROWS[:6], "part-0.csv")
+    land(f"{landed}/file=1.csv", DOSES, [], "part-1.csv")
+    assert sync_files(spark, landed, DOSES, state) == []
+    land(f"{landed}/file=1.csv", DOSES, DOSE_ROWS[:1], "part-1.csv")
+    assert sync_files(spark, landed, DOSES, state) == ["1.csv"]
+    assert files(spark, state)[0][1::2] == (7, 6)
+
+
 def test_a_run_that_stopped_before_its_log_is_repeated(spark, scratch, monkeypatch):
     landed, state = f"{scratch}/landed", f"{scratch}/state"
     land(landed, DOSES, DOSE_ROWS[:4], "1.csv")
