@@ -118,3 +118,16 @@ def test_months_before_a_late_row_are_not_written(spark, scratch):
     revisions.revise_report(series(spark, [*rows, (D(2021, 5, 3), "a", 100)]), scratch)
     assert len(kept) >= 8 and {path: os.stat(path).st_mtime_ns for path in glob.glob(f"{scratch}/*/month=2021-0[1-4]*/*")} == kept
     assert revisions.read_report(spark, scratch).where("date = '2021-06-02'").first().total_vaccinations == 121
+
+
+def test_large_exports_of_both_contracts_are_read_by_many_tasks(spark, scratch):
+    land(scratch, REGISTRATIONS, REGISTRATION_ROWS * 300, "new.csv")
+    land(scratch, FIRST_REGISTRATIONS, [row[:10] for row in REGISTRATION_ROWS] * 300, "old.csv")
+    split = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20k")
+    try:
+        rows, _ = load_history(spark, scratch)
+        sizes = rows.rdd.mapPartitions(lambda part: [sum(1 for _ in part)]).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+    assert sum(sizes) == 600 * len(REGISTRATION_ROWS) and max(sizes) < 150 * len(REGISTRATION_ROWS)
