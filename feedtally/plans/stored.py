@@ -146,14 +146,19 @@ def merge_difference(
 # ---------------------------------------------------------------------------- id-keyed feed
 
 
+ROWS_IN_A_TASK = 1_000_000
+
+
 def merge_new_ids(spark: SparkSession, feed: DataFrame, path: str) -> None:
     """Adds to the id-keyed table one row for each id it does not hold yet.
 
     Rows sharing an id are copies, so any one of them is kept. The new rows are found by an
     anti join with the stored ids and appended in one job, whose files appear only when it
-    commits; rerunning with the same or an overlapping feed adds nothing.
+    commits; rerunning with the same or an overlapping feed adds nothing. The number of tasks
+    grows with the feed, so that what each of them has to sort does not.
     """
-    unique = feed.dropDuplicates(["id"])
+    tasks = max(spark.sparkContext.defaultParallelism, feed.count() // ROWS_IN_A_TASK)
+    unique = feed.repartition(tasks, "id").dropDuplicates(["id"])
     if _exists(spark, path):
         stored_ids = spark.read.parquet(path).select("id")
         unique = unique.join(stored_ids, "id", "left_anti").select(*feed.columns)

@@ -60,3 +60,12 @@ def test_id_table_keeps_one_row_per_id_across_overlapping_feeds(spark, tmp_path)
     assert sorted(tuple(r) for r in spark.read.parquet(path).collect()) == once
     table = spark.read.parquet(path)
     assert table.count() == table.select("id").distinct().count() == len(set(r[0] for r in rows))
+
+
+def test_no_task_holds_more_rows_as_the_feed_grows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "ROWS_IN_A_TASK", 50)
+    feed = spark.range(2_000).select((F.col("id") % 1_500).cast("string").alias("id"), F.lit(1).alias("n"))
+    stored.merge_new_ids(spark, feed, str(tmp_path / "ids"))
+    table = spark.read.parquet(str(tmp_path / "ids"))
+    in_files = [row["count"] for row in table.groupBy(F.col("_metadata.file_name")).count().collect()]
+    assert sum(in_files) == 1_500 and max(in_files) < 100
