@@ -15,6 +15,9 @@ from feedtally.operators.aggregates import (
     matrix_body,
     running_total,
 )
+from feedtally.plans import doses
+
+from .helpers import rows_of
 
 
 def test_global_running_total_spans_months_like_a_python_prefix_sum(spark):
@@ -68,3 +71,13 @@ def test_csv_field_quotes_exactly_what_needs_quotes(spark):
     got = [r[0] for r in df.select(csv_field(F.col("s"), T.StringType())).collect()]
     assert got == [csv_text(v) if v is not None else "" for v in values]
     assert got[:6] == ["plain", '"a,b"', '"q""q"', '" lead"', '"trail "', '"tab\t"']
+
+
+def test_only_rows_of_repeated_ids_are_compared(spark, monkeypatch):
+    rows = [("a", 1, "x"), ("b", 2, None), ("b", 2, None), ("c", 3, "x"), ("c", 3, None), (None, 4, "x"), (None, 4, "x"), *[("d", None, "y")] * 5]
+    table = spark.createDataFrame(rows, "id string, pocet_davek long, other string")
+    for most in (2_000_000, 0):
+        monkeypatch.setattr(doses, "MOST_IDS_SENT", most)
+        found = doses.repeated_ids(table)
+        assert rows_of(found) == [(None, 2, True, 4), ("b", 2, True, 2), ("c", 2, False, None), ("d", 5, True, 0)]
+        assert "LeftSemi" in found._jdf.queryExecution().optimizedPlan().toString()
