@@ -46,6 +46,12 @@ def test_no_task_numbers_all_rows(spark):
     assert windows and all("_range" in line for line in windows)
 
 
+def test_rows_move_once_to_be_numbered(spark):
+    table = spark.range(5_000).select(F.col("id").alias("at"), F.lit(1).alias("n"))
+    plan = numbered_with_totals(table, ["at"], {"sum": "n"})._jdf.queryExecution().executedPlan().toString()
+    assert "Window" in plan and "Exchange hashpartitioning(_range" not in plan
+
+
 def test_the_feed_export_equals_its_sql(spark, sf0001):
     found = dose_feed_spreadsheet_export(spark, sf0001)
     columns, expected = sql_rows(duck_over(sf0001), dsql.CLEAN_DOSES_NUMBERED_WITH_RUNNING_TOTAL)
@@ -72,6 +78,20 @@ def test_files_are_headed_full_and_replaced(spark, scratch):
         assert files["file_no=3"] == [["row_no", "k", "text", "n", "total"], ["9", "8", ' 8,"x"\n', "2", "18"], ["10", "9", ' 9,"x"\n', "2", "20"]]
 
 
+def test_files_hold_each_row_once_where_ranges_end_within_them(spark, scratch):
+    rng = random.Random(5)
+    rows = [(rng.choice([None, *range(60)]), f"row {k}", rng.choice([None, 1, 2])) for k in range(1_000)]
+    table = spark.createDataFrame(rows, "k int, text string, n int").repartition(3)
+    found = export_in_files(table, ["k"], {"total": "n"}, f"{scratch}/out", most=30)
+    expected: dict[str, list] = {}
+    for row in sorted(found.collect(), key=lambda row: row.row_no):
+        expected.setdefault(f"file_no={row.file_no}", []).append(["" if x is None else str(x) for x in row[1:]])
+    files = exported(f"{scratch}/out")
+    assert {name: lines[1:] for name, lines in files.items()} == expected
+    assert [len(expected[f"file_no={k}"]) for k in range(1, 35)] == [30] * 33 + [10]
+    assert sorted(line[2] for lines in expected.values() for line in lines) == sorted(text for _, text, _ in rows)
+
+
 def test_exports_of_both_contracts_load_together(spark, scratch):
     columns = REGISTRATIONS.columns
     land(scratch, REGISTRATIONS, REGISTRATION_ROWS[:3], "new.csv")
