@@ -39,9 +39,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with secrets masked in their texts and ``n_chars`` to match."""
-    found = secret_scan.find(docs.select("text", F.struct("*").alias("row")))
-    text = secret_scan.masked(F.col("text"), F.col("secrets"))
-    masked = found.select("row", text.alias("masked"), (F.size("secrets") > 0).alias("hit"))
+    found = secret_scan.find(docs.select("text", F.struct("*").alias("row")), mask="[SECRET]")
+    masked = found.select("row", "masked", (F.size("secrets") > 0).alias("hit"))
     changed = {"text": F.col("masked"), "n_chars": F.when(F.col("hit"), F.char_length("masked").cast("long")).otherwise(F.col("row.n_chars"))}
     return masked.select(*(changed.get(x, F.col("row")[x]).alias(x) for x in docs.columns))
 

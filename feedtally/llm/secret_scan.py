@@ -58,16 +58,19 @@ def _compiled(rules: tuple[Rule, ...]):
     return TrigramIndex(queries), [(rule, query, re.compile(rule.pattern, re.ASCII)) for rule, query in zip(rules, queries, strict=True)]
 
 
-def find(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+def find(docs: DataFrame, rules: tuple[Rule, ...] = RULES, mask: str | None = None) -> DataFrame:
     """``docs`` with ``secrets``: the spans that ``rules`` find in ``text``.
 
     Each Arrow batch of texts is one segment of the index. A rule's regular expression gives the
     trigrams that a match must hold; their postings are intersected and only the texts left are
     searched. A rule without such trigrams searches every text. Each kind's spans don't overlap;
     null and empty texts have none. A column named ``secrets`` is replaced, other columns stay.
+
+    With ``mask``, a column ``masked`` has the texts as ``masked()`` gives them. They are cut where they are
+    searched, so a task needs one Python process and sends each text there once.
     """
 
-    @F.arrow_udf(SPANS)
+    @F.arrow_udf(SPANS if mask is None else f"struct<secrets: {SPANS}, masked: string>")
     def scan(texts: pa.Array) -> pa.Array:
         index, searches = _compiled(rules)
         index.add(*text_buffer(texts))
@@ -82,9 +85,17 @@ def find(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
                         kept[row] = text
                 found[row] += [(rule.kind, *m.span(), rule.base) for m in pattern.finditer(text) if len(m[rule.group]) >= rule.least]
         kinds = [rule.kind for rule in rules]
-        return pa.array([in_order(spans, kinds) for spans in found], _spans_type())
+        ordered = [in_order(spans, kinds) for spans in found]
+        secrets = pa.array(ordered, _spans_type())
+        if mask is None:
+            return secrets
+        changed = [_cut(text.as_py(), spans, mask) if spans else None for text, spans in zip(texts, ordered, strict=True)]
+        return pa.StructArray.from_arrays([secrets, pa.array(changed, pa.string())], ["secrets", "masked"])
 
-    return of_texts(docs).withColumn("secrets", scan("text"))
+    scanned = of_texts(docs).withColumn("secrets", scan("text"))
+    if mask is None:
+        return scanned
+    return scanned.withColumns({"masked": F.coalesce("secrets.masked", "text"), "secrets": F.col("secrets.secrets")})
 
 
 def _spans_type() -> pa.DataType:
@@ -96,16 +107,16 @@ def masked(text: Column, spans: Column, mask: str = "[SECRET]") -> Column:
 
     @F.arrow_udf("string")
     def cut(texts: pa.Array, found: pa.Array) -> pa.Array:
-        out = []
-        for text, spans in zip(texts.to_pylist(), found.to_pylist(), strict=True):
-            if spans:
-                parts, end = [], 0
-                for span in spans:
-                    if span["start"] > end or not parts:
-                        parts += [text[end : span["start"]], mask]
-                    end = max(end, span["end"])
-                text = "".join([*parts, text[end:]])
-            out.append(text)
-        return pa.array(out, pa.string())
+        pairs = zip(texts.to_pylist(), found.to_pylist(), strict=True)
+        return pa.array([_cut(text, spans, mask) if spans else text for text, spans in pairs], pa.string())
 
     return F.when(F.size(spans) > 0, cut(text, spans)).otherwise(text)
+
+
+def _cut(text: str, spans: list[dict], mask: str) -> str:
+    parts, end = [], 0
+    for span in spans:
+        if span["start"] > end or not parts:
+            parts += [text[end : span["start"]], mask]
+        end = max(end, span["end"])
+    return "".join([*parts, text[end:]])

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import corpus_pipeline
 from feedtally.llm import personal_data, secret_scan
 from feedtally.llm.arrow import text_buffer
 from feedtally.llm.semi_markov import Segment, best_segments
@@ -112,6 +113,23 @@ def test_masked_text_keeps_everything_else(spark):
     assert [row[0] for row in found.select(secret_scan.masked(found["text"], found["secrets"])).collect()] == ["a [SECRET] b", "plain", None]
 
 
+def test_texts_are_masked_where_they_are_searched(spark):
+    # Made-up credentials; the second text's secrets touch.
+    texts = ["ä password=abcdef b", "token=password=abcdef, 0123456789abcdef01234567", "plain", "", None]
+    table = spark.createDataFrame([(text,) for text in texts], "text string")
+    found = secret_scan.find(table, mask="[SECRET]")
+    assert found.columns == ["text", "secrets", "masked"]
+    apart = secret_scan.find(table)
+    expected = apart.select("*", secret_scan.masked(apart["text"], apart["secrets"]).alias("masked")).collect()
+    assert found.collect() == expected and expected[0].masked == "ä [SECRET] b"
+
+
+def test_masking_takes_one_python_process_in_each_task(spark, scratch):
+    docs = spark.createDataFrame([(1, "plain", 5)], "doc_id long, text string, n_chars long")
+    plan = corpus_pipeline.mask_secrets(spark, docs, scratch)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_no_part_of_a_private_key_is_left(spark):
     rng = random.Random(12)
     # Made-up keys: random letters between the lines that enclose a real one.
