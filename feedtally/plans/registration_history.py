registration_history_load: find headers and line breaks in one pass over the exports

Symptom: The load read all text of the landed exports twice before it parsed them: once for the headers, once for line breaks within quoted fields.
Evidence: Over 3,009,000 registrations the two searches read 6.02 million lines (846 MB). The header search also sorted whole blocks of lines, with 55 MB of memory in a task, and 185 MB over 30 million registrations.
Fix: One aggregation over the lines now finds each file's header and whether a record goes on over the end of a line. It groups by hashing, so no lines are sorted.
Effect: at 1 GB of input CPU 731 -> 630 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 13.18 -> 8.98 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 369 -> 34 MB; at 6 GB of input CPU 3121 -> 2958 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 79.04 -> 53.87 GB, longest task 34 -> 38 s, peak JVM execution memory of a task 369 -> 34 MB; with hot keys, at 1 GB of input CPU 724 -> 682 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 13.17 -> 8.98 GB, longest task 24 -> 16 s, peak JVM execution memory of a task 369 -> 34 MB.

@@ -18,8 +18,8 @@ def load_history(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     tells which one that was; columns that it lacks are null. Files with any other header are rejected
     whole and listed as ``file, header``, while the rest still load.
     """
-    matched, rejected = files_by_contract(spark, path, (REGISTRATIONS, FIRST_REGISTRATIONS))
+    matched, rejected = files_by_contract(spark, path, (REGISTRATIONS, FIRST_REGISTRATIONS), multi_line=True)
     empty = spark.createDataFrame([], REGISTRATIONS.schema).select(F.lit(0).alias("n_columns"), "*")
-    parts = [scan_feed_csv(spark, files, spec, True).select(F.lit(len(spec.columns)).alias("n_columns"), "*") for spec, files in matched]
+    parts = [scan_feed_csv(spark, files, spec).select(F.lit(len(spec.columns)).alias("n_columns"), "*") for spec, files in matched]
     rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts, empty)
     return rows, spark.createDataFrame(rejected, "file string, header array<string>")

@@ -11,7 +11,7 @@ from __future__ import annotations
 import csv
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import materialize
@@ -107,31 +107,43 @@ def publish_report(df: DataFrame, order: list[str], out: str, name: str) -> Data
     return report.orderBy(*order)
 
 
-def file_headers(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """``file, header`` for every text file under ``path`` that has a line: its first one.
+def file_headers(spark: SparkSession, path: str | list[str], multi_line: bool = False) -> DataFrame:
+    """``file, header, broken`` for every text file under ``path`` that has a line; ``header`` is its first one.
 
-    One Spark job looks at all files. Within a file's first block Spark's row numbers follow the lines.
+    With ``multi_line``, ``broken`` tells whether a quoted field goes on over the end of its line. As long as no
+    line that starts a record leaves a quote open, every line is a record. So lines can be looked at one by
+    one, wherever a file is split.
+
+    One Spark job reads all files once. Within a file's first block Spark's row numbers follow the lines.
     """
+    value = F.col("value")
     lines = spark.read.text(path).select(
-        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"),
-        F.monotonically_increasing_id().alias("at"))
-    first = lines.where("start = 0").groupBy("file").agg(F.min_by("value", "at").alias("header"))
-    return first.select("file", F.regexp_replace("header", "^\ufeff", "").alias("header"))
+        value, F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("at"),
+        (value.contains('"') & value.rlike(OPEN_AT_THE_END) if multi_line else F.lit(False)).alias("broken"))
+    found = lines.where("start = 0 or broken").groupBy("file").agg(
+        F.min_by("value", F.when(F.col("start") == 0, F.col("at"))).alias("header"),
+        # Spark groups by hashing where it collects a set; else it would sort whole blocks of lines first.
+        F.array_contains(F.collect_set("broken"), True).alias("broken"))
+    return found.select("file", F.regexp_replace("header", "^\ufeff", "").alias("header"), "broken")
 
 
 def files_by_contract(
-    spark: SparkSession, path: str | list[str], specs: tuple[FeedSpec, ...]
-) -> tuple[list[tuple[FeedSpec, list[str]]], list[tuple[str, list[str]]]]:
-    """The files under ``path`` by the contract that their header equals, and the rest with their columns."""
-    matched: dict[int, list[str]] = {}
+    spark: SparkSession, path: str | list[str], specs: tuple[FeedSpec, ...], multi_line: bool = False
+) -> tuple[list[tuple[FeedSpec, list[Row]]], list[tuple[str, list[str]]]]:
+    """The files under ``path`` by the contract that their header equals, and the rest with their columns.
+
+    Those that match come as rows of ``file_headers``.
+    """
+    matched: dict[int, list[Row]] = {}
     rejected = []
-    for file, header in file_headers(spark, path).orderBy("file").collect():
-        columns = next(csv.reader([header]), [])
+    for found in file_headers(spark, path, multi_line).orderBy("file").collect():
+        columns = next(csv.reader([found.header]), [])
         version = next((k for k, spec in enumerate(specs) if columns_match(columns, spec)), None)
         if version is None:
-            rejected.append((file, columns))
+            rejected.append((found.file, columns))
         else:
-            matched.setdefault(version, []).append(file)
+            matched.setdefault(version, []).append(found)
     return [(specs[k], matched[k]) for k in sorted(matched)], rejected
 
 
@@ -145,32 +157,27 @@ def read_feed_csv(
     differs. Only empty fields are null; a field that does not fit its type fails the read.
     ``multi_line`` admits line breaks within quoted fields. ``named`` adds the ``file`` that a row came from.
     """
-    matched, rejected = files_by_contract(spark, path, (spec,))
+    matched, rejected = files_by_contract(spark, path, (spec,), multi_line)
     if rejected or not matched:
         found = "; ".join(f"{file}: {columns}" for file, columns in rejected) or f"{path}: no header"
         raise ColumnContractError(f"headers differ from the {spec.name} contract; expected {spec.columns}, found {found}")
-    return scan_feed_csv(spark, matched[0][1], spec, multi_line, named)
+    return scan_feed_csv(spark, matched[0][1], spec, named)
 
 
-def files_with_broken_records(spark: SparkSession, files: list[str]) -> set[str]:
-    """The files in which a quoted field goes on over the end of its line.
-
-    As long as no line that starts a record leaves a quote open, every line is a record. So lines can be
-    looked at one by one, wherever a file is split.
-    """
-    lines = spark.read.text(files).where(F.col("value").contains('"') & F.col("value").rlike(OPEN_AT_THE_END))
-    return {row.file for row in lines.select(F.col("_metadata.file_path").alias("file")).distinct().collect()}
+def files_with_broken_records(found: list[Row]) -> set[str]:
+    """The files in which a quoted field goes on over the end of its line."""
+    return {row.file for row in found if row.broken}
 
 
-def scan_feed_csv(spark: SparkSession, files: list[str], spec: FeedSpec, multi_line: bool, named: bool = False) -> DataFrame:
-    """The rows of files whose headers are known to equal the contract.
+def scan_feed_csv(spark: SparkSession, found: list[Row], spec: FeedSpec, named: bool = False) -> DataFrame:
+    """The rows of files whose headers are known to equal the contract, given as rows of ``file_headers``.
 
     Large files are shared out among tasks. Only a file with line breaks within fields is read by one task.
     """
-    broken = files_with_broken_records(spark, files) if multi_line else set()
+    broken = files_with_broken_records(found)
     scans = []
     for whole in (False, True):
-        if chosen := [file for file in files if (file in broken) == whole]:
+        if chosen := [row.file for row in found if (row.file in broken) == whole]:
             rows = (
                 spark.read.schema(spec.schema)
                 .option("header", True)

@@ -7,6 +7,7 @@ import glob
 import os
 import random
 
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from feedtally.feeds import FIRST_REGISTRATIONS, REGISTRATIONS
@@ -151,3 +152,12 @@ def test_large_exports_of_both_contracts_are_read_by_many_tasks(spark, scratch):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", split)
     assert sum(sizes) == 600 * len(REGISTRATION_ROWS) and max(sizes) < 150 * len(REGISTRATION_ROWS)
+
+
+def test_exports_are_looked_at_once_before_they_are_parsed(spark, scratch, monkeypatch):
+    land(scratch, REGISTRATIONS, REGISTRATION_ROWS, "new.csv")
+    land(scratch, FIRST_REGISTRATIONS, [row[:10] for row in REGISTRATION_ROWS], "old.csv")
+    looks, text = [], DataFrameReader.text
+    monkeypatch.setattr(DataFrameReader, "text", lambda self, *args, **options: looks.append(args) or text(self, *args, **options))
+    assert load_history(spark, scratch)[0].count() == 2 * len(REGISTRATION_ROWS)
+    assert len(looks) == 1
